@@ -1,0 +1,396 @@
+"""DuckDB SQL stating what each report returns, used to test the Spark plans.
+
+Each constant is a complete query over the raw tables ``business_lines``,
+``review_lines``, ``rating_lines`` and ``user_profiles`` (registered as views
+under those names).  The shared prelude parses and validates the lines with
+the same rules as ``reviewlens.sources``; the per-report part states the
+result directly, without the Spark plan's partial aggregations, broadcasts
+or checkpoints.
+"""
+
+from __future__ import annotations
+
+# White space as Python's str.isspace() sees it, as an RE2 character class.
+_WS = r"[\t\n\x0B\f\r\x{1C}-\x{1F} \x{85}\p{Z}]"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+PRELUDE = f"""
+WITH
+b_split AS (
+  SELECT file, "offset", line,
+         string_split(regexp_replace(line, '\\^+$', ''), '^') AS f
+  FROM business_lines
+),
+b_class AS (
+  SELECT *, CASE
+      WHEN line IS NULL OR regexp_full_match(line, '{_WS}*') THEN 'blank'
+      WHEN line = 'business_id^full_address^categories' THEN 'header'
+      WHEN len(f) < 2 THEN 'too_few_fields'
+    END AS reason
+  FROM b_split
+),
+business AS (
+  SELECT file, "offset", f[1] AS business_id, f[2] AS full_address, f[3] AS categories
+  FROM b_class WHERE reason IS NULL
+),
+r_split AS (
+  SELECT file, "offset", line,
+         string_split(regexp_replace(line, '\\^+$', ''), '^') AS f
+  FROM review_lines
+),
+r_class AS (
+  SELECT *, CASE
+      WHEN line IS NULL OR regexp_full_match(line, '{_WS}*') THEN 'blank'
+      WHEN line = 'review_id^user_id^business_id^stars' THEN 'header'
+      WHEN len(f) < 4 THEN 'too_few_fields'
+      WHEN NOT coalesce(regexp_full_match(
+             regexp_replace(f[4], '^{_WS}+|{_WS}+$', '', 'g'), '{_DECIMAL}'), false)
+        THEN 'bad_stars'
+    END AS reason
+  FROM r_split
+),
+reviews AS (
+  SELECT file, "offset", f[1] AS review_id, f[2] AS user_id, f[3] AS business_id,
+         f[4] AS stars,
+         CAST(regexp_replace(f[4], '^{_WS}+|{_WS}+$', '', 'g') AS FLOAT) AS rating,
+         CAST(regexp_replace(f[4], '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) AS stars_value
+  FROM r_class WHERE reason IS NULL
+),
+t_split AS (
+  SELECT file, "offset", line,
+         regexp_split_to_array(regexp_replace(line, '{_WS}+$', ''), '{_WS}+') AS f
+  FROM rating_lines
+),
+t_class AS (
+  SELECT *, CASE
+      WHEN line IS NULL OR regexp_full_match(line, '{_WS}*') THEN 'blank'
+      WHEN len(f) < 2 THEN 'too_few_fields'
+      WHEN NOT coalesce(regexp_full_match(
+             regexp_replace(f[2], '^{_WS}+|{_WS}+$', '', 'g'), '{_DECIMAL}'), false)
+        THEN 'bad_rating'
+    END AS reason
+  FROM t_split
+),
+saved_ratings AS (
+  SELECT file, "offset", f[1] AS business_id, CAST(f[2] AS FLOAT) AS avg_rating
+  FROM t_class WHERE reason IS NULL
+),
+ratings AS (
+  SELECT business_id, CAST(avg(stars_value) AS FLOAT) AS avg_rating, count(*) AS n_reviews
+  FROM reviews GROUP BY business_id
+),
+ranked AS (
+  SELECT business_id, avg_rating, n_reviews,
+         row_number() OVER (ORDER BY avg_rating DESC, business_id) AS pos
+  FROM ratings
+),
+chosen_business AS (
+  SELECT business_id, full_address, categories, n_lines, n_variants FROM (
+    SELECT business_id, full_address, categories,
+           count(*) OVER (PARTITION BY business_id) AS n_lines,
+           row_number() OVER (PARTITION BY business_id
+                              ORDER BY full_address DESC NULLS LAST,
+                                       categories DESC NULLS LAST) AS pick
+    FROM business
+  ) AS b
+  JOIN (SELECT business_id AS vid, count(*) AS n_variants FROM (
+          SELECT DISTINCT business_id, full_address, categories FROM business) GROUP BY 1) AS v
+    ON v.vid = b.business_id
+  WHERE pick = 1
+),
+categories_of AS (
+  SELECT DISTINCT business_id, c AS category FROM (
+    SELECT business_id,
+           unnest(string_split(
+             regexp_replace(regexp_replace(categories, '^\\[', ''), '\\]$', ''), ',')) AS c0
+    FROM chosen_business
+  ) AS x, LATERAL (SELECT regexp_replace(c0, '^{_WS}+|{_WS}+$', '', 'g') AS c) AS y
+  WHERE c <> ''
+),
+deduped_reviews AS (
+  SELECT review_id, user_id, business_id, stars, rating, stars_value, file, "offset", n_lines
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY review_id) AS n_lines,
+           row_number() OVER (PARTITION BY review_id ORDER BY file DESC, "offset" DESC) AS pick
+    FROM reviews
+  ) WHERE pick = 1
+)
+"""
+
+
+def _q(body: str) -> str:
+    return PRELUDE + body.strip() + "\n"
+
+
+SCAN_BUSINESS_SQL = _q("SELECT * FROM business")
+
+SCAN_REVIEWS_SQL = _q(
+    "SELECT file, \"offset\", review_id, user_id, business_id, stars, rating FROM reviews"
+)
+
+SCAN_RATINGS_SQL = _q("SELECT * FROM saved_ratings")
+
+VALIDATE_BUSINESS_LINES_SQL = _q(
+    "SELECT file, \"offset\", line, reason FROM b_class WHERE reason IS NOT NULL"
+)
+
+VALIDATE_REVIEW_LINES_SQL = _q(
+    "SELECT file, \"offset\", line, reason FROM r_class WHERE reason IS NOT NULL"
+)
+
+AVG_RATING_SQL = _q("SELECT business_id, avg_rating, n_reviews FROM ratings")
+
+TOP_RATED_BUSINESSES_SQL = _q(
+    "SELECT CAST(pos AS INTEGER) AS rank, business_id FROM ranked WHERE pos <= 10 ORDER BY pos"
+)
+
+RANK_BUSINESSES_SQL = _q("SELECT business_id, avg_rating, CAST(pos AS BIGINT) AS rank FROM ranked")
+
+TOP_FROM_SAVED_RATINGS_SQL = _q(
+    """
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, business_id) AS INTEGER) AS rank,
+       business_id, avg_rating
+FROM saved_ratings
+ORDER BY avg_rating DESC, business_id
+LIMIT 10
+"""
+)
+
+TOP_RATED_MIN_REVIEWS_SQL = _q(
+    """
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, business_id) AS INTEGER) AS rank,
+       business_id, avg_rating, n_reviews
+FROM ratings WHERE n_reviews >= 5
+ORDER BY rank LIMIT 10
+"""
+)
+
+MOST_REVIEWED_BUSINESSES_SQL = _q(
+    """
+SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, business_id) AS INTEGER) AS rank,
+       business_id, n_reviews
+FROM ratings ORDER BY rank LIMIT 10
+"""
+)
+
+BUSINESS_REVIEW_STATS_SQL = _q(
+    """
+SELECT business_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users,
+       CAST(avg(stars_value) AS FLOAT) AS avg_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM reviews GROUP BY business_id
+"""
+)
+
+STARS_HISTOGRAM_SQL = _q(
+    "SELECT business_id, rating, count(*) AS n_reviews FROM reviews GROUP BY business_id, rating"
+)
+
+USER_REVIEW_STATS_SQL = _q(
+    """
+SELECT user_id, count(*) AS n_reviews, count(DISTINCT business_id) AS n_businesses,
+       CAST(avg(stars_value) AS FLOAT) AS avg_given
+FROM reviews GROUP BY user_id
+"""
+)
+
+BUSINESSES_IN_PLACE_SQL = _q(
+    "SELECT business_id FROM business WHERE contains(full_address, 'Palo Alto')"
+)
+
+REVIEWS_IN_PLACE_SQL = _q(
+    """
+SELECT user_id, stars FROM reviews
+WHERE business_id IN (SELECT business_id FROM business WHERE contains(full_address, 'Stanford'))
+"""
+)
+
+TOP_RATED_IN_PLACE_SQL = _q(
+    """
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, business_id) AS INTEGER) AS rank,
+       business_id, avg_rating, n_reviews
+FROM ratings
+WHERE business_id IN (SELECT business_id FROM business WHERE contains(full_address, 'Palo Alto'))
+ORDER BY rank LIMIT 10
+"""
+)
+
+REVIEWERS_IN_PLACE_NAMED_SQL = _q(
+    """
+SELECT r.user_id, u.name, r.stars
+FROM reviews AS r LEFT JOIN user_profiles AS u ON u.user_id = r.user_id
+WHERE r.business_id IN (SELECT business_id FROM business WHERE contains(full_address, 'Stanford'))
+"""
+)
+
+PLACE_REVIEWS_PER_USER_SQL = _q(
+    """
+SELECT user_id, count(*) AS n_reviews, CAST(avg(stars_value) AS FLOAT) AS avg_given
+FROM reviews
+WHERE business_id IN (SELECT business_id FROM business WHERE contains(full_address, 'Stanford'))
+GROUP BY user_id
+"""
+)
+
+PLACE_RATING_SUMMARY_SQL = _q(
+    """
+, places AS (SELECT * FROM (VALUES ('Palo Alto'), ('Stanford'), ('East Palo Alto')) AS t(place)),
+pairs AS (
+  SELECT DISTINCT p.place, b.business_id
+  FROM places AS p JOIN business AS b ON contains(b.full_address, p.place)
+)
+SELECT p.place,
+       (SELECT count(*) FROM pairs AS x WHERE x.place = p.place) AS n_businesses,
+       (SELECT count(*) FROM reviews AS r JOIN pairs AS x ON x.business_id = r.business_id
+          WHERE x.place = p.place) AS n_reviews,
+       (SELECT CAST(avg(r.stars_value) AS FLOAT) FROM reviews AS r
+          JOIN pairs AS x ON x.business_id = r.business_id WHERE x.place = p.place) AS avg_rating
+FROM places AS p
+"""
+)
+
+TOP_RATED_DETAILS_SQL = _q(
+    """
+, top AS (SELECT business_id, avg_rating FROM ranked WHERE pos <= 10)
+SELECT t.business_id, c.full_address, c.categories, t.avg_rating
+FROM top AS t JOIN chosen_business AS c USING (business_id)
+"""
+)
+
+UNION_TAGGED_SQL = _q(
+    """
+SELECT business_id, full_address, categories, CAST(NULL AS FLOAT) AS avg_rating FROM business
+UNION ALL
+SELECT business_id, NULL, NULL, avg_rating FROM ranked WHERE pos <= 10
+"""
+)
+
+BUSINESSES_WITH_MANY_ROWS_SQL = _q(
+    """
+, tagged AS (
+  SELECT business_id FROM business
+  UNION ALL
+  SELECT business_id FROM ranked WHERE pos <= 10
+)
+SELECT business_id, count(*) AS n_rows FROM tagged GROUP BY business_id HAVING count(*) > 2
+"""
+)
+
+DEDUPE_BUSINESSES_SQL = _q(
+    "SELECT business_id, full_address, categories, n_lines, n_variants FROM chosen_business"
+)
+
+RATED_BUSINESS_DETAILS_SQL = _q(
+    """
+SELECT c.business_id, c.full_address, c.categories, r.avg_rating, r.n_reviews
+FROM chosen_business AS c JOIN ratings AS r USING (business_id)
+"""
+)
+
+CONFLICTING_BUSINESS_ROWS_SQL = _q(
+    """
+, variants AS (
+  SELECT business_id, full_address, categories, count(*) AS n_lines, min(file) AS first_file
+  FROM business GROUP BY business_id, full_address, categories
+)
+SELECT v.business_id, v.full_address, v.categories, v.n_lines, v.first_file,
+       (v.full_address IS NOT DISTINCT FROM c.full_address
+        AND v.categories IS NOT DISTINCT FROM c.categories) AS chosen
+FROM variants AS v JOIN chosen_business AS c USING (business_id)
+WHERE c.n_variants >= 2
+"""
+)
+
+DEDUPE_REVIEWS_SQL = _q(
+    """
+SELECT review_id, user_id, business_id, stars, rating, file, "offset", n_lines
+FROM deduped_reviews
+"""
+)
+
+LATEST_AVG_RATING_SQL = _q(
+    """
+SELECT business_id, CAST(avg(stars_value) AS FLOAT) AS avg_rating, count(*) AS n_reviews
+FROM deduped_reviews GROUP BY business_id
+"""
+)
+
+REPEATED_REVIEW_IDS_SQL = _q(
+    """
+SELECT review_id, count(*) AS n_lines,
+       count(DISTINCT (user_id, business_id, stars)) AS n_versions,
+       min(file) AS first_file, max(file) AS last_file
+FROM reviews GROUP BY review_id HAVING count(*) >= 2
+"""
+)
+
+REVIEWS_OF_UNKNOWN_BUSINESSES_SQL = _q(
+    """
+SELECT file, "offset", review_id, business_id FROM reviews
+WHERE business_id NOT IN (SELECT business_id FROM business)
+"""
+)
+
+UNREVIEWED_BUSINESSES_SQL = _q(
+    """
+SELECT DISTINCT business_id FROM business
+WHERE business_id NOT IN (SELECT business_id FROM reviews)
+"""
+)
+
+REVIEWERS_WITHOUT_PROFILE_SQL = _q(
+    """
+SELECT user_id, count(*) AS n_reviews FROM reviews
+WHERE user_id NOT IN (SELECT user_id FROM user_profiles)
+GROUP BY user_id
+"""
+)
+
+BUSINESS_CATEGORIES_SQL = _q("SELECT business_id, category FROM categories_of")
+
+CATEGORY_RATINGS_SQL = _q(
+    """
+SELECT c.category, count(DISTINCT c.business_id) AS n_businesses,
+       count(r.business_id) AS n_reviews,
+       CAST(avg(r.stars_value) AS FLOAT) AS avg_rating
+FROM categories_of AS c LEFT JOIN reviews AS r USING (business_id)
+GROUP BY c.category
+"""
+)
+
+TOP_RATED_PER_CATEGORY_SQL = _q(
+    """
+SELECT category, CAST(rank AS INTEGER) AS rank, business_id, avg_rating, n_reviews FROM (
+  SELECT c.category, r.business_id, r.avg_rating, r.n_reviews,
+         row_number() OVER (PARTITION BY c.category
+                            ORDER BY r.avg_rating DESC, r.business_id) AS rank
+  FROM categories_of AS c JOIN ratings AS r USING (business_id)
+  WHERE r.n_reviews >= 5
+) WHERE rank <= 3
+"""
+)
+
+INGEST_FILE_REPORT_SQL = _q(
+    """
+, classified AS (
+  SELECT 'business' AS source, file, line, reason FROM b_class
+  UNION ALL
+  SELECT 'review' AS source, file, line, reason FROM r_class
+)
+SELECT source, file, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+       count(*) FILTER (WHERE reason = 'header') AS n_header,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS n_too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_stars') AS n_bad_stars,
+       CAST(sum(strlen(line) + 1) AS BIGINT) AS n_bytes
+FROM classified GROUP BY source, file
+"""
+)
+
+# Streaming jobs end with the same rows as their batch counterparts.
+STREAMING_AVG_RATING_SQL = AVG_RATING_SQL
+STREAMING_REVIEWS_IN_PLACE_SQL = REVIEWS_IN_PLACE_SQL
+STREAMING_REVIEW_QUARANTINE_SQL = VALIDATE_REVIEW_LINES_SQL
+STREAMING_LATEST_REVIEWS_SQL = DEDUPE_REVIEWS_SQL
+STREAMING_TOP_RATED_SQL = TOP_RATED_BUSINESSES_SQL
