@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +57,23 @@ def _offsets_within_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     for pdf in batches:
         if pdf.empty:
             continue
-        key = pdf["file"] + "\x00" + pdf["block_start"].astype("string")
-        group_id = key.ne(key.shift()).cumsum()
-        sizes = pdf["n_bytes"]
-        before = sizes.groupby(group_id, sort=False).cumsum() - sizes
-        if key.iloc[0] == last_key:
-            before = before.mask(group_id == group_id.iloc[0], before + carried)
-        carried = int(before.iloc[-1] + sizes.iloc[-1])
-        last_key = key.iloc[-1]
+        files = pdf["file"].to_numpy(dtype=object)
+        blocks = pdf["block_start"].to_numpy(dtype=np.int64)
+        sizes = pdf["n_bytes"].to_numpy(dtype=np.int64)
+        starts = np.ones(len(pdf), dtype=bool)
+        starts[1:] = (files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])
+        group = np.cumsum(starts) - 1
+        exclusive = np.cumsum(sizes) - sizes
+        before = exclusive - exclusive[np.flatnonzero(starts)][group]
+        if last_key == (files[0], blocks[0]):
+            before[group == 0] += carried
+        carried = int(before[-1] + sizes[-1])
+        last_key = (files[-1], blocks[-1])
         yield pd.DataFrame(
             {
                 "file": pdf["file"],
                 "block_start": pdf["block_start"],
-                "in_block": before.astype("int64"),
+                "in_block": before,
                 "line": pdf["line"],
             }
         )
