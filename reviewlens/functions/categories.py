@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import WHITESPACE, _col
+from reviewlens.functions.text import _col, strip_whitespace
 
 
 def category_names(c: Column | str) -> Column:
@@ -18,6 +18,6 @@ def category_names(c: Column | str) -> Column:
     inner = F.regexp_replace(F.regexp_replace(_col(c), r"^\[", ""), r"\]$", "")
     names = F.transform(
         F.split(inner, ",", -1),
-        lambda x: F.regexp_replace(x, f"^{WHITESPACE}+|{WHITESPACE}+$", ""),
+        strip_whitespace,
     )
     return F.array_distinct(F.filter(names, lambda x: x != F.lit("")))

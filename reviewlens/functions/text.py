@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 # Unicode space separator (category Z).  Written for Java regular expressions.
 WHITESPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\p{Z}]"
 
+# The same characters listed out, for the trim functions: tab, line feed,
+# vertical tab, form feed, carriage return, U+001C..U+001F, space, NEL,
+# no-break space, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F
+# and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,13 +35,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for an empty line, a line of white space only, or a null line."""
     c = _col(c)
-    return c.isNull() | c.rlike(f"^{WHITESPACE}*$")
+    return c.isNull() | (strip_whitespace(c) == F.lit(""))
 
 
 def split_delimited(c: Column | str, delimiter: str = "^") -> Column:
@@ -41,8 +51,7 @@ def split_delimited(c: Column | str, delimiter: str = "^") -> Column:
     ``a^b^`` has two fields and ``a^^c`` three.  The empty line keeps one
     empty field.
     """
-    esc = re.escape(delimiter)
-    return F.split(F.regexp_replace(_col(c), f"(?:{esc})+$", ""), esc, -1)
+    return F.split(F.rtrim(_col(c), F.lit(delimiter)), re.escape(delimiter), -1)
 
 
 def split_whitespace(c: Column | str) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.numbers import is_decimal_number, parse_double, parse_float32
-from reviewlens.functions.text import field, is_blank, split_delimited
+from reviewlens.functions.numbers import is_decimal_number
+from reviewlens.functions.text import field, is_blank, split_delimited, strip_whitespace
 
 REVIEW_HEADER = "review_id^user_id^business_id^stars"
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "rating"]
@@ -53,13 +53,15 @@ def review_columns() -> list:
     """
     fields = F.col("fields")
     stars = field(fields, 4)
+    # Valid rows already passed the number check, so the text is cast directly.
+    number = strip_whitespace(stars)
     return [
         field(fields, 1).alias("review_id"),
         field(fields, 2).alias("user_id"),
         field(fields, 3).alias("business_id"),
         stars.alias("stars"),
-        parse_float32(stars).alias("rating"),
-        parse_double(stars).alias("stars_value"),
+        number.try_cast("float").alias("rating"),
+        number.try_cast("double").alias("stars_value"),
     ]
 
 
