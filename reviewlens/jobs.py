@@ -276,3 +276,18 @@ def run_reports(
     if target is None:
         target = f"{ensure_checkpoint_dir(spark).rstrip('/')}/reports-{uuid.uuid4().hex}"
     return reports.run_reports(spark, _tables(spark, folder), target, settings)
+
+
+# Trends and file comparisons ---------------------------------------------------------
+
+
+def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery month: reviews, businesses and mean stars."""
+    return ratings.monthly_review_volume(_tables(spark, folder).reviews())
+
+
+def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved ratings file next to ratings computed from the reviews now."""
+    t = _tables(spark, folder)
+    saved = ratings_src.scan_ratings(t.rating_lines)
+    return ratings.saved_vs_current_ratings(saved, t.reviews())

@@ -123,3 +123,57 @@ def approx_median_rating(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
         F.count(F.lit(1)).alias("n_reviews"),
     )
+
+
+# The first calendar date in a delivery path, such as review/2025-01-01/part-0.txt.
+DELIVERY_DATE = r"([0-9]{4}-[0-9]{2})-[0-9]{2}"
+
+
+def monthly_review_volume(reviews: DataFrame) -> DataFrame:
+    """Per delivery month: valid review lines, distinct businesses and mean stars.
+
+    The month comes from the first ``YYYY-MM-DD`` date in the file name
+    (deliveries are named by date); files without a date fall in a null
+    month.  A handful of months means a handful of groups, each reduced by
+    partial aggregation in every task.
+    """
+    month = F.regexp_extract("file", DELIVERY_DATE, 1)
+    return (
+        reviews.withColumn("delivery_month", F.when(month != F.lit(""), month))
+        .groupBy("delivery_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.count_distinct("business_id").alias("n_businesses"),
+            mean_float32("stars_value").alias("avg_rating"),
+        )
+    )
+
+
+def saved_vs_current_ratings(saved: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Compare a saved ratings file with ratings computed from the reviews now.
+
+    Per business_id in either: ``saved_rating`` (from its newest line in the
+    file, by file then offset), ``current_rating`` and ``n_reviews`` from the
+    valid reviews, their difference, and ``status``: ``both``,
+    ``only_saved`` or ``only_current``.  Both sides hold one row per business,
+    so the full outer join shuffles business-level rows only.
+    """
+    newest = saved.groupBy("business_id").agg(
+        F.max(F.struct("file", "offset", "avg_rating")).alias("_newest")
+    )
+    saved_rows = newest.select("business_id", F.col("_newest.avg_rating").alias("saved_rating"))
+    current = avg_rating(reviews).withColumnRenamed("avg_rating", "current_rating")
+    joined = saved_rows.join(current, "business_id", "full_outer")
+    status = (
+        F.when(F.col("saved_rating").isNull(), F.lit("only_current"))
+        .when(F.col("current_rating").isNull(), F.lit("only_saved"))
+        .otherwise(F.lit("both"))
+    )
+    return joined.select(
+        "business_id",
+        "saved_rating",
+        "current_rating",
+        F.coalesce(F.col("n_reviews"), F.lit(0)).cast("long").alias("n_reviews"),
+        (F.col("current_rating") - F.col("saved_rating")).cast("float").alias("difference"),
+        status.alias("status"),
+    )

@@ -394,3 +394,31 @@ STREAMING_REVIEWS_IN_PLACE_SQL = REVIEWS_IN_PLACE_SQL
 STREAMING_REVIEW_QUARANTINE_SQL = VALIDATE_REVIEW_LINES_SQL
 STREAMING_LATEST_REVIEWS_SQL = DEDUPE_REVIEWS_SQL
 STREAMING_TOP_RATED_SQL = TOP_RATED_BUSINESSES_SQL
+
+MONTHLY_REVIEW_VOLUME_SQL = _q(
+    """
+SELECT CASE WHEN regexp_extract(file, '([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) = '' THEN NULL
+            ELSE regexp_extract(file, '([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) END AS delivery_month,
+       count(*) AS n_reviews, count(DISTINCT business_id) AS n_businesses,
+       CAST(avg(stars_value) AS FLOAT) AS avg_rating
+FROM reviews GROUP BY 1
+"""
+)
+
+SAVED_VS_CURRENT_RATINGS_SQL = _q(
+    """
+, newest AS (
+  SELECT business_id, avg_rating AS saved_rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY file DESC, "offset" DESC) AS pick
+    FROM saved_ratings
+  ) WHERE pick = 1
+)
+SELECT coalesce(n.business_id, r.business_id) AS business_id,
+       n.saved_rating, r.avg_rating AS current_rating,
+       coalesce(r.n_reviews, 0) AS n_reviews,
+       CAST(r.avg_rating - n.saved_rating AS FLOAT) AS difference,
+       CASE WHEN n.saved_rating IS NULL THEN 'only_current'
+            WHEN r.avg_rating IS NULL THEN 'only_saved' ELSE 'both' END AS status
+FROM newest AS n FULL OUTER JOIN ratings AS r ON r.business_id = n.business_id
+"""
+)
