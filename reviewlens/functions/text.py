@@ -39,9 +39,19 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for an empty line, a line of white space only, or a null line."""
+    """True for an empty line, a line of white space only, or a null line.
+
+    A line whose first character is not white space is decided without
+    looking further, so the full trim runs only on the rare lines that start
+    with white space.
+    """
     c = _col(c)
-    return c.isNull() | (strip_whitespace(c) == F.lit(""))
+    first = F.substring(c, 1, 1)
+    return (
+        F.when(c.isNull() | (F.octet_length(c) == 0), F.lit(True))
+        .when(F.instr(F.lit(WHITESPACE_CHARS), first) == 0, F.lit(False))
+        .otherwise(strip_whitespace(c) == F.lit(""))
+    )
 
 
 def split_delimited(c: Column | str, delimiter: str = "^") -> Column:
@@ -51,7 +61,10 @@ def split_delimited(c: Column | str, delimiter: str = "^") -> Column:
     ``a^b^`` has two fields and ``a^^c`` three.  The empty line keeps one
     empty field.
     """
-    return F.split(F.rtrim(_col(c), F.lit(delimiter)), re.escape(delimiter), -1)
+    c = _col(c)
+    # Right-trimming walks the whole value, so it runs only when needed.
+    trimmed = F.when(F.endswith(c, F.lit(delimiter)), F.rtrim(c, F.lit(delimiter))).otherwise(c)
+    return F.split(trimmed, re.escape(delimiter), -1)
 
 
 def split_whitespace(c: Column | str) -> Column:

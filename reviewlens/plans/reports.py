@@ -30,7 +30,7 @@ def write_businesses_in_place(tables: SourceTables, target: str, place: str = "P
 def write_top_rated_businesses(tables: SourceTables, target: str, k: int = 10) -> str:
     """The k best-rated business ids, one per line, best first."""
     top = ratings.top_rated_businesses(tables.reviews(), k)
-    return sinks.write_keys(top, "business_id", target, ordered_by=["rank"])
+    return sinks.write_keys(top, "business_id", target, ordered_by=["rank"], single_file=True)
 
 
 def write_top_rated_details(
@@ -38,7 +38,7 @@ def write_top_rated_details(
 ) -> str:
     """``business_id<TAB>full_address categories rating`` for the k best-rated businesses."""
     rows = details.top_rated_details(tables.business(), tables.reviews(), k, min_business_rows)
-    return sinks.write_details(rows, target)
+    return sinks.write_details(rows, target, single_file=True)
 
 
 def write_reviews_in_place(tables: SourceTables, target: str, place: str = "Stanford") -> str:

@@ -20,29 +20,56 @@ def _text(c: Column | str) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def write_lines(df: DataFrame, value: Column, target: str, *, ordered_by: list | None = None) -> str:
+def write_lines(
+    df: DataFrame,
+    value: Column,
+    target: str,
+    *,
+    ordered_by: list | None = None,
+    single_file: bool = False,
+) -> str:
     """Write one line per row.
 
-    With ``ordered_by`` the rows go to a single file in that order, for small
-    ranked results; otherwise every task writes its own file in parallel.
+    Without ``ordered_by`` every task writes its own file in parallel.  With
+    it the rows are range partitioned and sorted, so the part files hold
+    consecutive ranges in file-name order and the writers still run in
+    parallel.  ``single_file`` merges the sorted ranges into one file, for
+    small results such as a top-k list.
     """
-    out = df.select(value.alias("value"))
-    if ordered_by is not None:
-        out = df.repartition(1).sortWithinPartitions(*ordered_by).select(value.alias("value"))
+    if ordered_by is None:
+        out = df.select(value.alias("value"))
+    else:
+        out = df.orderBy(*ordered_by)
+        if single_file:
+            out = out.coalesce(1)
+        out = out.select(value.alias("value"))
     return write_atomically(out, target, fmt="text")
 
 
-def write_keys(df: DataFrame, key: str, target: str, *, ordered_by: list | None = None) -> str:
+def write_keys(
+    df: DataFrame,
+    key: str,
+    target: str,
+    *,
+    ordered_by: list | None = None,
+    single_file: bool = False,
+) -> str:
     """One key per line."""
-    return write_lines(df, _text(key), target, ordered_by=ordered_by)
+    return write_lines(df, _text(key), target, ordered_by=ordered_by, single_file=single_file)
 
 
 def write_key_value(
-    df: DataFrame, key: str, value: Column | str, target: str, *, ordered_by: list | None = None
+    df: DataFrame,
+    key: str,
+    value: Column | str,
+    target: str,
+    *,
+    ordered_by: list | None = None,
+    single_file: bool = False,
 ) -> str:
     """``key<TAB>value`` lines."""
     line = F.concat(_text(key), F.lit("\t"), _text(value))
-    return write_lines(df, line, target, ordered_by=ordered_by)
+    return write_lines(df, line, target, ordered_by=ordered_by, single_file=single_file)
 
 
 def write_ratings_file(ratings: DataFrame, target: str) -> str:
@@ -50,12 +77,14 @@ def write_ratings_file(ratings: DataFrame, target: str) -> str:
     return write_key_value(ratings, "business_id", float32_text("avg_rating"), target)
 
 
-def write_details(details: DataFrame, target: str) -> str:
+def write_details(details: DataFrame, target: str, *, single_file: bool = False) -> str:
     """``business_id<TAB>full_address categories rating`` lines, by business_id."""
     value = F.concat_ws(
         " ", _text("full_address"), _text("categories"), _text(float32_text("avg_rating"))
     )
-    return write_key_value(details, "business_id", value, target, ordered_by=["business_id"])
+    return write_key_value(
+        details, "business_id", value, target, ordered_by=["business_id"], single_file=single_file
+    )
 
 
 def write_table(df: DataFrame, target: str, *, partition_by: list[str] | None = None) -> str:

@@ -8,7 +8,7 @@ lazily and hands out the typed views every report starts from.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,24 +27,71 @@ USER_SCHEMA = T.StructType(
 )
 
 
-@dataclass
 class SourceTables:
-    """Lazily opened line tables and the user table."""
-
-    business_lines: DataFrame
-    review_lines: DataFrame
-    rating_lines: DataFrame | None = None
-    user_profiles: DataFrame | None = None
+    """The line tables and the user table, opened on first use.
+
+    Pass DataFrames directly, or use ``from_folder`` / ``from_text``, which
+    open a table only when a report asks for it.
+    """
+
+    def __init__(
+        self,
+        business_lines: DataFrame | None = None,
+        review_lines: DataFrame | None = None,
+        rating_lines: DataFrame | None = None,
+        user_profiles: DataFrame | None = None,
+        *,
+        loaders: dict[str, Callable[[], DataFrame]] | None = None,
+    ):
+        given = {
+            "business_lines": business_lines,
+            "review_lines": review_lines,
+            "rating_lines": rating_lines,
+            "user_profiles": user_profiles,
+        }
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loaders = dict(loaders or {})
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._frames and name in self._loaders:
+            self._frames[name] = self._loaders[name]()
+        return self._frames.get(name)
+
+    @property
+    def business_lines(self) -> DataFrame:
+        return self._require("business_lines")
+
+    @property
+    def review_lines(self) -> DataFrame:
+        return self._require("review_lines")
+
+    @property
+    def rating_lines(self) -> DataFrame | None:
+        return self._get("rating_lines")
+
+    @property
+    def user_profiles(self) -> DataFrame | None:
+        return self._get("user_profiles")
+
+    def _require(self, name: str) -> DataFrame:
+        df = self._get(name)
+        if df is None:
+            raise ValueError(f"no {name} table was given")
+        return df
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "SourceTables":
-        """Open ``<folder>/<table>.parquet`` for each table."""
+        """Open ``<folder>/<table>.parquet`` for each table, on first use."""
         folder = folder.rstrip("/")
         return cls(
-            business_lines=read_line_table(spark, f"{folder}/business_lines.parquet"),
-            review_lines=read_line_table(spark, f"{folder}/review_lines.parquet"),
-            rating_lines=read_line_table(spark, f"{folder}/rating_lines.parquet"),
-            user_profiles=spark.read.schema(USER_SCHEMA).parquet(f"{folder}/user_profiles.parquet"),
+            loaders={
+                "business_lines": lambda: read_line_table(spark, f"{folder}/business_lines.parquet"),
+                "review_lines": lambda: read_line_table(spark, f"{folder}/review_lines.parquet"),
+                "rating_lines": lambda: read_line_table(spark, f"{folder}/rating_lines.parquet"),
+                "user_profiles": lambda: spark.read.schema(USER_SCHEMA).parquet(
+                    f"{folder}/user_profiles.parquet"
+                ),
+            }
         )
 
     @classmethod
@@ -58,13 +105,14 @@ class SourceTables:
         users: DataFrame | None = None,
         root: str | None = None,
     ) -> "SourceTables":
-        """Open delivered text files (folders or globs) as line tables."""
-        return cls(
-            business_lines=read_text_lines(spark, business, root=root),
-            review_lines=read_text_lines(spark, review, root=root),
-            rating_lines=read_text_lines(spark, ratings, root=root) if ratings else None,
-            user_profiles=users,
-        )
+        """Open delivered text files (folders or globs) as line tables, on first use."""
+        loaders = {
+            "business_lines": lambda: read_text_lines(spark, business, root=root),
+            "review_lines": lambda: read_text_lines(spark, review, root=root),
+        }
+        if ratings:
+            loaders["rating_lines"] = lambda: read_text_lines(spark, ratings, root=root)
+        return cls(user_profiles=users, loaders=loaders)
 
     # Typed views -----------------------------------------------------------
 
