@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import categories, details, integrity, places, quality, ratings, reports
+from reviewlens.plans import blocks, categories, details, integrity, places, quality, ratings, reports
 from reviewlens.sources import business as business_src
 from reviewlens.sources import ratings as ratings_src
 from reviewlens.sources import reviews as reviews_src
@@ -291,3 +291,91 @@ def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     saved = ratings_src.scan_ratings(t.rating_lines)
     return ratings.saved_vs_current_ratings(saved, t.reviews())
+
+
+# Building blocks, each run on the whole tables ---------------------------------------
+
+
+def _scratch_target(spark: SparkSession, name: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def sink_key_value(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """``user_id<TAB>stars`` lines of every valid review, written and read back."""
+    target = target or _scratch_target(spark, "sink_key_value")
+    return blocks.sink_key_value_round_trip(spark, _tables(spark, folder).reviews(), target)
+
+
+def sink_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One business_id per valid business line, written and read back."""
+    target = target or _scratch_target(spark, "sink_keys")
+    return blocks.sink_keys_round_trip(spark, _tables(spark, folder).business(), target)
+
+
+def filter_contains(spark: SparkSession, folder: str, text: str = "Stanford") -> DataFrame:
+    """Valid business lines whose address contains ``text``."""
+    return blocks.filter_address_contains(_tables(spark, folder).business(), text)
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """User and star text of every valid review."""
+    return blocks.project_user_stars(_tables(spark, folder).reviews())
+
+
+def join_shuffle_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid business line with its rating, by a shuffle join."""
+    t = _tables(spark, folder)
+    return blocks.business_lines_with_ratings(t.business(), t.reviews())
+
+
+def join_broadcast_semi(spark: SparkSession, folder: str, place: str = "Stanford") -> DataFrame:
+    """Every valid review of a business in ``place``, by a size-checked semi join."""
+    t = _tables(spark, folder)
+    return blocks.reviews_of_place_businesses(t.business(), t.reviews(), place)
+
+
+def one_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One chosen business line per business_id."""
+    return blocks.one_line_per_business(_tables(spark, folder).business())
+
+
+def having_count(spark: SparkSession, folder: str, threshold: int = 2) -> DataFrame:
+    """Business ids with more than ``threshold`` rows among business lines and the top ten."""
+    t = _tables(spark, folder)
+    return details.businesses_with_many_rows(t.business(), t.reviews(), 10, threshold)
+
+
+def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business rating, best first."""
+    return blocks.ratings_best_first(_tables(spark, folder).reviews())
+
+
+def top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k best rating rows with their rank."""
+    return blocks.top_ratings(_tables(spark, folder).reviews(), k)
+
+
+def split_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business line split into its ``^`` fields."""
+    return blocks.business_line_fields(_tables(spark, folder).business_lines)
+
+
+def split_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ratings-file line split on white space."""
+    return blocks.rating_line_fields(_tables(spark, folder).rating_lines)
+
+
+def cast_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars text and 32-bit rating of every valid review."""
+    return blocks.review_ratings(_tables(spark, folder).reviews())
+
+
+def format_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business rating as ratings-file text."""
+    return blocks.rating_texts(_tables(spark, folder).reviews())
+
+
+def concat_details(spark: SparkSession, folder: str) -> DataFrame:
+    """``full_address categories rating`` text of every rated business."""
+    t = _tables(spark, folder)
+    return blocks.detail_lines(t.business(), t.reviews())

@@ -422,3 +422,56 @@ SELECT coalesce(n.business_id, r.business_id) AS business_id,
 FROM newest AS n FULL OUTER JOIN ratings AS r ON r.business_id = n.business_id
 """
 )
+
+# Building blocks on whole tables.
+
+SINK_KEY_VALUE_SQL = _q("SELECT user_id || chr(9) || stars AS value FROM reviews")
+
+SINK_KEYS_SQL = _q("SELECT business_id AS value FROM business")
+
+FILTER_CONTAINS_SQL = _q("SELECT * FROM business WHERE contains(full_address, 'Stanford')")
+
+PROJECT_COLUMNS_SQL = _q("SELECT user_id, stars FROM reviews")
+
+JOIN_SHUFFLE_INNER_SQL = _q(
+    """
+SELECT b.business_id, b.full_address, b.categories, r.avg_rating
+FROM business AS b JOIN ratings AS r USING (business_id)
+"""
+)
+
+JOIN_BROADCAST_SEMI_SQL = _q(
+    """
+SELECT business_id, review_id, user_id, stars FROM reviews
+WHERE business_id IN (SELECT business_id FROM business WHERE contains(full_address, 'Stanford'))
+"""
+)
+
+ONE_ROW_PER_KEY_SQL = _q("SELECT business_id, full_address, categories FROM chosen_business")
+
+HAVING_COUNT_SQL = BUSINESSES_WITH_MANY_ROWS_SQL
+
+SORT_DESC_SQL = _q("SELECT business_id, avg_rating FROM ratings ORDER BY avg_rating DESC, business_id")
+
+TOP_K_SQL = _q(
+    "SELECT CAST(pos AS INTEGER) AS rank, business_id, avg_rating FROM ranked WHERE pos <= 10"
+)
+
+SPLIT_DELIMITED_SQL = _q("SELECT file, \"offset\", len(f) AS n_fields, f AS fields FROM b_split")
+
+SPLIT_WHITESPACE_SQL = _q("SELECT file, \"offset\", len(f) AS n_fields, f AS fields FROM t_split")
+
+CAST_RATING_SQL = _q("SELECT file, \"offset\", stars, rating FROM reviews")
+
+FORMAT_RATING_SQL = _q(
+    "SELECT business_id, CAST(avg_rating AS VARCHAR) AS rating_text FROM ratings"
+)
+
+CONCAT_DETAILS_SQL = _q(
+    """
+SELECT c.business_id,
+       concat_ws(' ', coalesce(c.full_address, ''), coalesce(c.categories, ''),
+                 CAST(r.avg_rating AS VARCHAR)) AS details
+FROM chosen_business AS c JOIN ratings AS r USING (business_id)
+"""
+)
