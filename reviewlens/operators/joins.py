@@ -60,12 +60,20 @@ def semi_join(
     *,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    distinct_keys: bool = True,
 ) -> DataFrame:
-    """Rows of ``fact`` whose key occurs in ``keys``; repeated keys never multiply rows."""
+    """Rows of ``fact`` whose key occurs in ``keys``; repeated keys never multiply rows.
+
+    With ``distinct_keys`` the keys are de-duplicated (a partially aggregated
+    shuffle) before they are measured, which pays off when ``keys`` is a large
+    table with many repeats.  A semi join is correct either way, so a small,
+    mostly unique key set can skip that shuffle.
+    """
     cols = [on] if isinstance(on, str) else list(on)
-    side = broadcast_if_small(
-        keys.select(*cols).distinct(), max_rows=max_broadcast_rows, max_bytes=max_broadcast_bytes
-    )
+    side = keys.select(*cols)
+    if distinct_keys:
+        side = side.distinct()
+    side = broadcast_if_small(side, max_rows=max_broadcast_rows, max_bytes=max_broadcast_bytes)
     return fact.join(side, cols, "left_semi")
 
 
@@ -76,12 +84,17 @@ def anti_join(
     *,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    distinct_keys: bool = True,
 ) -> DataFrame:
-    """Rows of ``fact`` whose key occurs nowhere in ``keys`` (exact match)."""
+    """Rows of ``fact`` whose key occurs nowhere in ``keys`` (exact match).
+
+    ``distinct_keys`` works as in ``semi_join``.
+    """
     cols = [on] if isinstance(on, str) else list(on)
-    side = broadcast_if_small(
-        keys.select(*cols).distinct(), max_rows=max_broadcast_rows, max_bytes=max_broadcast_bytes
-    )
+    side = keys.select(*cols)
+    if distinct_keys:
+        side = side.distinct()
+    side = broadcast_if_small(side, max_rows=max_broadcast_rows, max_bytes=max_broadcast_bytes)
     return fact.join(side, cols, "left_anti")
 
 

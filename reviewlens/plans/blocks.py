@@ -20,7 +20,7 @@ from reviewlens.operators.filters import filter_contains, project_columns
 from reviewlens.operators.joins import semi_join, shuffle_join
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.details import DETAIL_COLUMNS, dedupe_businesses
-from reviewlens.plans.places import place_business_ids
+from reviewlens.plans.places import businesses_in_place
 from reviewlens.plans.ratings import avg_rating, best_first
 from reviewlens.sources import sinks
 
@@ -58,7 +58,7 @@ def business_lines_with_ratings(business: DataFrame, reviews: DataFrame) -> Data
 
 def reviews_of_place_businesses(business: DataFrame, reviews: DataFrame, place: str = "Stanford") -> DataFrame:
     """Every valid review whose business is in ``place``, by a size-checked semi join."""
-    rows = semi_join(reviews, place_business_ids(business, place), "business_id")
+    rows = semi_join(reviews, businesses_in_place(business, place), "business_id", distinct_keys=False)
     return rows.select("business_id", "review_id", "user_id", "stars")
 
 

@@ -38,8 +38,15 @@ def place_business_ids(business: DataFrame, place: str) -> DataFrame:
 
 
 def place_reviews(business: DataFrame, reviews: DataFrame, place: str) -> DataFrame:
-    """Valid review lines of businesses in ``place``, duplicates kept."""
-    return semi_join(reviews, place_business_ids(business, place), "business_id")
+    """Valid review lines of businesses in ``place``, duplicates kept.
+
+    The matching business lines go straight into the semi join: a business
+    on several lines does not multiply reviews, so no shuffle is spent on
+    de-duplicating them.
+    """
+    return semi_join(
+        reviews, businesses_in_place(business, place), "business_id", distinct_keys=False
+    )
 
 
 def reviews_in_place(business: DataFrame, reviews: DataFrame, place: str = "Stanford") -> DataFrame:

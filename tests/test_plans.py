@@ -51,3 +51,16 @@ def test_per_category_top_k_limits_before_the_shuffle(spark):
 def test_no_python_in_batch_plans(spark, name):
     p = physical(spark, name)
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+
+
+@pytest.mark.parametrize(
+    "name, exchanges",
+    [
+        ("businesses_in_place", 0),
+        ("top_rated_businesses", 1),
+        ("top_rated_details", 2),
+        ("reviews_in_place", 0),
+    ],
+)
+def test_hash_exchanges_of_the_four_place_and_rating_reports(spark, name, exchanges):
+    assert physical(spark, name).count("Exchange hashpartitioning") == exchanges
