@@ -136,3 +136,34 @@ def test_run_reports_writes_every_folder(spark, tables, fresh_dir):
         "top_rated_details": 9,
         "reviews_in_place": 3,
     }
+
+
+def test_fewer_than_k_businesses_and_no_reviews(spark):
+    few = SourceTables(
+        business_lines=line_table(spark, {"b.txt": ["b1^x^[A]"]}),
+        review_lines=line_table(spark, {"r.txt": ["r1^u1^b1^4.5", "r2^u2^b1^4.5", "r3^u1^b2^2"]}),
+    )
+    rows = ratings.top_rated(few.reviews()).orderBy("rank").collect()
+    assert [(r.business_id, r.avg_rating) for r in rows] == [("b1", 4.5), ("b2", 2.0)]
+    empty = SourceTables(
+        business_lines=line_table(spark, {"b.txt": ["b1^x^[A]"]}),
+        review_lines=line_table(spark, {"r.txt": ["review_id^user_id^business_id^stars", ""]}),
+    )
+    assert ratings.top_rated_businesses(empty.reviews()).count() == 0
+
+
+def test_conflicting_lines_keep_the_greatest_pair_and_every_file_counts(spark):
+    # Made-up lines for one business spread over two delivery files.
+    t = SourceTables(
+        business_lines=line_table(
+            spark, {"b/2025-01-01.txt": ["b1^A St Stanford^[Z]"], "b/2026-01-01.txt": ["b1^B St^[Y]", "b2^Stanford Way^[]"]}
+        ),
+        review_lines=line_table(spark, {"r.txt": ["r1^u1^b1^5", "r2^u2^b2^4", "r3^u3^b3^3"]}),
+    )
+    chosen = details.dedupe_businesses(t.business()).collect()
+    assert {(r.business_id, r.full_address, r.categories, r.n_lines, r.n_variants) for r in chosen} == {
+        ("b1", "B St", "[Y]", 2, 2),
+        ("b2", "Stanford Way", "[]", 1, 1),
+    }
+    rows = places.reviews_in_place(t.business(), t.reviews()).collect()
+    assert sorted((r.user_id, r.stars) for r in rows) == [("u1", "5"), ("u2", "4")]
