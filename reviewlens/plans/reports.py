@@ -2,9 +2,8 @@
 
 Each writer produces one complete folder or nothing (see
 ``reviewlens.sources.storage``).  ``run_reports`` runs the place and rating
-reports in one session with named parameters, which replaces the separate
-programs, fixed scratch folders and positional arguments of a classic
-MapReduce setup with one lazy plan per report.
+reports in one session with named parameters: one lazy plan per report, no
+intermediate folders between steps.
 """
 
 from __future__ import annotations

@@ -12,11 +12,11 @@ from conftest import data_folder
 from oracle import diff
 
 from reviewlens import jobs
-from reviewlens.plans import reference_sql
+from reviewlens.plans import report_sql
 
 REPORTS = sorted(
     name[: -len("_SQL")].lower()
-    for name in dir(reference_sql)
+    for name in dir(report_sql)
     if name.endswith("_SQL") and not name.startswith("STREAMING_")
 )
 
@@ -30,5 +30,5 @@ def test_every_statement_has_a_job():
 def test_report_matches_sql(spark, report, folder):
     path = data_folder(folder)
     result = getattr(jobs, report)(spark, path)
-    problem = diff(result, path, getattr(reference_sql, f"{report.upper()}_SQL"))
+    problem = diff(result, path, getattr(report_sql, f"{report.upper()}_SQL"))
     assert problem is None, problem
