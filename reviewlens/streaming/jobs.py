@@ -154,6 +154,13 @@ def read_reviews_in_place(spark: SparkSession, target: str) -> DataFrame:
 # Ratings --------------------------------------------------------------------------
 
 
+def _merge_rating_parts(rows: DataFrame) -> DataFrame:
+    """Add up (sum, count) parts per business."""
+    return rows.groupBy("business_id").agg(
+        F.sum("value_sum").alias("value_sum"), F.sum("value_count").cast("long").alias("value_count")
+    )
+
+
 def start_avg_rating(
     spark: SparkSession,
     landing: str,
@@ -162,12 +169,14 @@ def start_avg_rating(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep per-business rating totals current; quarantine bad lines per batch.
 
     Each batch adds one (sum, count) row per business it touched to
     ``<target>/rating_parts`` and its invalid lines to ``<target>/quarantine``.
-    ``read_avg_rating`` adds the parts up.
+    Every ``compact_every`` batches the parts are added up into a snapshot.
+    ``read_avg_rating`` adds the snapshot and the later parts.
     """
     parts = BatchTable(spark, f"{target.rstrip('/')}/rating_parts", RATING_PARTS_SCHEMA)
     quarantine = BatchTable(spark, f"{target.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
@@ -187,6 +196,8 @@ def start_avg_rating(
             )
         )
         parts.append(totals, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            parts.compact(_merge_rating_parts, batch_id)
 
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
@@ -195,9 +206,10 @@ def start_avg_rating(
 def read_avg_rating(spark: SparkSession, target: str) -> DataFrame:
     """Current ratings: business_id, avg_rating (32-bit mean) and n_reviews."""
     parts = BatchTable(spark, f"{target.rstrip('/')}/rating_parts", RATING_PARTS_SCHEMA).read()
-    return parts.groupBy("business_id").agg(
-        (F.sum("value_sum") / F.sum("value_count")).cast("float").alias("avg_rating"),
-        F.sum("value_count").cast("long").alias("n_reviews"),
+    return _merge_rating_parts(parts).select(
+        "business_id",
+        (F.col("value_sum") / F.col("value_count")).cast("float").alias("avg_rating"),
+        F.col("value_count").alias("n_reviews"),
     )
 
 
@@ -209,6 +221,18 @@ def read_avg_rating_quarantine(spark: SparkSession, target: str) -> DataFrame:
 # Latest reviews --------------------------------------------------------------------
 
 
+_LATEST_VALUES = ["user_id", "business_id", "stars", "rating"]
+
+
+def _merge_latest(rows: DataFrame) -> DataFrame:
+    """Per review_id, the newest line (greatest file, offset) and the total line count."""
+    merged = rows.groupBy("review_id").agg(
+        F.max(F.struct("file", "offset", *_LATEST_VALUES)).alias("_latest"),
+        F.sum("n_lines").cast("long").alias("n_lines"),
+    )
+    return merged.select("review_id", "_latest.*", "n_lines")
+
+
 def start_latest_reviews(
     spark: SparkSession,
     landing: str,
@@ -217,6 +241,7 @@ def start_latest_reviews(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Merge arriving reviews into a table with one current row per review_id.
 
@@ -242,18 +267,9 @@ def start_latest_reviews(
 
 def read_latest_reviews(spark: SparkSession, target: str) -> DataFrame:
     """The merged review table: newest valid line per review_id and its line count."""
-    rows = BatchTable(spark, target, LATEST_SCHEMA).read()
-    values = ["user_id", "business_id", "stars", "rating"]
-    merged = rows.groupBy("review_id").agg(
-        F.max(F.struct("file", "offset", *values)).alias("_latest"),
-        F.sum("n_lines").cast("long").alias("n_lines"),
-    )
+    merged = _merge_latest(BatchTable(spark, target, LATEST_SCHEMA).read())
     return merged.select(
-        "review_id",
-        *[F.col(f"_latest.{c}").alias(c) for c in values],
-        F.col("_latest.file").alias("file"),
-        F.col("_latest.offset").alias("offset"),
-        "n_lines",
+        "review_id", *_LATEST_VALUES, "file", "offset", "n_lines"
     )
 
 

@@ -1,30 +1,53 @@
 """Batch-keyed tables for ``foreachBatch`` outputs.
 
-A ``BatchTable`` is a Parquet folder with one partition per micro-batch,
-``batch_id=<n>``.  A batch is written to a staging folder and renamed into
+A ``BatchTable`` keeps one folder per micro-batch under ``batches/``
+(``batch_id=<n>``).  A batch is written to a staging folder and renamed into
 place, and a batch that is already there is skipped, so a micro-batch that is
-replayed after a restart is written exactly once.  Readers merge the
-partitions with an aggregation that does not depend on arrival order.
+replayed after a restart is written exactly once.
+
+Tables whose rows are merged on read (sums that add up, newest lines that
+win) can be compacted: ``compact`` writes the merged rows of every batch up
+to ``n`` as ``snapshots/upto=<n>``, again atomically and at most once.
+Readers take the newest snapshot plus the batches after it, so the work of a
+read stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.sources.storage import list_children, path_exists, write_atomically
 
 
+def _ids(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+
 class BatchTable:
-    """A folder of committed micro-batch outputs."""
+    """A folder of committed micro-batch outputs, with optional snapshots."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
+    @property
+    def batches_path(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+        return f"{self.batches_path}/batch_id={batch_id}"
+
+    def snapshot_path(self, upto: int) -> str:
+        return f"{self.snapshots_path}/upto={upto}"
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write the batch unless it was committed before; True when written."""
@@ -35,18 +58,54 @@ class BatchTable:
         return True
 
     def committed_batches(self) -> list[int]:
-        return sorted(
-            int(name.split("=", 1)[1])
-            for name in list_children(self.spark, self.path)
-            if name.startswith("batch_id=")
-        )
+        return _ids(list_children(self.spark, self.batches_path), "batch_id")
+
+    def snapshots(self) -> list[int]:
+        return _ids(list_children(self.spark, self.snapshots_path), "upto")
+
+    def _with_batch(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
 
     def read(self) -> DataFrame:
-        """All committed rows with their ``batch_id``."""
-        full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        if not self.committed_batches():
+        """Rows of the newest snapshot and of every later batch, with ``batch_id``.
+
+        Snapshot rows carry the id of the last batch they include.
+        """
+        full = self._with_batch()
+        snaps = self.snapshots()
+        upto = snaps[-1] if snaps else -1
+        later = [b for b in self.committed_batches() if b > upto]
+        parts = []
+        if snaps:
+            rows = self.spark.read.schema(self.schema).parquet(self.snapshot_path(upto))
+            parts.append(rows.withColumn("batch_id", F.lit(upto).cast("long")))
+        if later:
+            rows = (
+                self.spark.read.schema(full)
+                .option("basePath", self.batches_path)
+                .parquet(self.batches_path)
+                .filter(F.col("batch_id") > F.lit(upto))
+            )
+            parts.append(rows)
+        if not parts:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame], upto: int) -> bool:
+        """Write the merged rows of all batches up to ``upto`` as a snapshot.
+
+        ``merge`` maps rows of this table's schema (plus ``batch_id``) to
+        merged rows of the same schema.  Skipped if that snapshot exists.
+        """
+        target = self.snapshot_path(upto)
+        if path_exists(self.spark, target):
+            return False
+        rows = self.read().filter(F.col("batch_id") <= F.lit(upto))
+        write_atomically(merge(rows).select(*self.schema.fieldNames()), target, fmt="parquet")
+        return True
 
     def read_latest_batch(self) -> DataFrame:
         """Rows of the newest committed batch, for tables republished whole each batch."""

@@ -47,8 +47,12 @@ def test_jobs_survive_a_restart_between_deliveries(spark, fresh_dir):
     names = sorted(DELIVERIES)
     business = line_table(spark, {"business.txt": BUSINESS})
     starts = {
-        "avg": lambda: streaming.start_avg_rating(spark, landing, f"{fresh_dir}/avg", f"{fresh_dir}/cp-avg", max_files_per_trigger=1),
-        "latest": lambda: streaming.start_latest_reviews(spark, landing, f"{fresh_dir}/latest", f"{fresh_dir}/cp-latest", max_files_per_trigger=1),
+        "avg": lambda: streaming.start_avg_rating(
+            spark, landing, f"{fresh_dir}/avg", f"{fresh_dir}/cp-avg", max_files_per_trigger=1, compact_every=2
+        ),
+        "latest": lambda: streaming.start_latest_reviews(
+            spark, landing, f"{fresh_dir}/latest", f"{fresh_dir}/cp-latest", max_files_per_trigger=1, compact_every=3
+        ),
         "quarantine": lambda: streaming.start_review_quarantine(spark, landing, f"{fresh_dir}/q", f"{fresh_dir}/cp-q", max_files_per_trigger=1),
         "top": lambda: streaming.start_top_rated(spark, landing, f"{fresh_dir}/top", f"{fresh_dir}/cp-top", k=2, max_files_per_trigger=1),
         "place": lambda: streaming.start_reviews_in_place(spark, business, landing, f"{fresh_dir}/place", f"{fresh_dir}/cp-place", max_files_per_trigger=1),
@@ -85,3 +89,16 @@ def test_a_replayed_batch_is_written_once(spark, fresh_dir):
     assert table.append(batch, 0) is True
     assert table.append(batch, 0) is False
     assert table.read().count() == 1
+
+
+def test_compaction_keeps_the_merged_rows(spark, fresh_dir):
+    schema = streaming.jobs.RATING_PARTS_SCHEMA
+    table = BatchTable(spark, f"{fresh_dir}/t", schema)
+    for i, rows in enumerate([[("b1", 4.0, 1)], [("b1", 5.0, 1), ("b2", 1.0, 1)], [("b2", 3.0, 2)]]):
+        table.append(spark.createDataFrame(rows, schema), i)
+        if i == 1:
+            assert table.compact(streaming.jobs._merge_rating_parts, 1) is True
+            assert table.compact(streaming.jobs._merge_rating_parts, 1) is False
+    assert table.snapshots() == [1]
+    merged = _rows(streaming.jobs._merge_rating_parts(table.read()))
+    assert merged == [("b1", 9.0, 2), ("b2", 4.0, 3)]
