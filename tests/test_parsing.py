@@ -160,3 +160,15 @@ def test_float32_text_matches_the_ratings_file_format(spark):
     df = spark.createDataFrame([(13.0 / 3,), (5.0,), (3.5,)], "x double")
     got = [r.t for r in df.select(float32_text(F.col("x")).alias("t")).collect()]
     assert got == ["4.3333335", "5.0", "3.5"]
+
+
+def test_float32_text_is_the_shortest_text_for_star_means(spark):
+    values = sorted({float(np.float32(n / d)) for d in range(1, 61) for n in range(d, 5 * d + 1)})
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = df.select("v", float32_text(F.col("v")).alias("t")).collect()
+
+    def shortest(v: float) -> str:
+        text = np.format_float_positional(np.float32(v), unique=True)
+        return text + "0" if text.endswith(".") else text
+
+    assert [r.t for r in got] == [shortest(r.v) for r in got]
