@@ -90,7 +90,8 @@ def write_atomically(
     """Write ``df`` to a new folder ``target`` as one complete unit.
 
     Fails before any work if ``target`` exists.  The data goes to a staging
-    folder first; only a finished write is renamed to ``target``.
+    folder first; only a finished write is renamed to ``target``.  If the
+    write fails, the staging folder (made by this call) is removed again.
     """
     spark = df.sparkSession
     if path_exists(spark, target):
@@ -101,6 +102,17 @@ def write_atomically(
         writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
-    writer.save(staging)
-    commit_folder(spark, staging, target)
+    try:
+        writer.save(staging)
+        commit_folder(spark, staging, target)
+    except BaseException:
+        _remove_own_folder(spark, staging)
+        raise
     return target
+
+
+def _remove_own_folder(spark: SparkSession, staging: str) -> None:
+    """Delete a staging folder this process created; never called on other paths."""
+    fs, hpath = _fs(spark, staging)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -115,3 +115,13 @@ def test_ingest_writes_typed_rows_and_quarantine_in_one_pass(spark, fresh_dir):
     assert [r[3] for r in bad] == ["blank", "bad_stars", "too_few_fields"]
     report = {r.file: (r.n_lines, r.n_valid) for r in spark.read.parquet(out["load_report"]).collect()}
     assert report == {"b.txt": (3, 1), "r.txt": (4, 1)}
+
+
+def test_a_failed_write_leaves_no_output_and_no_staging(spark, fresh_dir):
+    import os
+
+    bad = spark.range(10).select((F.col("id") / F.lit(0)).cast("int").alias("x"))
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    with pytest.raises(Exception):
+        sinks.write_table(bad, f"{fresh_dir}/out")
+    assert os.listdir(fresh_dir) == []
