@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from reviewlens.plans import details, places, ratings
 from reviewlens.sources import sinks
 from reviewlens.sources.business import validate_business_lines
+from reviewlens.sources.lines import read_text_lines
+from reviewlens.sources.ratings import scan_ratings
 from reviewlens.sources.reviews import validate_review_lines
 from reviewlens.sources.storage import write_atomically
 from reviewlens.sources.tables import SourceTables
@@ -67,9 +69,11 @@ def run_reports(
     """Write the quarantines and the four place and rating reports under ``target``.
 
     Folders: ``quarantine/business``, ``quarantine/review``,
-    ``businesses_in_place``, ``top_rated_businesses``, ``top_rated_details``
-    and ``reviews_in_place``.  Returns one row per folder with its line
-    count, read back from what was written.
+    ``businesses_in_place``, ``top_rated_businesses``, ``top_rated_details``,
+    ``reviews_in_place``, ``ratings`` (the saved ratings file) and
+    ``top_from_saved_ratings`` (the k best lines of that file, read back as
+    text: the two-stage form of the ranking).  Returns one row per folder
+    with its line count, read back from what was written.
     """
     s = settings or ReportSettings()
     target = target.rstrip("/")
@@ -92,7 +96,16 @@ def run_reports(
         "reviews_in_place": write_reviews_in_place(
             tables, f"{target}/reviews_in_place", s.review_place
         ),
+        "ratings": write_avg_rating(tables, f"{target}/ratings"),
     }
+    saved = scan_ratings(read_text_lines(spark, folders["ratings"], root=target))
+    folders["top_from_saved_ratings"] = sinks.write_keys(
+        ratings.top_from_saved_ratings(saved, s.k),
+        "business_id",
+        f"{target}/top_from_saved_ratings",
+        ordered_by=["rank"],
+        single_file=True,
+    )
     parts = []
     for name, folder in folders.items():
         if name.startswith("quarantine/"):

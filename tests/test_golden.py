@@ -135,7 +135,12 @@ def test_run_reports_writes_every_folder(spark, tables, fresh_dir):
         "top_rated_businesses": 10,
         "top_rated_details": 9,
         "reviews_in_place": 3,
+        "ratings": 12,
+        "top_from_saved_ratings": 10,
     }
+    top = [r.value for r in spark.read.text(f"{fresh_dir}/run/top_rated_businesses").collect()]
+    again = [r.value for r in spark.read.text(f"{fresh_dir}/run/top_from_saved_ratings").collect()]
+    assert again == top
 
 
 def test_fewer_than_k_businesses_and_no_reviews(spark):
