@@ -155,6 +155,7 @@ def test_fewer_than_k_businesses_and_no_reviews(spark):
         review_lines=line_table(spark, {"r.txt": ["review_id^user_id^business_id^stars", ""]}),
     )
     assert ratings.top_rated_businesses(empty.reviews()).count() == 0
+    assert ratings.rank_businesses(empty.reviews()).count() == 0
 
 
 def test_conflicting_lines_keep_the_greatest_pair_and_every_file_counts(spark):
