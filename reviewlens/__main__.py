@@ -27,7 +27,9 @@ def report_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if fn.__module__ == jobs.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     )
 
 
@@ -41,6 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--folder", required=True)
     rep.add_argument("--out", help="new folder for the Parquet result")
     rep.add_argument("--show", type=int, default=0, help="print this many rows instead")
+    rep.add_argument(
+        "--ingested",
+        help="folder written by the ingest command; reports read its typed tables instead of "
+        "parsing the raw lines again (users and ratings still come from --folder)",
+    )
 
     run = sub.add_parser("run-reports", help="write the quarantines and the four place and rating reports")
     run.add_argument("--folder", required=True)
@@ -57,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     if args.command == "report":
-        df = getattr(jobs, args.name)(spark, args.folder)
+        if args.ingested:
+            df = jobs.run_on_ingested(spark, args.name, args.folder, args.ingested)
+        else:
+            df = getattr(jobs, args.name)(spark, args.folder)
         if args.out:
             write_atomically(df, args.out, fmt="parquet")
         else:

@@ -1,7 +1,8 @@
 """Jobs over a data folder: one function per report, each taking (spark, folder).
 
 ``folder`` holds ``business_lines``, ``review_lines``, ``rating_lines`` and
-``user_profiles`` as Parquet datasets (see ``SourceTables``).  Every job
+``user_profiles`` as Parquet datasets (see ``SourceTables``); an opened
+``SourceTables`` (for example over an ingest output) can be passed instead.  Every job
 returns a lazy DataFrame; nothing runs until it is written or collected,
 except the size checks that decide whether a small side is broadcast.
 """
@@ -20,10 +21,27 @@ from reviewlens.sources.storage import ensure_checkpoint_dir
 from reviewlens.sources.tables import SourceTables
 
 
-def _tables(spark: SparkSession, folder: str) -> SourceTables:
+def _tables(spark: SparkSession, folder: str | SourceTables) -> SourceTables:
+    if isinstance(folder, SourceTables):
+        return folder
     return SourceTables.from_folder(spark, folder)
 
 
+def run_on_ingested(spark: SparkSession, name: str, folder: str, ingested: str) -> DataFrame:
+    """Run report ``name`` with business and review rows from an ingest output.
+
+    The typed tables are read column-pruned from Parquet instead of parsing
+    the raw lines; user profiles and the ratings file still come from
+    ``folder``.  Reports over the raw lines themselves (quarantine, load
+    counts, line splitting) are not available this way.
+    """
+    raw = SourceTables.from_folder(spark, folder)
+    tables = SourceTables.from_ingested(
+        spark, ingested, rating_lines=raw.rating_lines, users=raw.user_profiles
+    )
+    return globals()[name](spark, tables)
+
+
 # Loading and quarantine ----------------------------------------------------
 
 

@@ -42,6 +42,7 @@ class SourceTables:
         user_profiles: DataFrame | None = None,
         *,
         loaders: dict[str, Callable[[], DataFrame]] | None = None,
+        typed: dict[str, Callable[[], DataFrame]] | None = None,
     ):
         given = {
             "business_lines": business_lines,
@@ -51,6 +52,7 @@ class SourceTables:
         }
         self._frames = {k: v for k, v in given.items() if v is not None}
         self._loaders = dict(loaders or {})
+        self._typed = dict(typed or {})
 
     def _get(self, name: str) -> DataFrame | None:
         if name not in self._frames and name in self._loaders:
@@ -114,6 +116,33 @@ class SourceTables:
             loaders["rating_lines"] = lambda: read_text_lines(spark, ratings, root=root)
         return cls(user_profiles=users, loaders=loaders)
 
+    @classmethod
+    def from_ingested(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        *,
+        rating_lines: DataFrame | None = None,
+        users: DataFrame | None = None,
+    ) -> "SourceTables":
+        """Use the typed tables that ``plans.quality.ingest`` wrote to ``folder``.
+
+        Reports then read only the columns they need from Parquet and skip
+        parsing, which is the main per-row cost of a report over raw lines.
+        The raw line tables are not available in this form; their quarantine
+        is in the same folder.
+        """
+        from reviewlens.plans.quality import read_ingested
+
+        return cls(
+            rating_lines=rating_lines,
+            user_profiles=users,
+            typed={
+                "business": lambda: read_ingested(spark, folder, "business"),
+                "reviews": lambda: read_ingested(spark, folder, "review"),
+            },
+        )
+
     # Typed views -----------------------------------------------------------
 
     def business_classified(self) -> DataFrame:
@@ -129,10 +158,14 @@ class SourceTables:
 
     def business(self) -> DataFrame:
         """Valid business lines: file, offset, business_id, full_address, categories."""
+        if "business" in self._typed:
+            return self._typed["business"]()
         return typed_business(self.business_classified())
 
     def reviews(self) -> DataFrame:
         """Valid review lines: file, offset, ids, stars text, rating and stars_value."""
+        if "reviews" in self._typed:
+            return self._typed["reviews"]()
         return typed_reviews(self.reviews_classified())
 
     def users(self) -> DataFrame:

@@ -125,3 +125,20 @@ def test_a_failed_write_leaves_no_output_and_no_staging(spark, fresh_dir):
     with pytest.raises(Exception):
         sinks.write_table(bad, f"{fresh_dir}/out")
     assert os.listdir(fresh_dir) == []
+
+
+def test_reports_read_the_same_from_ingested_tables(spark, fresh_dir):
+    from reviewlens.plans import details, integrity, ratings
+
+    raw = SourceTables.from_folder(spark, data_folder("odd"))
+    quality.ingest(raw, f"{fresh_dir}/typed")
+    typed = SourceTables.from_ingested(spark, f"{fresh_dir}/typed")
+    assert typed.reviews().columns == raw.reviews().columns
+    assert typed.business().columns == raw.business().columns
+    for build in (
+        lambda s: ratings.avg_rating(s.reviews()),
+        lambda s: integrity.dedupe_reviews(s.reviews()),
+        lambda s: details.top_rated_details(s.business(), s.reviews()),
+        lambda s: places.reviews_in_place(s.business(), s.reviews()),
+    ):
+        assert _rows(build(typed)) == _rows(build(raw))
