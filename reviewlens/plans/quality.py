@@ -47,30 +47,63 @@ def ingest_file_report(business_lines: DataFrame, review_lines: DataFrame) -> Da
 
 
 def _split_write(classified: DataFrame, typed_cols: list, target: str) -> None:
-    """Write valid rows as typed columns and invalid rows as quarantine, in one job."""
+    """Write valid rows as typed columns and invalid rows as quarantine, in one job.
+
+    Every row keeps its file, offset and UTF-8 size (``line_bytes``, with the
+    line end), so load counts can be taken from the written table later.
+    """
+    base = classified.select("file", "offset", *typed_cols, "line", "reason")
+    typed_names = base.columns[2:-2]
     valid = F.col("reason").isNull()
-    out = classified.select(
+    out = base.select(
         "file",
         "offset",
-        *typed_cols,
+        *[F.when(valid, F.col(n)).alias(n) for n in typed_names],
         F.when(~valid, F.col("line")).alias("line"),
+        (F.octet_length("line").cast("long") + F.lit(1)).alias("line_bytes"),
         F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome"),
     )
     write_atomically(out, target, fmt="parquet", partition_by=["outcome"])
 
 
+def load_report(spark, folder: str) -> DataFrame:
+    """The per-file load counts of ``ingest_file_report``, from an ingest output.
+
+    Reads only file, line size and outcome of the written tables.
+    """
+    folder = folder.rstrip("/")
+    rows = None
+    for source, table in (("business", "business"), ("review", "review")):
+        part = spark.read.parquet(f"{folder}/{table}").select(
+            F.lit(source).alias("source"), "file", "line_bytes", "outcome"
+        )
+        rows = part if rows is None else rows.unionByName(part)
+
+    def count_if(cond):
+        return F.count_if(cond).cast("long")
+
+    return rows.groupBy("source", "file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        count_if(F.col("outcome") == F.lit("valid")).alias("n_valid"),
+        *[count_if(F.col("outcome") == F.lit(r)).alias(f"n_{r}") for r in REASONS],
+        F.sum("line_bytes").alias("n_bytes"),
+    )
+
+
 def ingest(tables: SourceTables, target: str) -> dict[str, str]:
     """Write ``business`` and ``review`` typed tables (with quarantine) and the load report.
 
     Under ``target`` each table is partitioned by ``outcome``: ``valid`` for
     typed rows and the reason name for quarantined ones, which keep their
-    original ``line``.  Read the typed rows back with ``read_ingested``.
+    original ``line``.  Each raw input is read once; the load report is
+    computed from the written tables.  Read the typed rows back with
+    ``read_ingested``.
     """
     target = target.rstrip("/")
+    spark = tables.business_lines.sparkSession
     _split_write(tables.business_classified(), business_columns(), f"{target}/business")
     _split_write(tables.reviews_classified(), review_columns(), f"{target}/review")
-    report = ingest_file_report(tables.business_lines, tables.review_lines)
-    write_atomically(report, f"{target}/load_report", fmt="parquet")
+    write_atomically(load_report(spark, target), f"{target}/load_report", fmt="parquet")
     return {
         "business": f"{target}/business",
         "review": f"{target}/review",
@@ -81,7 +114,7 @@ def ingest(tables: SourceTables, target: str) -> dict[str, str]:
 def read_ingested(spark, folder: str, table: str) -> DataFrame:
     """Typed valid rows of an ingested table; the filter prunes to one partition."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}")
-    cols = [c for c in df.columns if c not in ("line", "outcome")]
+    cols = [c for c in df.columns if c not in ("line", "line_bytes", "outcome")]
     return df.filter(F.col("outcome") == F.lit("valid")).select(*cols)
 
 

@@ -142,3 +142,10 @@ def test_reports_read_the_same_from_ingested_tables(spark, fresh_dir):
         lambda s: places.reviews_in_place(s.business(), s.reviews()),
     ):
         assert _rows(build(typed)) == _rows(build(raw))
+
+
+def test_load_report_from_an_ingest_equals_the_direct_report(spark, fresh_dir):
+    raw = SourceTables.from_folder(spark, data_folder("odd"))
+    out = quality.ingest(raw, f"{fresh_dir}/typed")
+    direct = quality.ingest_file_report(raw.business_lines, raw.review_lines)
+    assert _rows(spark.read.parquet(out["load_report"]).select(*direct.columns)) == _rows(direct)
