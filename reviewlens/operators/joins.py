@@ -35,22 +35,42 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
-def broadcast_if_small(
+def measured_side(
     df: DataFrame,
     *,
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Mark ``df`` for broadcast when it is proven small, else return it as is.
+) -> tuple[DataFrame, bool]:
+    """Persist a join side, measure it, and say whether it is small enough to broadcast.
 
     The side is persisted (memory and disk, rebuilt from lineage if an
     executor is lost) so that the measurement and the join read it once.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows, size = measure(df)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return df, rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    *,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven small, else return it as is."""
+    side, small = measured_side(df, max_rows=max_rows, max_bytes=max_bytes)
+    return F.broadcast(side) if small else side
+
+
+def _key_side(
+    keys: DataFrame, cols: list[str], distinct_keys: bool, max_rows: int, max_bytes: int
+) -> DataFrame:
+    """The measured key side: broadcast when small, else joined by a shuffle."""
+    side = keys.select(*cols)
+    if distinct_keys:
+        side = side.distinct()
+    side, small = measured_side(side, max_rows=max_rows, max_bytes=max_bytes)
+    return F.broadcast(side) if small else side
 
 
 def semi_join(
@@ -66,14 +86,15 @@ def semi_join(
 
     With ``distinct_keys`` the keys are de-duplicated (a partially aggregated
     shuffle) before they are measured, which pays off when ``keys`` is a large
-    table with many repeats.  A semi join is correct either way, so a small,
-    mostly unique key set can skip that shuffle.
+    table with many repeats.  A semi join is correct either way.  Leave it
+    off when the fact side may hold a hot key and the keys are nearly unique:
+    if the keys are too large to broadcast, both inputs then reach the join
+    straight from a shuffle, which is what lets adaptive execution split the
+    hot key over several tasks (a de-duplicated side keeps the partitioning
+    of its aggregation and hides the join from that rule).
     """
     cols = [on] if isinstance(on, str) else list(on)
-    side = keys.select(*cols)
-    if distinct_keys:
-        side = side.distinct()
-    side = broadcast_if_small(side, max_rows=max_broadcast_rows, max_bytes=max_broadcast_bytes)
+    side = _key_side(keys, cols, distinct_keys, max_broadcast_rows, max_broadcast_bytes)
     return fact.join(side, cols, "left_semi")
 
 
@@ -91,10 +112,7 @@ def anti_join(
     ``distinct_keys`` works as in ``semi_join``.
     """
     cols = [on] if isinstance(on, str) else list(on)
-    side = keys.select(*cols)
-    if distinct_keys:
-        side = side.distinct()
-    side = broadcast_if_small(side, max_rows=max_broadcast_rows, max_bytes=max_broadcast_bytes)
+    side = _key_side(keys, cols, distinct_keys, max_broadcast_rows, max_broadcast_bytes)
     return fact.join(side, cols, "left_anti")
 
 

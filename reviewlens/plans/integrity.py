@@ -56,9 +56,13 @@ def repeated_review_ids(reviews: DataFrame) -> DataFrame:
 
 
 def reviews_of_unknown_businesses(business: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Valid review lines whose business_id matches no valid business line exactly."""
+    """Valid review lines whose business_id matches no valid business line exactly.
+
+    Business ids are nearly unique while reviews hold hot businesses, so the
+    ids are used without de-duplication (see ``semi_join``).
+    """
     known = business.select("business_id")
-    return anti_join(reviews, known, "business_id").select(
+    return anti_join(reviews, known, "business_id", distinct_keys=False).select(
         "file", "offset", "review_id", "business_id"
     )
 

@@ -64,3 +64,43 @@ def test_no_python_in_batch_plans(spark, name):
 )
 def test_hash_exchanges_of_the_four_place_and_rating_reports(spark, name, exchanges):
     assert physical(spark, name).count("Exchange hashpartitioning") == exchanges
+
+
+def test_a_hot_key_is_split_across_tasks_in_a_shuffle_join(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.joins import semi_join
+
+    # Made-up reviews: one business holds a third of all rows.
+    n = 60000
+    reviews = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.format_string("b%05d", F.col("id") % 5000)).alias("business_id"),
+        F.col("id").alias("review_id"),
+    )
+    keys = spark.range(5000).select(F.format_string("b%05d", "id").alias("business_id")).union(
+        spark.createDataFrame([("hot",)], "business_id string")
+    )
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = semi_join(reviews, keys, "business_id", max_broadcast_rows=0, distinct_keys=False)
+        assert joined.count() == n
+        joined.collect()
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in final
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
