@@ -79,36 +79,29 @@ def _offsets_within_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         )
 
 
-def read_text_lines(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    *,
-    root: str | None = None,
-    max_broadcast_blocks: int = 1_000_000,
+def lines_with_offsets(
+    raw: DataFrame, *, root: str | None = None, max_broadcast_blocks: int = 1_000_000
 ) -> DataFrame:
-    """Read ``\\n``-separated text files into a line table with exact byte offsets.
-
-    Files are split into blocks and read in parallel.  Each task numbers the
-    bytes of the lines in its block (one pass, no shuffle); a small table with
-    one row per block gives each block's starting byte in its file, and the
-    two add up to the line's offset.  ``root``, when given, is removed from the
-    front of each file path, so names stay stable when the data moves.
+    """Turn raw lines into a line table with exact byte offsets.
+
+    ``raw`` has ``file``, ``block_start`` (the start of the file block the
+    line was read from) and ``line``, in read order within each block, as a
+    text scan gives them.  Each task numbers the bytes of the lines in its
+    block (one pass, no shuffle); a small table with one row per block gives
+    each block's starting byte in its file, and the two add up to the line's
+    offset.  Every block of a file must be present, so pass whole files.
+    ``root``, when given, is removed from the front of each file path, so
+    names stay stable when the data moves.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line"),
-        )
-        .withColumn("n_bytes", F.octet_length("line").cast("long") + F.lit(1))
+    sized = raw.select(
+        "file",
+        "block_start",
+        "line",
+        (F.octet_length("line").cast("long") + F.lit(1)).alias("n_bytes"),
     )
-    in_block = raw.mapInPandas(_offsets_within_block, _BLOCK_SCHEMA)
+    in_block = sized.mapInPandas(_offsets_within_block, _BLOCK_SCHEMA)
 
-    block_sizes = raw.groupBy("file", "block_start").agg(F.sum("n_bytes").alias("block_bytes"))
+    block_sizes = sized.groupBy("file", "block_start").agg(F.sum("n_bytes").alias("block_bytes"))
     earlier = Window.partitionBy("file").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -128,3 +121,33 @@ def read_text_lines(
         pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?\Q" + prefix + r"\E/"
         lines = lines.withColumn("file", F.regexp_replace("file", pattern, ""))
     return lines
+
+
+def text_scan_columns() -> list:
+    """The columns ``lines_with_offsets`` needs, from a text scan's metadata."""
+    return [
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    ]
+
+
+def read_text_lines(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    *,
+    root: str | None = None,
+    max_broadcast_blocks: int = 1_000_000,
+) -> DataFrame:
+    """Read ``\\n``-separated text files into a line table with exact byte offsets.
+
+    Files are split into blocks and read in parallel; see ``lines_with_offsets``.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(paths)
+        .select(*text_scan_columns())
+    )
+    return lines_with_offsets(raw, root=root, max_broadcast_blocks=max_broadcast_blocks)

@@ -12,6 +12,7 @@ from reviewlens.streaming.jobs import (
     start_latest_reviews,
     start_review_quarantine,
     start_reviews_in_place,
+    start_text_deliveries,
     start_top_rated,
 )
 from reviewlens.streaming.tables import BatchTable
@@ -29,5 +30,6 @@ __all__ = [
     "start_latest_reviews",
     "start_review_quarantine",
     "start_reviews_in_place",
+    "start_text_deliveries",
     "start_top_rated",
 ]

@@ -31,7 +31,8 @@ from reviewlens.operators.ranking import top_k
 from reviewlens.plans.places import place_business_ids
 from reviewlens.plans.ratings import best_first
 from reviewlens.sources.business import scan_business
-from reviewlens.sources.lines import LINE_SCHEMA
+from reviewlens.sources.lines import LINE_SCHEMA, lines_with_offsets, text_scan_columns
+from reviewlens.sources.storage import path_exists, write_atomically
 from reviewlens.sources.reviews import classify_review_lines, typed_reviews
 from reviewlens.streaming.tables import BatchTable
 
@@ -96,6 +97,49 @@ def _read_file_sink(spark: SparkSession, target: str, schema: T.StructType) -> D
         raise
 
 
+# Text deliveries ----------------------------------------------------------------
+
+
+def start_text_deliveries(
+    spark: SparkSession,
+    text_landing: str,
+    line_landing: str,
+    checkpoint: str,
+    *,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Turn arriving ``\\n``-separated text files into line-table files.
+
+    A file is never split across micro-batches, so each batch holds whole
+    files and gets exact byte offsets (``lines_with_offsets``).  Batch ``n``
+    is committed as ``<line_landing>/batch_id=<n>`` by an atomic rename and
+    skipped on replay, so the review jobs above can read ``line_landing``
+    as their landing folder and never see a partial or doubled delivery.
+    ``root`` is removed from the front of the file names.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n").option(
+        "recursiveFileLookup", "true"
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(text_landing).select(*text_scan_columns())
+    line_landing = line_landing.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        target = f"{line_landing}/batch_id={batch_id}"
+        if path_exists(spark, target):
+            return
+        batch = batch.persist()
+        try:
+            write_atomically(lines_with_offsets(batch, root=root), target, fmt="parquet")
+        finally:
+            batch.unpersist()
+
+    return _start(raw.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
 # Quarantine -------------------------------------------------------------------
 
 

@@ -102,3 +102,40 @@ def test_compaction_keeps_the_merged_rows(spark, fresh_dir):
     assert table.snapshots() == [1]
     merged = _rows(streaming.jobs._merge_rating_parts(table.read()))
     assert merged == [("b1", 9.0, 2), ("b2", 4.0, 3)]
+
+
+def test_text_deliveries_feed_the_review_jobs(spark, fresh_dir):
+    from reviewlens.sources.lines import read_text_lines
+
+    text = os.path.join(fresh_dir, "text")
+    names = sorted(DELIVERIES)
+
+    def deliver(batch):
+        for name in batch:
+            path = os.path.join(text, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as fh:
+                fh.write("\n".join(DELIVERIES[name]) + "\n")
+
+    lines_dir = f"{fresh_dir}/lines"
+
+    def run():
+        streaming.start_text_deliveries(
+            spark, text, lines_dir, f"{fresh_dir}/cp-text", root=text, max_files_per_trigger=1
+        ).awaitTermination()
+        streaming.start_latest_reviews(
+            spark, lines_dir, f"{fresh_dir}/latest", f"{fresh_dir}/cp-latest"
+        ).awaitTermination()
+
+    deliver(names[:2])
+    run()
+    deliver(names[2:])
+    run()
+    run()
+    landed = spark.read.parquet(lines_dir).select("file", "offset", "line")
+    assert _rows(landed) == _rows(_all_lines(spark))
+    assert _rows(read_text_lines(spark, text, root=text)) == _rows(_all_lines(spark))
+    whole = SourceTables(business_lines=_all_lines(spark), review_lines=_all_lines(spark))
+    assert _rows(streaming.read_latest_reviews(spark, f"{fresh_dir}/latest")) == _rows(
+        integrity.dedupe_reviews(whole.reviews())
+    )
