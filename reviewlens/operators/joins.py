@@ -10,7 +10,8 @@ execution's skew-join handling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -35,6 +36,27 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
+# Open release scopes: each collects the sides persisted while it is open.
+_RELEASE_SCOPES: list[list[DataFrame]] = []
+
+
+@contextmanager
+def release_measured_sides() -> Iterator[None]:
+    """Unpersist every join side measured inside the ``with`` block when it ends.
+
+    Use it around work that finishes inside the block, such as one
+    micro-batch of a stream, so cached sides do not pile up batch after batch.
+    """
+    frames: list[DataFrame] = []
+    _RELEASE_SCOPES.append(frames)
+    try:
+        yield
+    finally:
+        _RELEASE_SCOPES.pop()
+        for df in frames:
+            df.unpersist()
+
+
 def measured_side(
     df: DataFrame,
     *,
@@ -47,6 +69,8 @@ def measured_side(
     executor is lost) so that the measurement and the join read it once.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _RELEASE_SCOPES:
+        _RELEASE_SCOPES[-1].append(df)
     rows, size = measure(df)
     return df, rows <= max_rows and size <= max_bytes
 

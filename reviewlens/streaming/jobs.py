@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.operators.joins import broadcast_if_small
+from reviewlens.operators.joins import broadcast_if_small, release_measured_sides
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.places import place_business_ids
 from reviewlens.plans.ratings import best_first
@@ -133,7 +133,8 @@ def start_text_deliveries(
             return
         batch = batch.persist()
         try:
-            write_atomically(lines_with_offsets(batch, root=root), target, fmt="parquet")
+            with release_measured_sides():
+                write_atomically(lines_with_offsets(batch, root=root), target, fmt="parquet")
         finally:
             batch.unpersist()
 
