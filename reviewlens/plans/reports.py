@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.joins import release_measured_sides
 from reviewlens.plans import details, places, ratings
 from reviewlens.sources import sinks
 from reviewlens.sources.business import validate_business_lines
@@ -75,8 +76,29 @@ def run_reports(
     text: the two-stage form of the ranking).  Returns one row per folder
     with its line count, read back from what was written.
     """
-    s = settings or ReportSettings()
-    target = target.rstrip("/")
+    with release_measured_sides():
+        folders = _write_reports(spark, tables, target.rstrip("/"), settings or ReportSettings())
+    parts = []
+    for name, folder in folders.items():
+        if name.startswith("quarantine/"):
+            df = spark.read.parquet(folder)
+        else:
+            df = spark.read.text(folder)
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(name).alias("report"), F.lit(folder).alias("folder"), "n_rows"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _write_reports(
+    spark: SparkSession, tables: SourceTables, target: str, s: ReportSettings
+) -> dict[str, str]:
+    """Write every folder of the report run; returns name -> folder."""
     folders = {
         "quarantine/business": write_atomically(
             validate_business_lines(tables.business_lines), f"{target}/quarantine/business"
@@ -106,18 +128,4 @@ def run_reports(
         ordered_by=["rank"],
         single_file=True,
     )
-    parts = []
-    for name, folder in folders.items():
-        if name.startswith("quarantine/"):
-            df = spark.read.parquet(folder)
-        else:
-            df = spark.read.text(folder)
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("report"), F.lit(folder).alias("folder"), "n_rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return folders
