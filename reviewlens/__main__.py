@@ -20,6 +20,7 @@ from reviewlens.operators.joins import release_measured_sides
 from reviewlens.plans import quality
 from reviewlens.plans.reports import ReportSettings, run_reports
 from reviewlens.session import build_session
+from reviewlens.sources.sinks import write_keyed_table
 from reviewlens.sources.storage import write_atomically
 from reviewlens.sources.tables import SourceTables
 
@@ -44,6 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--folder", required=True)
     rep.add_argument("--out", help="new folder for the Parquet result")
     rep.add_argument("--show", type=int, default=0, help="print this many rows instead")
+    rep.add_argument(
+        "--key",
+        help="comma-separated columns to cluster the written table by (range partitioned and "
+        "sorted), such as business_id",
+    )
     rep.add_argument(
         "--ingested",
         help="folder written by the ingest command; reports read its typed tables instead of "
@@ -70,7 +76,9 @@ def main(argv: list[str] | None = None) -> int:
                 df = jobs.run_on_ingested(spark, args.name, args.folder, args.ingested)
             else:
                 df = getattr(jobs, args.name)(spark, args.folder)
-            if args.out:
+            if args.out and args.key:
+                write_keyed_table(df, args.key.split(","), args.out)
+            elif args.out:
                 write_atomically(df, args.out, fmt="parquet")
             else:
                 df.show(args.show or 20, truncate=False)

@@ -90,3 +90,15 @@ def write_details(details: DataFrame, target: str, *, single_file: bool = False)
 def write_table(df: DataFrame, target: str, *, partition_by: list[str] | None = None) -> str:
     """A Parquet table in a new folder, optionally partitioned."""
     return write_atomically(df, target, fmt="parquet", partition_by=partition_by)
+
+
+def write_keyed_table(df: DataFrame, key: list[str], target: str) -> str:
+    """A Parquet table clustered by ``key`` in a new folder.
+
+    Rows are range partitioned and sorted by the key, so every file holds a
+    disjoint, sorted key range and Parquet's min/max statistics let a lookup
+    or a key-range filter skip the other files.  The range bounds come from
+    a sample, so a hot key still spreads over files by the rest of the sort.
+    """
+    clustered = df.repartitionByRange(*key).sortWithinPartitions(*key)
+    return write_atomically(clustered, target, fmt="parquet")

@@ -162,3 +162,29 @@ def test_measured_sides_are_released_at_the_end_of_a_scope(spark):
     assert not side.is_cached
     assert kept.is_cached
     kept.unpersist()
+
+
+def test_keyed_table_files_hold_disjoint_sorted_key_ranges(spark, fresh_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from reviewlens.plans import integrity
+
+    reviews = SourceTables.from_folder(spark, data_folder("sf0.01")).reviews()
+    target = f"{fresh_dir}/reviews_by_id"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_keyed_table(integrity.dedupe_reviews(reviews), ["review_id"], target)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = []
+    for path in sorted(glob.glob(f"{target}/part-*.parquet")):
+        ids = pq.read_table(path, columns=["review_id"]).column(0).to_pylist()
+        if ids:
+            assert ids == sorted(ids, key=lambda s: s.encode("utf-8"))
+            ranges.append((ids[0].encode("utf-8"), ids[-1].encode("utf-8")))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(target).count() == integrity.dedupe_reviews(reviews).count()
