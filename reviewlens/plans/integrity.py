@@ -27,6 +27,43 @@ def dedupe_reviews(reviews: DataFrame, *, keep_value: bool = False) -> DataFrame
     return latest.select(*cols, *(["stars_value"] if keep_value else []))
 
 
+# Columns of a review table: one current row per review_id.
+REVIEW_TABLE_VALUES = ["user_id", "business_id", "stars", "rating"]
+
+
+def merge_review_rows(rows: DataFrame) -> DataFrame:
+    """Merge rows of review tables into one: per review_id, the newest line wins.
+
+    ``rows`` has review_id, file, offset, the values and ``n_lines``.  The
+    newest line is the greatest (file, offset) and line counts add up, so
+    the result does not depend on the order in which tables or deliveries
+    are merged.
+    """
+    merged = rows.groupBy("review_id").agg(
+        F.max(F.struct("file", "offset", *REVIEW_TABLE_VALUES)).alias("_latest"),
+        F.sum("n_lines").cast("long").alias("n_lines"),
+    )
+    return merged.select(
+        "review_id", *[F.col(f"_latest.{c}").alias(c) for c in REVIEW_TABLE_VALUES],
+        F.col("_latest.file").alias("file"), F.col("_latest.offset").alias("offset"), "n_lines",
+    )
+
+
+def upsert_reviews(table: DataFrame, reviews: DataFrame) -> DataFrame:
+    """A review table with new valid review lines merged in, newer line winning.
+
+    ``table`` has the columns of ``dedupe_reviews``; ``reviews`` are typed
+    valid review lines (for example from a new delivery).  Re-delivered
+    lines count again in ``n_lines``; a correction from a newer file
+    replaces the stars.
+    """
+    cols = ["review_id", *REVIEW_TABLE_VALUES, "file", "offset", "n_lines"]
+    incoming = reviews.select(
+        "review_id", *REVIEW_TABLE_VALUES, "file", "offset", F.lit(1).cast("long").alias("n_lines")
+    )
+    return merge_review_rows(table.select(*cols).unionByName(incoming))
+
+
 def latest_avg_rating(reviews: DataFrame) -> DataFrame:
     """Mean stars per business over deduplicated reviews.
 

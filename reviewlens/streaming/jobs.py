@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators.joins import broadcast_if_small, release_measured_sides
 from reviewlens.operators.ranking import top_k
+from reviewlens.plans.integrity import REVIEW_TABLE_VALUES, merge_review_rows
 from reviewlens.plans.places import place_business_ids
 from reviewlens.plans.ratings import best_first
 from reviewlens.sources.business import scan_business
@@ -266,16 +267,12 @@ def read_avg_rating_quarantine(spark: SparkSession, target: str) -> DataFrame:
 # Latest reviews --------------------------------------------------------------------
 
 
-_LATEST_VALUES = ["user_id", "business_id", "stars", "rating"]
+_LATEST_VALUES = REVIEW_TABLE_VALUES
 
 
 def _merge_latest(rows: DataFrame) -> DataFrame:
     """Per review_id, the newest line (greatest file, offset) and the total line count."""
-    merged = rows.groupBy("review_id").agg(
-        F.max(F.struct("file", "offset", *_LATEST_VALUES)).alias("_latest"),
-        F.sum("n_lines").cast("long").alias("n_lines"),
-    )
-    return merged.select("review_id", "_latest.*", "n_lines")
+    return merge_review_rows(rows).select(*LATEST_SCHEMA.fieldNames())
 
 
 def start_latest_reviews(

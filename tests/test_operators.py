@@ -188,3 +188,14 @@ def test_keyed_table_files_hold_disjoint_sorted_key_ranges(spark, fresh_dir):
     assert len(ranges) > 1
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(target).count() == integrity.dedupe_reviews(reviews).count()
+
+
+def test_upserting_deliveries_one_by_one_equals_deduplicating_them_all(spark):
+    from reviewlens.plans import integrity
+
+    reviews = SourceTables.from_folder(spark, data_folder("odd")).reviews()
+    files = sorted(r.file for r in reviews.select("file").distinct().collect())
+    halves = [files[1::2], files[0::2]]  # older and newer files mixed in both parts
+    table = integrity.dedupe_reviews(reviews.filter(F.col("file").isin(halves[0])))
+    table = integrity.upsert_reviews(table, reviews.filter(F.col("file").isin(halves[1])))
+    assert _rows(table) == _rows(integrity.dedupe_reviews(reviews))
