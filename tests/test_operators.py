@@ -60,6 +60,7 @@ def test_rank_all_over_many_partitions_matches_a_sort(spark):
 
 
 def test_top_k_and_per_group_top_k(spark):
+    # Made-up scores with a tie and a null.
     df = spark.createDataFrame(
         [("a", "x", 3.0), ("a", "y", 3.0), ("a", "z", 1.0), ("b", "x", 2.0), ("c", "q", None)],
         "g string, key string, score double",
@@ -72,6 +73,7 @@ def test_top_k_and_per_group_top_k(spark):
 
 
 def test_aggregates(spark):
+    # Made-up business rows: one id with conflicting lines in two files.
     df = spark.createDataFrame(
         [("b1", "A St", "[Z]", 4.5, "f1", 1), ("b1", "B St", "[Y]", 4.5, "f1", 9),
          ("b1", "B St", None, 5.0, "f2", 0), ("b2", "C St", "[X]", 3.0, "f1", 3)],
