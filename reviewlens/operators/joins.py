@@ -4,8 +4,9 @@ A broadcast ships a whole table to every executor, so it is only safe for a
 side whose size is known to be small.  ``broadcast_if_small`` measures the
 side first (row count and bytes, in one aggregation over a cached copy that
 the join then reuses) and falls back to a shuffle join beyond the limits.
-In the shuffle case a hot key on the large side is split by adaptive
-execution's skew-join handling.
+In the shuffle case a hot key on the fact side is split by adaptive
+execution's skew-join handling, provided the key side reaches the join
+straight from a shuffle (see ``semi_join``'s ``distinct_keys``).
 """
 
 from __future__ import annotations

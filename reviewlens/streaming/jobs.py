@@ -2,6 +2,8 @@
 
 Review deliveries land in a folder as line-table files (columns ``file``,
 ``offset``, ``line``; any folder layout, ``key=value`` subfolders included).
+Raw text deliveries are first turned into such files by
+``start_text_deliveries``.
 Each job reads that folder as a file stream with a fixed schema and keeps its
 progress in a checkpoint folder, so a restart resumes at the first file not
 yet committed, never skipping or repeating one.
@@ -13,7 +15,8 @@ Outputs are exactly-once in one of two ways:
 * results that are merged or replaced (ratings, latest reviews, the top-k
   ranking) are written per batch with ``BatchTable``, which skips a batch
   that was already committed, and are resolved on read by an aggregation
-  that does not depend on arrival order.
+  that does not depend on arrival order; merged tables are compacted into
+  snapshots every few batches so reads stay bounded.
 
 Every ``start_*`` function returns the running ``StreamingQuery``; with the
 default trigger it processes what has arrived and stops.
