@@ -304,6 +304,16 @@ def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.monthly_review_volume(_tables(spark, folder).reviews())
 
 
+def business_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business and delivery month: reviews and mean stars."""
+    return ratings.business_rating_trend(_tables(spark, folder).reviews())
+
+
+def review_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose newest line changed the rating, with old and new stars."""
+    return integrity.review_corrections(_tables(spark, folder).reviews())
+
+
 def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The saved ratings file next to ratings computed from the reviews now."""
     t = _tables(spark, folder)

@@ -92,6 +92,36 @@ def repeated_review_ids(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_corrections(reviews: DataFrame) -> DataFrame:
+    """Review ids whose newest valid line changed the rating of the first one.
+
+    Per review_id: the first line (least file, offset) and the newest line
+    (greatest), taken in one partial aggregation; rows where the two ratings
+    differ.  Columns: review_id, business_id and user_id of the newest line,
+    first and newest stars (as written) and files, the line count and the
+    rating change (newest minus first).
+    """
+    order = ["file", "offset"]
+    values = ["stars", "rating", "user_id", "business_id"]
+    ends = reviews.groupBy("review_id").agg(
+        F.min(F.struct(*order, *values)).alias("_first"),
+        F.max(F.struct(*order, *values)).alias("_latest"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    changed = ends.filter(F.col("_first.rating") != F.col("_latest.rating"))
+    return changed.select(
+        "review_id",
+        F.col("_latest.business_id").alias("business_id"),
+        F.col("_latest.user_id").alias("user_id"),
+        F.col("_first.stars").alias("first_stars"),
+        F.col("_first.file").alias("first_file"),
+        F.col("_latest.stars").alias("latest_stars"),
+        F.col("_latest.file").alias("latest_file"),
+        "n_lines",
+        (F.col("_latest.rating") - F.col("_first.rating")).cast("float").alias("rating_change"),
+    )
+
+
 def reviews_of_unknown_businesses(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Valid review lines whose business_id matches no valid business line exactly.
 

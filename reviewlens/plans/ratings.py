@@ -129,6 +129,28 @@ def approx_median_rating(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
 DELIVERY_DATE = r"([0-9]{4}-[0-9]{2})-[0-9]{2}"
 
 
+def _delivery_month():
+    month = F.regexp_extract("file", DELIVERY_DATE, 1)
+    return F.when(month != F.lit(""), month)
+
+
+def business_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per business and delivery month: valid review lines and their mean stars.
+
+    Months come from the delivery date in the file name, as in
+    ``monthly_review_volume``; the aggregation is partial per task, so a
+    hot business is reduced before the shuffle.
+    """
+    return (
+        reviews.withColumn("delivery_month", _delivery_month())
+        .groupBy("business_id", "delivery_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            mean_float32("stars_value").alias("avg_rating"),
+        )
+    )
+
+
 def monthly_review_volume(reviews: DataFrame) -> DataFrame:
     """Per delivery month: valid review lines, distinct businesses and mean stars.
 
@@ -137,9 +159,8 @@ def monthly_review_volume(reviews: DataFrame) -> DataFrame:
     month.  A handful of months means a handful of groups, each reduced by
     partial aggregation in every task.
     """
-    month = F.regexp_extract("file", DELIVERY_DATE, 1)
     return (
-        reviews.withColumn("delivery_month", F.when(month != F.lit(""), month))
+        reviews.withColumn("delivery_month", _delivery_month())
         .groupBy("delivery_month")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),

@@ -475,3 +475,33 @@ SELECT c.business_id,
 FROM chosen_business AS c JOIN ratings AS r USING (business_id)
 """
 )
+
+BUSINESS_RATING_TREND_SQL = _q(
+    """
+SELECT business_id,
+       CASE WHEN regexp_extract(file, '([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) = '' THEN NULL
+            ELSE regexp_extract(file, '([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) END AS delivery_month,
+       count(*) AS n_reviews, CAST(avg(stars_value) AS FLOAT) AS avg_rating
+FROM reviews GROUP BY 1, 2
+"""
+)
+
+REVIEW_CORRECTIONS_SQL = _q(
+    """
+, ends AS (
+  SELECT review_id,
+         arg_min(struct_pack(stars := stars, rating := rating, file := file),
+                 struct_pack(f := file, o := "offset")) AS first_line,
+         arg_max(struct_pack(stars := stars, rating := rating, file := file,
+                             user_id := user_id, business_id := business_id),
+                 struct_pack(f := file, o := "offset")) AS latest_line,
+         count(*) AS n_lines
+  FROM reviews GROUP BY review_id
+)
+SELECT review_id, latest_line.business_id AS business_id, latest_line.user_id AS user_id,
+       first_line.stars AS first_stars, first_line.file AS first_file,
+       latest_line.stars AS latest_stars, latest_line.file AS latest_file, n_lines,
+       CAST(latest_line.rating - first_line.rating AS FLOAT) AS rating_change
+FROM ends WHERE first_line.rating <> latest_line.rating
+"""
+)
