@@ -180,6 +180,14 @@ def place_rating_summary(
     return places.place_rating_summary(t.business(), t.reviews(), place_names)
 
 
+def place_top_reviewers(
+    spark: SparkSession, folder: str, place_names=places.DEFAULT_PLACES, k: int = 3
+) -> DataFrame:
+    """Per place, the k reviewers with the most reviews there, with profile names."""
+    t = _tables(spark, folder)
+    return places.place_top_reviewers(t.business(), t.reviews(), t.users(), place_names, k)
+
+
 # Business details --------------------------------------------------------------
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import contains_text
 from reviewlens.operators.aggregates import mean_from_parts, sum_count_by_key
-from reviewlens.operators.joins import semi_join
-from reviewlens.operators.ranking import top_k
+from reviewlens.operators.joins import broadcast_if_small, semi_join
+from reviewlens.operators.ranking import top_k, top_k_per_group
 from reviewlens.plans.ratings import avg_rating, best_first
 
 DEFAULT_PLACES = ("Palo Alto", "Stanford", "East Palo Alto")
@@ -95,6 +95,46 @@ def place_reviews_per_user(
     )
 
 
+def _place_pairs(business: DataFrame, places: list[str]) -> DataFrame:
+    """Distinct (place, business_id) pairs of the businesses in each place."""
+    matches = F.array(*[F.when(contains_text("full_address", p), F.lit(p)) for p in places])
+    return (
+        business.select("business_id", F.explode(matches).alias("place"))
+        .filter(F.col("place").isNotNull())
+        .distinct()
+    )
+
+
+def place_top_reviewers(
+    business: DataFrame,
+    reviews: DataFrame,
+    users: DataFrame,
+    places: Sequence[str] = DEFAULT_PLACES,
+    k: int = 3,
+) -> DataFrame:
+    """Per place, the k reviewers with the most valid reviews there, with their names.
+
+    Reviews meet the (place, business) pairs in a measured broadcast join,
+    are counted per (place, user) with partial aggregation, and are ranked
+    per place with a limit applied before the shuffle.  Profile names are
+    looked up for the winners only: the profile table is filtered to them
+    in its map tasks.  Order: reviews descending, then user_id.
+    """
+    places = list(dict.fromkeys(places))
+    pairs = broadcast_if_small(_place_pairs(business, places))
+    counts = (
+        reviews.select("business_id", "user_id")
+        .join(pairs, "business_id")
+        .groupBy("place", "user_id")
+        .agg(F.count(F.lit(1)).alias("n_reviews"))
+    )
+    top = top_k_per_group(counts, "place", [F.desc("n_reviews"), F.asc("user_id")], k)
+    names = semi_join(users.select("user_id", "name"), top, "user_id")
+    return top.join(F.broadcast(names), "user_id", "left").select(
+        "place", "rank", "user_id", "name", "n_reviews"
+    )
+
+
 def place_rating_summary(
     business: DataFrame, reviews: DataFrame, places: Sequence[str] = DEFAULT_PLACES
 ) -> DataFrame:
@@ -107,12 +147,7 @@ def place_rating_summary(
     """
     places = list(dict.fromkeys(places))
     spark = business.sparkSession
-    matches = F.array(*[F.when(contains_text("full_address", p), F.lit(p)) for p in places])
-    pairs = (
-        business.select("business_id", F.explode(matches).alias("place"))
-        .filter(F.col("place").isNotNull())
-        .distinct()
-    )
+    pairs = _place_pairs(business, places)
     parts = sum_count_by_key(reviews, "business_id", "stars_value")
     per_place = (
         pairs.join(parts, "business_id", "left")

@@ -505,3 +505,25 @@ SELECT review_id, latest_line.business_id AS business_id, latest_line.user_id AS
 FROM ends WHERE first_line.rating <> latest_line.rating
 """
 )
+
+PLACE_TOP_REVIEWERS_SQL = _q(
+    """
+, places AS (SELECT * FROM (VALUES ('Palo Alto'), ('Stanford'), ('East Palo Alto')) AS t(place)),
+pairs AS (
+  SELECT DISTINCT p.place, b.business_id
+  FROM places AS p JOIN business AS b ON contains(b.full_address, p.place)
+),
+counts AS (
+  SELECT x.place, r.user_id, count(*) AS n_reviews
+  FROM reviews AS r JOIN pairs AS x USING (business_id)
+  GROUP BY x.place, r.user_id
+),
+place_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY place ORDER BY n_reviews DESC, user_id) AS rank
+  FROM counts
+)
+SELECT q.place, CAST(q.rank AS INTEGER) AS rank, q.user_id, u.name, q.n_reviews
+FROM place_ranked AS q LEFT JOIN user_profiles AS u USING (user_id)
+WHERE q.rank <= 3
+"""
+)
