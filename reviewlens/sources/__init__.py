@@ -6,7 +6,12 @@ from reviewlens.sources.business import (
     scan_business,
     validate_business_lines,
 )
-from reviewlens.sources.lines import LINE_SCHEMA, read_line_table, read_text_lines
+from reviewlens.sources.lines import (
+    LINE_SCHEMA,
+    lines_with_offsets,
+    read_line_table,
+    read_text_lines,
+)
 from reviewlens.sources.ratings import classify_rating_lines, scan_ratings, validate_rating_lines
 from reviewlens.sources.reviews import (
     REVIEW_HEADER,
@@ -24,6 +29,7 @@ __all__ = [
     "classify_business_lines",
     "classify_rating_lines",
     "classify_review_lines",
+    "lines_with_offsets",
     "read_line_table",
     "read_text_lines",
     "scan_business",
