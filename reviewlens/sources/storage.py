@@ -62,8 +62,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def staging_path(target: str) -> str:
     """A fresh sibling folder name for writing ``target`` before it is renamed into place."""
     target = target.rstrip("/")
-    parent, _, name = target.rpartition("/")
-    return f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+    parent, sep, name = target.rpartition("/")
+    staged = f"_staging-{name}-{uuid.uuid4().hex}"
+    return f"{parent}{sep}{staged}" if sep else staged
 
 
 def commit_folder(spark: SparkSession, staging: str, target: str) -> None:

@@ -201,3 +201,12 @@ def test_upserting_deliveries_one_by_one_equals_deduplicating_them_all(spark):
     table = integrity.dedupe_reviews(reviews.filter(F.col("file").isin(halves[0])))
     table = integrity.upsert_reviews(table, reviews.filter(F.col("file").isin(halves[1])))
     assert _rows(table) == _rows(integrity.dedupe_reviews(reviews))
+
+
+def test_staging_folders_sit_next_to_their_target():
+    from reviewlens.sources.storage import staging_path
+
+    assert staging_path("/data/out/run").startswith("/data/out/_staging-run-")
+    assert staging_path("hdfs://nn/out/run/").startswith("hdfs://nn/out/_staging-run-")
+    assert staging_path("out").startswith("_staging-out-")
+    assert "/" not in staging_path("out")
