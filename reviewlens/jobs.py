@@ -322,6 +322,11 @@ def review_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.review_corrections(_tables(spark, folder).reviews())
 
 
+def delivery_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review delivery file: new, repeated and corrected valid lines."""
+    return integrity.delivery_redelivery_report(_tables(spark, folder).reviews())
+
+
 def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The saved ratings file next to ratings computed from the reviews now."""
     t = _tables(spark, folder)

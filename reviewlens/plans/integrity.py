@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.aggregates import latest_per_key
-from reviewlens.operators.joins import anti_join
+from reviewlens.operators.joins import anti_join, broadcast_if_small
 from reviewlens.plans.ratings import avg_rating
 
 REVIEW_VALUES = ["user_id", "business_id", "stars", "rating", "stars_value"]
@@ -122,6 +122,48 @@ def review_corrections(reviews: DataFrame) -> DataFrame:
     )
 
 
+def delivery_redelivery_report(reviews: DataFrame) -> DataFrame:
+    """Per review delivery file: new, repeated and corrected valid lines.
+
+    A line is ``new`` when it is the first line of its review_id (least
+    file, offset); otherwise it repeats that first line when user_id,
+    business_id and stars (as written) are the same, and corrects it when
+    they differ.  Only review ids on two or more lines are looked up; their
+    first lines are measured and broadcast when small, so the other lines
+    need no shuffle.  n_new + n_repeats + n_corrections = n_valid.
+    """
+    content = ["user_id", "business_id", "stars"]
+    firsts = (
+        reviews.groupBy("review_id")
+        .agg(
+            F.min(F.struct("file", "offset", *content)).alias("_first"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+        .filter(F.col("_n") >= 2)
+        .select("review_id", "_first")
+    )
+    lines = reviews.select("file", "offset", "review_id", *content).join(
+        broadcast_if_small(firsts), "review_id", "left"
+    )
+    is_first = F.col("_first").isNull() | (
+        (F.col("file") == F.col("_first.file")) & (F.col("offset") == F.col("_first.offset"))
+    )
+    same = F.lit(True)
+    for c in content:
+        same = same & F.col(c).eqNullSafe(F.col(f"_first.{c}"))
+    kind = F.when(is_first, F.lit("new")).when(same, F.lit("repeat")).otherwise(F.lit("correction"))
+    return (
+        lines.withColumn("_kind", kind)
+        .groupBy("file")
+        .agg(
+            F.count(F.lit(1)).alias("n_valid"),
+            F.count_if(F.col("_kind") == "new").cast("long").alias("n_new"),
+            F.count_if(F.col("_kind") == "repeat").cast("long").alias("n_repeats"),
+            F.count_if(F.col("_kind") == "correction").cast("long").alias("n_corrections"),
+        )
+    )
+
+
 def reviews_of_unknown_businesses(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Valid review lines whose business_id matches no valid business line exactly.
 

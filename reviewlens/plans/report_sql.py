@@ -527,3 +527,29 @@ FROM place_ranked AS q LEFT JOIN user_profiles AS u USING (user_id)
 WHERE q.rank <= 3
 """
 )
+
+DELIVERY_REDELIVERY_REPORT_SQL = _q(
+    """
+, firsts AS (
+  SELECT review_id, file AS f_file, "offset" AS f_offset, user_id AS f_user,
+         business_id AS f_business, stars AS f_stars
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY file, "offset") AS pick
+    FROM reviews
+  ) WHERE pick = 1
+),
+kinds AS (
+  SELECT r.file,
+         CASE WHEN r.file = f.f_file AND r."offset" = f.f_offset THEN 'new'
+              WHEN r.user_id = f.f_user AND r.business_id = f.f_business AND r.stars = f.f_stars
+                THEN 'repeat'
+              ELSE 'correction' END AS kind
+  FROM reviews AS r JOIN firsts AS f USING (review_id)
+)
+SELECT file, count(*) AS n_valid,
+       count(*) FILTER (WHERE kind = 'new') AS n_new,
+       count(*) FILTER (WHERE kind = 'repeat') AS n_repeats,
+       count(*) FILTER (WHERE kind = 'correction') AS n_corrections
+FROM kinds GROUP BY file
+"""
+)
