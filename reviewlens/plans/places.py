@@ -95,7 +95,7 @@ def place_reviews_per_user(
     )
 
 
-def _place_pairs(business: DataFrame, places: list[str]) -> DataFrame:
+def place_business_pairs(business: DataFrame, places: list[str]) -> DataFrame:
     """Distinct (place, business_id) pairs of the businesses in each place."""
     matches = F.array(*[F.when(contains_text("full_address", p), F.lit(p)) for p in places])
     return (
@@ -121,7 +121,7 @@ def place_top_reviewers(
     in its map tasks.  Order: reviews descending, then user_id.
     """
     places = list(dict.fromkeys(places))
-    pairs = broadcast_if_small(_place_pairs(business, places))
+    pairs = broadcast_if_small(place_business_pairs(business, places))
     counts = (
         reviews.select("business_id", "user_id")
         .join(pairs, "business_id")
@@ -147,7 +147,7 @@ def place_rating_summary(
     """
     places = list(dict.fromkeys(places))
     spark = business.sparkSession
-    pairs = _place_pairs(business, places)
+    pairs = place_business_pairs(business, places)
     parts = sum_count_by_key(reviews, "business_id", "stars_value")
     per_place = (
         pairs.join(parts, "business_id", "left")

@@ -553,3 +553,5 @@ SELECT file, count(*) AS n_valid,
 FROM kinds GROUP BY file
 """
 )
+
+STREAMING_PLACE_RATING_SUMMARY_SQL = PLACE_RATING_SUMMARY_SQL

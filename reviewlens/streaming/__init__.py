@@ -4,12 +4,14 @@ from reviewlens.streaming.jobs import (
     read_avg_rating,
     read_avg_rating_quarantine,
     read_latest_reviews,
+    read_place_rating_summary,
     read_review_quarantine,
     read_reviews_in_place,
     read_top_rated,
     review_line_stream,
     start_avg_rating,
     start_latest_reviews,
+    start_place_rating_summary,
     start_review_quarantine,
     start_reviews_in_place,
     start_text_deliveries,
@@ -22,12 +24,14 @@ __all__ = [
     "read_avg_rating",
     "read_avg_rating_quarantine",
     "read_latest_reviews",
+    "read_place_rating_summary",
     "read_review_quarantine",
     "read_reviews_in_place",
     "read_top_rated",
     "review_line_stream",
     "start_avg_rating",
     "start_latest_reviews",
+    "start_place_rating_summary",
     "start_review_quarantine",
     "start_reviews_in_place",
     "start_text_deliveries",

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.operators.joins import broadcast_if_small, release_measured_sides
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.integrity import REVIEW_TABLE_VALUES, merge_review_rows
-from reviewlens.plans.places import place_business_ids
+from reviewlens.plans.places import DEFAULT_PLACES, place_business_pairs, place_business_ids
 from reviewlens.plans.ratings import best_first
 from reviewlens.sources.business import scan_business
 from reviewlens.sources.lines import LINE_SCHEMA, lines_with_offsets, text_scan_columns
@@ -267,6 +267,87 @@ def read_avg_rating_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return table.read().drop("batch_id")
 
 
+# Place summary ---------------------------------------------------------------------
+
+PLACE_PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("place", T.StringType()),
+        T.StructField("value_sum", T.DoubleType()),
+        T.StructField("value_count", T.LongType()),
+    ]
+)
+
+
+def _merge_place_parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("place").agg(
+        F.sum("value_sum").alias("value_sum"), F.sum("value_count").cast("long").alias("value_count")
+    )
+
+
+def start_place_rating_summary(
+    spark: SparkSession,
+    business_lines: DataFrame,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    *,
+    places=DEFAULT_PLACES,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Keep per-place review counts and stars totals current as review files arrive.
+
+    The business file is read whole when the query starts: its (place,
+    business) pairs are measured and broadcast when small, so each batch
+    matches reviews to places in its map tasks and adds one (sum, count)
+    row per place to ``<target>/place_parts``.  ``read_place_rating_summary``
+    adds the parts up and joins the per-place business counts.
+    """
+    places = list(dict.fromkeys(places))
+    pairs = broadcast_if_small(place_business_pairs(scan_business(business_lines), places))
+    parts = BatchTable(spark, f"{target.rstrip('/')}/place_parts", PLACE_PARTS_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        reviews = typed_reviews(classify_review_lines(batch))
+        totals = (
+            reviews.join(pairs, "business_id")
+            .groupBy("place")
+            .agg(F.sum("stars_value").alias("value_sum"), F.count(F.lit(1)).alias("value_count"))
+        )
+        parts.append(totals, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            parts.compact(_merge_place_parts, batch_id)
+
+    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def read_place_rating_summary(
+    spark: SparkSession, business_lines: DataFrame, target: str, *, places=DEFAULT_PLACES
+) -> DataFrame:
+    """Current per-place summary: place, n_businesses, n_reviews and avg_rating."""
+    places = list(dict.fromkeys(places))
+    n_businesses = (
+        place_business_pairs(scan_business(business_lines), places)
+        .groupBy("place")
+        .agg(F.count(F.lit(1)).alias("n_businesses"))
+    )
+    parts = BatchTable(spark, f"{target.rstrip('/')}/place_parts", PLACE_PARTS_SCHEMA).read()
+    wanted = spark.createDataFrame([(p,) for p in places], "place string")
+    return (
+        wanted.join(n_businesses, "place", "left")
+        .join(_merge_place_parts(parts), "place", "left")
+        .select(
+            "place",
+            F.coalesce(F.col("n_businesses"), F.lit(0)).cast("long").alias("n_businesses"),
+            F.coalesce(F.col("value_count"), F.lit(0)).cast("long").alias("n_reviews"),
+            F.when(F.col("value_count") > 0, (F.col("value_sum") / F.col("value_count")).cast("float"))
+            .alias("avg_rating"),
+        )
+    )
+
+
 # Latest reviews --------------------------------------------------------------------
 
 

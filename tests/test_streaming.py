@@ -56,6 +56,10 @@ def test_jobs_survive_a_restart_between_deliveries(spark, fresh_dir):
         "quarantine": lambda: streaming.start_review_quarantine(spark, landing, f"{fresh_dir}/q", f"{fresh_dir}/cp-q", max_files_per_trigger=1),
         "top": lambda: streaming.start_top_rated(spark, landing, f"{fresh_dir}/top", f"{fresh_dir}/cp-top", k=2, max_files_per_trigger=1),
         "place": lambda: streaming.start_reviews_in_place(spark, business, landing, f"{fresh_dir}/place", f"{fresh_dir}/cp-place", max_files_per_trigger=1),
+        "summary": lambda: streaming.start_place_rating_summary(
+            spark, business, landing, f"{fresh_dir}/summary", f"{fresh_dir}/cp-summary",
+            max_files_per_trigger=1, compact_every=2,
+        ),
     }
     # The newer files arrive first and the older ones after a restart.
     _land(spark, landing, names[2:])
@@ -81,6 +85,9 @@ def test_jobs_survive_a_restart_between_deliveries(spark, fresh_dir):
     assert _rows(streaming.read_reviews_in_place(spark, f"{fresh_dir}/place")) == _rows(
         places.reviews_in_place(whole.business(), whole.reviews(), "Stanford")
     )
+    assert _rows(streaming.read_place_rating_summary(spark, business, f"{fresh_dir}/summary")) == _rows(
+        places.place_rating_summary(whole.business(), whole.reviews())
+    )
 
 
 def test_a_replayed_batch_is_written_once(spark, fresh_dir):
