@@ -327,6 +327,11 @@ def delivery_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.delivery_redelivery_report(_tables(spark, folder).reviews())
 
 
+def profile_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewer profiles with a missing or padded name, or a missing or wrong URL."""
+    return integrity.profile_issues(_tables(spark, folder).users())
+
+
 def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The saved ratings file next to ratings computed from the reviews now."""
     t = _tables(spark, folder)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import strip_whitespace
 from reviewlens.operators.aggregates import latest_per_key
 from reviewlens.operators.joins import anti_join, broadcast_if_small
 from reviewlens.plans.ratings import avg_rating
@@ -183,6 +184,47 @@ def unreviewed_businesses(business: DataFrame, reviews: DataFrame) -> DataFrame:
     return anti_join(ids, reviewed, "business_id")
 
 
+# The profile page address of a user is this text followed by the user_id.
+PROFILE_URL_PREFIX = "https://www.example.com/user_details?userid="
+# The site part of a profile page address, in any case, over http or https.
+PROFILE_SITE_PATTERN = r"(?i)^(https?://www\.example\.com/)"
+PROFILE_PAGE_PATH = "user_details?userid="
+
+
+def profile_issues(users: DataFrame) -> DataFrame:
+    """Profiles with a missing or padded name, or a missing, wrong or non-canonical URL.
+
+    ``url_wrong``: the URL, stripped of surrounding white space, is not the
+    profile page of the row's own user_id on the site (site part compared
+    without case, http or https).  ``url_not_canonical``: it is that page
+    but not written exactly as ``https://www.example.com/user_details?userid=``
+    followed by the user_id.  One row per profile with at least one issue;
+    a per-row check that runs in the map tasks.
+    """
+    url = strip_whitespace("url")
+    site = F.regexp_extract(url, PROFILE_SITE_PATTERN, 1)
+    rest = F.substr(url, F.length(site) + F.lit(1))
+    right_page = (site != F.lit("")) & (rest == F.concat(F.lit(PROFILE_PAGE_PATH), F.col("user_id")))
+    canonical = F.concat(F.lit(PROFILE_URL_PREFIX), F.col("user_id"))
+    flags = users.select(
+        "user_id",
+        "name",
+        "url",
+        F.col("name").isNull().alias("name_missing"),
+        F.coalesce(strip_whitespace("name") != F.col("name"), F.lit(False)).alias("name_padded"),
+        F.col("url").isNull().alias("url_missing"),
+        F.coalesce(~right_page, F.lit(False)).alias("url_wrong"),
+        F.coalesce(right_page & (F.col("url") != canonical), F.lit(False)).alias("url_not_canonical"),
+    )
+    return flags.filter(
+        F.col("name_missing")
+        | F.col("name_padded")
+        | F.col("url_missing")
+        | F.col("url_wrong")
+        | F.col("url_not_canonical")
+    )
+
+
 def reviewers_without_profile(reviews: DataFrame, users: DataFrame) -> DataFrame:
     """Reviewers with no profile row, with their number of valid review lines.
 

@@ -555,3 +555,31 @@ FROM kinds GROUP BY file
 )
 
 STREAMING_PLACE_RATING_SUMMARY_SQL = PLACE_RATING_SUMMARY_SQL
+
+PROFILE_ISSUES_SQL = _q(
+    f"""
+, trimmed AS (
+  SELECT user_id, name, url,
+         regexp_replace(url, '^{_WS}+|{_WS}+$', '', 'g') AS url_t
+  FROM user_profiles
+),
+parts AS (
+  SELECT *, regexp_extract(url_t, '(?i)^(https?://www\\.example\\.com/)', 1) AS site
+  FROM trimmed
+),
+flags AS (
+  SELECT user_id, name, url,
+         name IS NULL AS name_missing,
+         coalesce(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g') <> name, false) AS name_padded,
+         url IS NULL AS url_missing,
+         coalesce(NOT (site <> '' AND substr(url_t, length(site) + 1)
+                       = 'user_details?userid=' || user_id), false) AS url_wrong,
+         coalesce(site <> '' AND substr(url_t, length(site) + 1) = 'user_details?userid=' || user_id
+                  AND url <> 'https://www.example.com/user_details?userid=' || user_id,
+                  false) AS url_not_canonical
+  FROM parts
+)
+SELECT * FROM flags
+WHERE name_missing OR name_padded OR url_missing OR url_wrong OR url_not_canonical
+"""
+)
