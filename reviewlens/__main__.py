@@ -3,6 +3,7 @@
     python -m reviewlens report top_rated_details --folder /data --out /out/details
     python -m reviewlens run-reports --folder /data --out /out/run-1 --k 10
     python -m reviewlens ingest --folder /data --out /out/typed
+    python -m reviewlens list
 
 With spark-submit, pass this module's file as the application.  ``report``
 writes the report as a Parquet table to a new folder; ``--show N`` prints
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     sub = parser.add_subparsers(dest="command", required=True)
 
+    sub.add_parser("list", help="print the report names")
+
     rep = sub.add_parser("report", help="run one report")
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--folder", required=True)
@@ -69,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
+    if args.command == "list":
+        print("\n".join(report_names()))
+        return 0
     spark = build_session(master=args.master)
     if args.command == "report":
         with release_measured_sides():
