@@ -285,6 +285,12 @@ def top_rated_per_category(spark: SparkSession, folder: str, k: int = 3, m: int
     return categories.top_rated_per_category(t.business(), t.reviews(), k, m)
 
 
+def category_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and delivery month: reviews and mean stars."""
+    t = _tables(spark, folder)
+    return categories.category_rating_trend(t.business(), t.reviews())
+
+
 # The report run ------------------------------------------------------------------
 
 

@@ -17,7 +17,7 @@ from reviewlens.functions.categories import category_names
 from reviewlens.operators.aggregates import mean_from_parts, sum_count_by_key
 from reviewlens.operators.ranking import top_k_per_group
 from reviewlens.plans.details import dedupe_businesses
-from reviewlens.plans.ratings import avg_rating, best_first
+from reviewlens.plans.ratings import avg_rating, best_first, delivery_month
 
 
 def business_categories(business: DataFrame) -> DataFrame:
@@ -57,3 +57,36 @@ def top_rated_per_category(
     candidates = business_categories(business).join(ratings, "business_id")
     ranked = top_k_per_group(candidates, "category", best_first(), k)
     return ranked.select("category", "rank", "business_id", "avg_rating", "n_reviews")
+
+
+def category_rating_trend(business: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category and delivery month: review lines and mean stars of its businesses.
+
+    Reviews are first reduced to (sum, count) per business and month, then
+    joined to the (business, category) pairs on business_id, so the review
+    table is shuffled only in partially aggregated form.  Months come from
+    the delivery date in the file name; a review counts once in each
+    category of its business.
+    """
+    parts = (
+        reviews.withColumn("delivery_month", delivery_month())
+        .groupBy("business_id", "delivery_month")
+        .agg(
+            F.sum("stars_value").alias("value_sum"),
+            F.count(F.lit(1)).alias("value_count"),
+        )
+    )
+    joined = business_categories(business).join(parts, "business_id")
+    return (
+        joined.groupBy("category", "delivery_month")
+        .agg(
+            F.sum("value_count").cast("long").alias("value_count"),
+            F.sum("value_sum").alias("value_sum"),
+        )
+        .select(
+            "category",
+            "delivery_month",
+            F.col("value_count").alias("n_reviews"),
+            mean_from_parts().alias("avg_rating"),
+        )
+    )

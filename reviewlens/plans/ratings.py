@@ -129,7 +129,8 @@ def approx_median_rating(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
 DELIVERY_DATE = r"([0-9]{4}-[0-9]{2})-[0-9]{2}"
 
 
-def _delivery_month():
+def delivery_month():
+    """The ``YYYY-MM`` of the first date in a line's file name, or null."""
     month = F.regexp_extract("file", DELIVERY_DATE, 1)
     return F.when(month != F.lit(""), month)
 
@@ -142,7 +143,7 @@ def business_rating_trend(reviews: DataFrame) -> DataFrame:
     hot business is reduced before the shuffle.
     """
     return (
-        reviews.withColumn("delivery_month", _delivery_month())
+        reviews.withColumn("delivery_month", delivery_month())
         .groupBy("business_id", "delivery_month")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
@@ -160,7 +161,7 @@ def monthly_review_volume(reviews: DataFrame) -> DataFrame:
     partial aggregation in every task.
     """
     return (
-        reviews.withColumn("delivery_month", _delivery_month())
+        reviews.withColumn("delivery_month", delivery_month())
         .groupBy("delivery_month")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),

@@ -583,3 +583,18 @@ SELECT * FROM flags
 WHERE name_missing OR name_padded OR url_missing OR url_wrong OR url_not_canonical
 """
 )
+
+CATEGORY_RATING_TREND_SQL = _q(
+    """
+, dated AS (
+  SELECT business_id, stars_value,
+         CASE WHEN regexp_extract(file, '([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) = '' THEN NULL
+              ELSE regexp_extract(file, '([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) END AS delivery_month
+  FROM reviews
+)
+SELECT c.category, d.delivery_month, count(*) AS n_reviews,
+       CAST(avg(d.stars_value) AS FLOAT) AS avg_rating
+FROM categories_of AS c JOIN dated AS d USING (business_id)
+GROUP BY c.category, d.delivery_month
+"""
+)
