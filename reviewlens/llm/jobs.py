@@ -7,7 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import byte_pairs, decontamination, quality, secret_scan, token_counts
+from reviewlens.llm import (
+    byte_pairs,
+    decontamination,
+    near_duplicates,
+    quality,
+    secret_scan,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +85,8 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -
         _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json")
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates and number of links of each document."""
+    return near_duplicates.find(_table(spark, folder, "documents"))
