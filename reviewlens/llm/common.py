@@ -71,12 +71,13 @@ def written(df: DataFrame) -> DataFrame:
 
 
 def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a long key of which ``left`` may hold very many rows and ``right`` one each.
+    """Join on a long or string key of which ``left`` may hold very many rows and ``right`` one each.
 
     Joining on an expression makes Spark shuffle both sides for this join
     alone, even if ``right`` was just aggregated by the key.  Adaptive
     execution can then split a hot key's rows over several tasks.
     """
-    a = left.withColumn("_joined", F.bitwise_not(key))
-    b = right.withColumn("_joined", F.bitwise_not(key)).drop(key)
+    turned = F.reverse(key) if dict(left.dtypes)[key] == "string" else F.bitwise_not(key)
+    a = left.withColumn("_joined", turned)
+    b = right.withColumn("_joined", turned).drop(key)
     return a.join(b.hint("merge"), "_joined", how).drop("_joined")

@@ -19,7 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = written(
         edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
-    )
+    )
     state = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -50,7 +50,7 @@ POLICIES: dict[str, tuple[str, ...]] = {
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-)
+)
 
 
 def mask_of(policy: Sequence[str], rules: Sequence[Rule] = RULES) -> int:

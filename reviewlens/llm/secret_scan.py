@@ -241,12 +241,26 @@ def _without(text: Column, spans: Column, mark: str) -> Column:
 
 
 def redact(
-    df: DataFrame, model: PairModel, text_col: str = "text", mark: str = "<secret>"
+    df: DataFrame,
+    model: PairModel,
+    text_col: str = "text",
+    mark: str = "<secret>",
+    length_col: str | None = None,
 ) -> DataFrame:
-    """The same rows and columns with every credential in the text replaced by ``mark``."""
+    """The same rows and columns with every credential in the text replaced by ``mark``.
+
+    ``length_col`` names a column with the text's length, which is kept true
+    where the text changes.
+    """
     text = F.col(text_col)
     clean = let(
         _all_spans(F.coalesce(text, F.lit("")), model),
-        lambda spans: F.when(F.size(spans) == 0, text).otherwise(_without(text, spans, mark)),
+        lambda spans: F.when(F.size(spans) > 0, _without(text, spans, mark)),
     )
-    return df.withColumn(text_col, clean)
+    changed = df.select(F.struct("*").alias("row"), clean.alias("clean"))
+    new = {text_col: F.coalesce("clean", f"row.{text_col}")}
+    if length_col:
+        own = F.col(f"row.{length_col}")
+        kind = df.schema[length_col].dataType
+        new[length_col] = F.coalesce(F.length("clean").cast(kind), own)
+    return changed.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in df.columns))
