@@ -56,6 +56,11 @@ def texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a folder, not yet made, below the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
@@ -64,8 +69,8 @@ def written(df: DataFrame) -> DataFrame:
     ``spark.checkpoint.dir`` and is left to that folder's retention, since
     lazy results still read it after the operator returns.
     """
-    spark: SparkSession = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -12,9 +12,12 @@ from reviewlens.llm import (
     decontamination,
     near_duplicates,
     quality,
+    repeated_passages,
     secret_scan,
     token_counts,
+    token_files,
 )
+from reviewlens.llm.common import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +93,21 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates and number of links of each document."""
     return near_duplicates.find(_table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once byte strings of 200 that repeat in the corpus are removed."""
+    return repeated_passages.remove(_table(spark, folder, "documents")).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Places and checksums of the documents' token ids, as read back from files of them all."""
+    path = new_folder(spark)
+    token_files.write(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return token_files.checksums(token_files.read(spark, path))
