@@ -17,7 +17,6 @@ import inspect
 import sys
 
 from reviewlens import jobs
-from reviewlens.operators.joins import release_measured_sides
 from reviewlens.plans import quality
 from reviewlens.plans.reports import ReportSettings, run_reports
 from reviewlens.session import build_session
@@ -77,17 +76,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(master=args.master)
     if args.command == "report":
-        with release_measured_sides():
-            if args.ingested:
-                df = jobs.run_on_ingested(spark, args.name, args.folder, args.ingested)
-            else:
-                df = getattr(jobs, args.name)(spark, args.folder)
-            if args.out and args.key:
-                write_keyed_table(df, args.key.split(","), args.out)
-            elif args.out:
-                write_atomically(df, args.out, fmt="parquet")
-            else:
-                df.show(args.show or 20, truncate=False)
+        if args.ingested:
+            df = jobs.run_on_ingested(spark, args.name, args.folder, args.ingested)
+        else:
+            df = getattr(jobs, args.name)(spark, args.folder)
+        if args.out and args.key:
+            write_keyed_table(df, args.key.split(","), args.out)
+        elif args.out:
+            write_atomically(df, args.out, fmt="parquet")
+        else:
+            df.show(args.show or 20, truncate=False)
     elif args.command == "run-reports":
         settings = ReportSettings(args.listing_place, args.review_place, args.k, args.min_business_rows)
         run_reports(spark, SourceTables.from_folder(spark, args.folder), args.out, settings).show(

@@ -13,8 +13,6 @@ from reviewlens.operators.joins import (
     anti_join,
     broadcast_if_small,
     measure,
-    measured_side,
-    release_measured_sides,
     semi_join,
     shuffle_join,
 )
@@ -30,11 +28,9 @@ __all__ = [
     "mean_by_key",
     "mean_from_parts",
     "measure",
-    "measured_side",
     "one_row_per_key",
     "project_columns",
     "rank_all",
-    "release_measured_sides",
     "semi_join",
     "shuffle_join",
     "sum_count_by_key",

@@ -2,8 +2,8 @@
 
 A broadcast ships a whole table to every executor, so it is only safe for a
 side whose size is known to be small.  ``broadcast_if_small`` measures the
-side first (row count and bytes, in one aggregation over a cached copy that
-the join then reuses) and falls back to a shuffle join beyond the limits.
+side first (row count and bytes, in one aggregation) and falls back to a
+shuffle join beyond the limits.
 In the shuffle case a hot key on the fact side is split by adaptive
 execution's skew-join handling, provided the key side reaches the join
 straight from a shuffle (see ``semi_join``'s ``distinct_keys``).
@@ -11,10 +11,8 @@ straight from a shuffle (see ``semi_join``'s ``distinct_keys``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,54 +35,20 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
-# Open release scopes: each collects the sides persisted while it is open.
-_RELEASE_SCOPES: list[list[DataFrame]] = []
-
-
-@contextmanager
-def release_measured_sides() -> Iterator[None]:
-    """Unpersist every join side measured inside the ``with`` block when it ends.
-
-    Use it around work that finishes inside the block, such as one
-    micro-batch of a stream, so cached sides do not pile up batch after batch.
-    """
-    frames: list[DataFrame] = []
-    _RELEASE_SCOPES.append(frames)
-    try:
-        yield
-    finally:
-        _RELEASE_SCOPES.pop()
-        for df in frames:
-            df.unpersist()
-
-
-def measured_side(
+def broadcast_if_small(
     df: DataFrame,
     *,
     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-) -> tuple[DataFrame, bool]:
-    """Persist a join side, measure it, and say whether it is small enough to broadcast.
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven small, else return it as is.
 
-    The side is persisted (memory and disk, rebuilt from lineage if an
-    executor is lost) so that the measurement and the join read it once.
+    The measurement computes ``df`` once more and keeps nothing: cached rows
+    would be matched by plan and returned for a later read of the same folder,
+    even after new files arrived.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if _RELEASE_SCOPES:
-        _RELEASE_SCOPES[-1].append(df)
     rows, size = measure(df)
-    return df, rows <= max_rows and size <= max_bytes
-
-
-def broadcast_if_small(
-    df: DataFrame,
-    *,
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Mark ``df`` for broadcast when it is proven small, else return it as is."""
-    side, small = measured_side(df, max_rows=max_rows, max_bytes=max_bytes)
-    return F.broadcast(side) if small else side
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def _key_side(
@@ -94,8 +58,7 @@ def _key_side(
     side = keys.select(*cols)
     if distinct_keys:
         side = side.distinct()
-    side, small = measured_side(side, max_rows=max_rows, max_bytes=max_bytes)
-    return F.broadcast(side) if small else side
+    return broadcast_if_small(side, max_rows=max_rows, max_bytes=max_bytes)
 
 
 def semi_join(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.aggregates import having_count, one_row_per_key
-from reviewlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from reviewlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from reviewlens.operators.setops import union_tagged
 from reviewlens.plans.ratings import avg_rating, top_rated
 
@@ -87,9 +87,8 @@ def conflicting_business_rows(business: DataFrame) -> DataFrame:
     """Every distinct (address, categories) version of ids that have two or more.
 
     ``chosen`` marks the version ``dedupe_businesses`` keeps.  Nulls compare
-    equal to nulls.  The conflicting ids (one row each) are measured and
-    broadcast when small, so the versions are matched in the map tasks and a
-    business with very many versions never lands in one join task.
+    equal to nulls.  The conflicting ids (one row each) are broadcast by
+    adaptive execution when their shuffled size turns out small.
     """
     variants = business.groupBy("business_id", *DETAIL_COLUMNS).agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("file").alias("first_file")
@@ -102,7 +101,7 @@ def conflicting_business_rows(business: DataFrame) -> DataFrame:
         )
         .filter(F.col("_n_variants") >= 2)
     )
-    joined = variants.join(broadcast_if_small(per_id), "business_id")
+    joined = variants.join(per_id, "business_id")
     chosen = F.col("full_address").eqNullSafe(F.col("_chosen.full_address")) & F.col(
         "categories"
     ).eqNullSafe(F.col("_chosen.categories"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_whitespace
 from reviewlens.operators.aggregates import latest_per_key
-from reviewlens.operators.joins import anti_join, broadcast_if_small
+from reviewlens.operators.joins import anti_join
 from reviewlens.plans.ratings import avg_rating
 
 REVIEW_VALUES = ["user_id", "business_id", "stars", "rating", "stars_value"]
@@ -129,9 +129,7 @@ def delivery_redelivery_report(reviews: DataFrame) -> DataFrame:
     A line is ``new`` when it is the first line of its review_id (least
     file, offset); otherwise it repeats that first line when user_id,
     business_id and stars (as written) are the same, and corrects it when
-    they differ.  Only review ids on two or more lines are looked up; their
-    first lines are measured and broadcast when small, so the other lines
-    need no shuffle.  n_new + n_repeats + n_corrections = n_valid.
+    they differ.  Only review ids on two or more lines are looked up.  n_new + n_repeats + n_corrections = n_valid.
     """
     content = ["user_id", "business_id", "stars"]
     firsts = (
@@ -144,7 +142,7 @@ def delivery_redelivery_report(reviews: DataFrame) -> DataFrame:
         .select("review_id", "_first")
     )
     lines = reviews.select("file", "offset", "review_id", *content).join(
-        broadcast_if_small(firsts), "review_id", "left"
+        firsts, "review_id", "left"
     )
     is_first = F.col("_first").isNull() | (
         (F.col("file") == F.col("_first.file")) & (F.col("offset") == F.col("_first.offset"))

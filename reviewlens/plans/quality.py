@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.business import business_columns, classify_business_lines
 from reviewlens.sources.reviews import classify_review_lines, review_columns
-from reviewlens.sources.storage import write_atomically
+from reviewlens.sources.storage import staged_folder, write_atomically
 from reviewlens.sources.tables import SourceTables
 
 REASONS = ["blank", "header", "too_few_fields", "bad_stars"]
@@ -96,14 +96,15 @@ def ingest(tables: SourceTables, target: str) -> dict[str, str]:
     Under ``target`` each table is partitioned by ``outcome``: ``valid`` for
     typed rows and the reason name for quarantined ones, which keep their
     original ``line``.  Each raw input is read once; the load report is
-    computed from the written tables.  Read the typed rows back with
-    ``read_ingested``.
+    computed from the written tables.  ``target`` appears once all of it is
+    written.  Read the typed rows back with ``read_ingested``.
     """
     target = target.rstrip("/")
     spark = tables.business_lines.sparkSession
-    _split_write(tables.business_classified(), business_columns(), f"{target}/business")
-    _split_write(tables.reviews_classified(), review_columns(), f"{target}/review")
-    write_atomically(load_report(spark, target), f"{target}/load_report", fmt="parquet")
+    with staged_folder(spark, target) as staging:
+        _split_write(tables.business_classified(), business_columns(), f"{staging}/business")
+        _split_write(tables.reviews_classified(), review_columns(), f"{staging}/review")
+        write_atomically(load_report(spark, staging), f"{staging}/load_report", fmt="parquet")
     return {
         "business": f"{target}/business",
         "review": f"{target}/review",

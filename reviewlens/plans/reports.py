@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import release_measured_sides
 from reviewlens.plans import details, places, ratings
 from reviewlens.sources import sinks
 from reviewlens.sources.business import validate_business_lines
 from reviewlens.sources.lines import read_text_lines
 from reviewlens.sources.ratings import scan_ratings
 from reviewlens.sources.reviews import validate_review_lines
-from reviewlens.sources.storage import write_atomically
+from reviewlens.sources.storage import staged_folder, write_atomically
 from reviewlens.sources.tables import SourceTables
 
 
@@ -73,11 +72,14 @@ def run_reports(
     ``businesses_in_place``, ``top_rated_businesses``, ``top_rated_details``,
     ``reviews_in_place``, ``ratings`` (the saved ratings file) and
     ``top_from_saved_ratings`` (the k best lines of that file, read back as
-    text: the two-stage form of the ranking).  Returns one row per folder
+    text: the two-stage form of the ranking).  ``target`` appears once all of
+    it is written, so a stopped run can be repeated.  Returns one row per folder
     with its line count, read back from what was written.
     """
-    with release_measured_sides():
-        folders = _write_reports(spark, tables, target.rstrip("/"), settings or ReportSettings())
+    target = target.rstrip("/")
+    with staged_folder(spark, target) as staging:
+        written = _write_reports(spark, tables, staging, settings or ReportSettings())
+    folders = {name: f"{target}{folder[len(staging):]}" for name, folder in written.items()}
     parts = []
     for name, folder in folders.items():
         if name.startswith("quarantine/"):

@@ -80,7 +80,11 @@ def _offsets_within_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def lines_with_offsets(
-    raw: DataFrame, *, root: str | None = None, max_broadcast_blocks: int = 1_000_000
+    raw: DataFrame,
+    *,
+    root: str | None = None,
+    n_blocks: int | None = None,
+    max_broadcast_blocks: int = 1_000_000,
 ) -> DataFrame:
     """Turn raw lines into a line table with exact byte offsets.
 
@@ -91,7 +95,8 @@ def lines_with_offsets(
     each block's starting byte in its file, and the two add up to the line's
     offset.  Every block of a file must be present, so pass whole files.
     ``root``, when given, is removed from the front of each file path, so
-    names stay stable when the data moves.
+    names stay stable when the data moves.  ``n_blocks`` is an upper bound of
+    the number of blocks; without one they are counted.
     """
     sized = raw.select(
         "file",
@@ -110,7 +115,10 @@ def lines_with_offsets(
         "block_start",
         F.coalesce(F.sum("block_bytes").over(earlier), F.lit(0)).alias("block_base"),
     )
-    block_base = broadcast_if_small(block_base, max_rows=max_broadcast_blocks)
+    if n_blocks is None:
+        block_base = broadcast_if_small(block_base, max_rows=max_broadcast_blocks)
+    elif n_blocks <= max_broadcast_blocks:
+        block_base = F.broadcast(block_base)
     lines = in_block.join(block_base, ["file", "block_start"]).select(
         "file", (F.col("block_base") + F.col("in_block")).alias("offset"), "line"
     )
@@ -126,12 +134,23 @@ def lines_with_offsets(
 def text_scan_columns() -> list:
     """The columns ``lines_with_offsets`` needs, from a text scan's metadata."""
     return [
-        F.col("_metadata.file_path").alias("file"),
+        # Paths come as URIs: only "%" sequences are encoded, "+" stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias(
+            "file"
+        ),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     ]
 
 
+def _max_blocks(spark: SparkSession, scan: DataFrame) -> int:
+    """Upper bound of the blocks of a text scan, from its file listing alone."""
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    conf = spark._jsparkSession.sessionState().conf()
+    smallest = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+    return len(scan.inputFiles()) + size // max(1, smallest)
+
+
 def read_text_lines(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -148,6 +167,10 @@ def read_text_lines(
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(paths)
-        .select(*text_scan_columns())
     )
-    return lines_with_offsets(raw, root=root, max_broadcast_blocks=max_broadcast_blocks)
+    return lines_with_offsets(
+        raw.select(*text_scan_columns()),
+        root=root,
+        n_blocks=_max_blocks(spark, raw),
+        max_broadcast_blocks=max_broadcast_blocks,
+    )

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +65,8 @@ def staging_path(target: str) -> str:
     """A fresh sibling folder name for writing ``target`` before it is renamed into place."""
     target = target.rstrip("/")
     parent, sep, name = target.rpartition("/")
-    staged = f"_staging-{name}-{uuid.uuid4().hex}"
+    # Spark skips names that begin with "_", but only without a "=".
+    staged = f"_staging-{name.replace('=', '-')}-{uuid.uuid4().hex}"
     return f"{parent}{sep}{staged}" if sep else staged
 
 
@@ -112,6 +115,24 @@ def write_atomically(
     return target
 
 
+@contextmanager
+def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """A staging folder for several outputs, renamed to ``target`` when the block ends.
+
+    Fails before any work if ``target`` exists.  A run that is stopped leaves
+    no ``target`` and can be repeated with the same one.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"output already exists: {target}")
+    staging = staging_path(target)
+    try:
+        yield staging
+        commit_folder(spark, staging, target.rstrip("/"))
+    except BaseException:
+        _remove_own_folder(spark, staging)
+        raise
+
+
 def _remove_own_folder(spark: SparkSession, staging: str) -> None:
     """Delete a staging folder this process created; never called on other paths."""
     fs, hpath = _fs(spark, staging)

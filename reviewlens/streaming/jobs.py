@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.operators.joins import broadcast_if_small, release_measured_sides
+from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.integrity import REVIEW_TABLE_VALUES, merge_review_rows
 from reviewlens.plans.places import DEFAULT_PLACES, place_business_pairs, place_business_ids
@@ -137,8 +137,7 @@ def start_text_deliveries(
             return
         batch = batch.persist()
         try:
-            with release_measured_sides():
-                write_atomically(lines_with_offsets(batch, root=root), target, fmt="parquet")
+            write_atomically(lines_with_offsets(batch, root=root), target, fmt="parquet")
         finally:
             batch.unpersist()
 
@@ -374,7 +373,8 @@ def start_latest_reviews(
     Each batch stores, per review_id, its newest line in the batch and its
     line count.  The newest line overall is the greatest (file, offset)
     across batches, so a late-arriving older file never replaces a newer
-    line, whatever the arrival order.
+    line, whatever the arrival order.  Every ``compact_every`` batches the
+    merged table is written as a snapshot.
     """
     table = BatchTable(spark, target, LATEST_SCHEMA)
     values = ["user_id", "business_id", "stars", "rating"]
@@ -386,6 +386,8 @@ def start_latest_reviews(
             F.count(F.lit(1)).alias("n_lines"),
         )
         table.append(latest.select("review_id", "_latest.*", "n_lines"), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(_merge_latest, batch_id)
 
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)

@@ -83,8 +83,7 @@ class BatchTable:
             rows = (
                 self.spark.read.schema(full)
                 .option("basePath", self.batches_path)
-                .parquet(self.batches_path)
-                .filter(F.col("batch_id") > F.lit(upto))
+                .parquet(*[self.batch_path(b) for b in later])
             )
             parts.append(rows)
         if not parts:

@@ -153,19 +153,6 @@ def test_load_report_from_an_ingest_equals_the_direct_report(spark, fresh_dir):
     assert _rows(spark.read.parquet(out["load_report"]).select(*direct.columns)) == _rows(direct)
 
 
-def test_measured_sides_are_released_at_the_end_of_a_scope(spark):
-    from reviewlens.operators.joins import measured_side, release_measured_sides
-
-    kept, _ = measured_side(spark.range(5))
-    with release_measured_sides():
-        side, small = measured_side(spark.range(10))
-        assert small and side.is_cached
-        assert spark.range(100).join(F.broadcast(side), "id", "left_semi").count() == 10
-    assert not side.is_cached
-    assert kept.is_cached
-    kept.unpersist()
-
-
 def test_keyed_table_files_hold_disjoint_sorted_key_ranges(spark, fresh_dir):
     import glob
 
