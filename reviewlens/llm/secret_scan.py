@@ -60,11 +60,13 @@ class PairModel:
         ) / (F.length(token) - 1)
 
 
-def fit(samples: DataFrame, smoothing: float = 1.0) -> PairModel:
+def fit(samples: DataFrame, weight: float = 20.0) -> PairModel:
     """Fit the two models on rows ``value string, random boolean``.
 
-    Nulls, empty strings and characters outside the alphabet add nothing.  A
-    pair that neither class shows gets a ratio near 0.
+    Pairs that the samples lack fall back on a distribution that counts as
+    ``weight`` pairs: all characters alike for random strings, and the
+    characters' own frequencies for identifiers.  Nulls, empty strings and
+    characters outside the alphabet add nothing.
     """
     n = len(ALPHABET)
     pairs = (
@@ -86,13 +88,17 @@ def fit(samples: DataFrame, smoothing: float = 1.0) -> PairModel:
         )
         .filter("a >= 0 AND b >= 0 AND random IS NOT NULL")
     )
-    counts = {True: [smoothing] * (n * n), False: [smoothing] * (n * n)}
+    counts = {True: [0] * (n * n), False: [0] * (n * n)}
     for row in pairs.groupBy("random", "a", "b").count().collect():  # at most 2 * n * n rows
         counts[row["random"]][row["a"] * n + row["b"]] += row["count"]
+    seen = [1 + sum(counts[False][b::n]) for b in range(n)]
+    fallback = {True: [1 / n] * n, False: [s / sum(seen) for s in seen]}
     chances = {}
     for label, own in counts.items():
-        rows = [sum(own[a * n : a * n + n]) for a in range(n)]
-        chances[label] = [own[i] / rows[i // n] for i in range(n * n)]
+        rows = [weight + sum(own[a * n : a * n + n]) for a in range(n)]
+        chances[label] = [
+            (own[i] + weight * fallback[label][i % n]) / rows[i // n] for i in range(n * n)
+        ]
     return PairModel(
         tuple(math.log(r / o) for r, o in zip(chances[True], chances[False], strict=True))
     )

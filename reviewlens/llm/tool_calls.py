@@ -121,7 +121,7 @@ def format_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         )
         .withColumn("arguments", F.coalesce(F.to_json(parsed), F.to_json(F.struct("arguments"))))
     )
-    level = F.coalesce("level", F.lit(2**31 - 1))
+    level = F.coalesce(F.col("level").cast("long"), F.lit(2**31))
     quoted = lambda c: F.coalesce(F.to_json(F.array(c)).substr(F.lit(2), F.length(F.to_json(F.array(c))) - 2), F.lit("null"))
     call_rows = placed.select(
         "conv_id", "turn", (level + 1).cast("long").alias("level"), "n", F.lit(0).alias("part"),
