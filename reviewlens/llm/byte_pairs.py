@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewlens.llm.common import texts
-from reviewlens.llm.slices import SliceIds, class_table, groups_of, ragged
+from reviewlens.llm.slices import SliceIds, class_table, groups_of, parts_of, ragged
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,8 +68,8 @@ def encode(df: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, (_, _, lengths) = _encoder(ranks), _vocabulary(ranks)
-        for batch in batches:
-            own = batch.column(1).to_pylist()
+        for part in (p for batch in batches for p in parts_of(batch)):
+            own = part.column(1).to_pylist()
             for a, b in groups_of(own):
                 ids, sizes = encoder.encode(own[a:b])
                 ends = np.cumsum(lengths[ids])
@@ -78,7 +78,7 @@ def encode(df: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "t
                 base = np.concatenate([[0], ends])[firsts]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(a, b - a),
+                        part.column(0).slice(a, b - a),
                         _lists(ids, sizes),
                         _lists(starts - np.repeat(base, sizes), sizes),
                     ],

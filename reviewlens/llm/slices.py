@@ -173,3 +173,8 @@ def groups_of(texts: Sequence[str], characters: int = 1 << 20):
         held += len(text) + 1
     if first < len(texts):
         yield first, len(texts)
+
+
+def parts_of(batch, rows: int = 500):
+    """An Arrow batch in pieces, so that only a piece's texts are Python strings at a time."""
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))

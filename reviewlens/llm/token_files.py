@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import id_coder
 from reviewlens.llm.common import texts
-from reviewlens.llm.slices import SliceIds, class_table, groups_of
+from reviewlens.llm.slices import SliceIds, class_table, groups_of, parts_of
 
 # A frame is closed at the end of the document with which it reaches so many ids.
-FRAME = 4_000_000
+FRAME = 2_000_000
 END = 0
 
 
@@ -45,7 +45,11 @@ class _Encoder:
         self.slices = SliceIds(class_table(members), self._merge)
 
     def _merge(self, new: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)]
+        ids: list[list[int]] = []
+        for at in range(0, len(new), 5000):  # the library's results are large
+            part = self.library.encode_batch_fast(new[at : at + 5000], add_special_tokens=False)
+            ids.extend(e.ids for e in part)
+        return ids
 
     def encode(self, own: list[str]) -> list[np.ndarray]:
         rare = {i for i, t in enumerate(own) if any(s in t for s in self.special)}
@@ -88,15 +92,16 @@ def write(
 
         for batch in batches:
             key_type = batch.column(0).type
-            own_keys, own = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in groups_of(own):
-                for key, ids in zip(own_keys[a:b], encoder.encode(own[a:b]), strict=True):
-                    keys.append(key)
-                    parts.append(np.concatenate([ids, end]))
-                    held += len(ids) + 1
-                    if held >= FRAME:
-                        yield frame()
-                        keys, parts, held = [], [], 0
+            for part in parts_of(batch):
+                own_keys, own = part.column(0).to_pylist(), part.column(1).to_pylist()
+                for a, b in groups_of(own):
+                    for key, ids in zip(own_keys[a:b], encoder.encode(own[a:b]), strict=True):
+                        keys.append(key)
+                        parts.append(np.concatenate([ids, end]))
+                        held += len(ids) + 1
+                        if held >= FRAME:
+                            yield frame()
+                            keys, parts, held = [], [], 0
         if keys:
             yield frame()
 
