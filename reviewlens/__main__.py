@@ -2,7 +2,9 @@
 
     python -m reviewlens report top_rated_details --folder /data --out /out/details
     python -m reviewlens run-reports --folder /data --out /out/run-1 --k 10
+    python -m reviewlens text-report top_rated_details --business /in/business --review /in/review --out /out/top
     python -m reviewlens ingest --folder /data --out /out/typed
+    python -m reviewlens update-reviews --table /out/reviews-1 --folder /new --out /out/reviews-2
     python -m reviewlens list
 
 With spark-submit, pass this module's file as the application.  ``report``
@@ -18,7 +20,8 @@ import sys
 
 from reviewlens import jobs
 from reviewlens.plans import quality
-from reviewlens.plans.reports import ReportSettings, run_reports
+from reviewlens.plans.integrity import write_updated_reviews
+from reviewlens.plans.reports import TEXT_REPORTS, ReportSettings, run_reports
 from reviewlens.session import build_session
 from reviewlens.sources.sinks import write_keyed_table
 from reviewlens.sources.storage import write_atomically
@@ -66,6 +69,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--k", type=int, default=10)
     run.add_argument("--min-business-rows", type=int, default=1)
 
+    text = sub.add_parser("text-report", help="run one report from text files to text files")
+    text.add_argument("name", choices=sorted(TEXT_REPORTS))
+    text.add_argument("--business", help="folder of business text files")
+    text.add_argument("--review", help="folder of review text files")
+    text.add_argument("--out", required=True, help="new folder for the text lines")
+
+    upd = sub.add_parser("update-reviews", help="merge new review lines into a review table")
+    upd.add_argument("--table", required=True, help="review table, as dedupe_reviews gives it")
+    upd.add_argument("--folder", required=True, help="data folder with the new review lines")
+    upd.add_argument("--out", required=True, help="new folder for the merged table")
+
     ing = sub.add_parser("ingest", help="write typed tables, quarantine and the load report")
     ing.add_argument("--folder", required=True)
     ing.add_argument("--out", required=True)
@@ -91,6 +105,12 @@ def main(argv: list[str] | None = None) -> int:
         run_reports(spark, SourceTables.from_folder(spark, args.folder), args.out, settings).show(
             truncate=False
         )
+    elif args.command == "text-report":
+        tables = SourceTables.from_text(spark, business=args.business, review=args.review)
+        print(TEXT_REPORTS[args.name](tables, args.out))
+    elif args.command == "update-reviews":
+        new = SourceTables.from_folder(spark, args.folder).reviews()
+        print(write_updated_reviews(spark.read.parquet(args.table), new, args.out))
     else:
         for name, path in quality.ingest(SourceTables.from_folder(spark, args.folder), args.out).items():
             print(f"{name}\t{path}")

@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import blocks, categories, details, integrity, places, quality, ratings, reports
+from reviewlens.plans import reviewers as reviewer_plans
 from reviewlens.sources import business as business_src
 from reviewlens.sources import ratings as ratings_src
 from reviewlens.sources import reviews as reviews_src
+from reviewlens.sources import users as users_src
 from reviewlens.sources.storage import ensure_checkpoint_dir
 from reviewlens.sources.tables import SourceTables
 
@@ -71,6 +73,21 @@ def validate_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reviews_src.validate_review_lines(_tables(spark, folder).review_lines)
 
 
+def validate_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines of the saved ratings file with their reason."""
+    return ratings_src.validate_rating_lines(_tables(spark, folder).rating_lines)
+
+
+def validate_user_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined raw user lines with their reason."""
+    return users_src.validate_user_lines(_tables(spark, folder).user_lines)
+
+
+def latest_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The current profile of each user in the raw user files."""
+    return reviewer_plans.latest_user_profiles(users_src.scan_users(_tables(spark, folder).user_lines))
+
+
 def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: line, valid, quarantine and byte counts."""
     t = _tables(spark, folder)
@@ -136,6 +153,16 @@ def approx_median_rating(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.approx_median_rating(_tables(spark, folder).reviews())
 
 
+def reviewer_rating_bias(spark: SparkSession, folder: str, m: int = 5) -> DataFrame:
+    """Per reviewer, how far their stars lie from the means of the businesses they reviewed."""
+    return reviewer_plans.reviewer_rating_bias(_tables(spark, folder).reviews(), m)
+
+
+def adjusted_business_ratings(spark: SparkSession, folder: str, w: float = 5.0) -> DataFrame:
+    """Business ratings with the bias of their reviewers taken out."""
+    return reviewer_plans.adjusted_business_ratings(_tables(spark, folder).reviews(), w)
+
+
 # Places ------------------------------------------------------------------------
 
 
@@ -229,6 +256,17 @@ def conflicting_business_rows(spark: SparkSession, folder: str) -> DataFrame:
     return details.conflicting_business_rows(_tables(spark, folder).business())
 
 
+def business_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each business listing, from which delivery until which."""
+    return details.business_history(_tables(spark, folder).business())
+
+
+def reviews_with_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current review with reviewer name and business details."""
+    t = _tables(spark, folder)
+    return reviewer_plans.reviews_with_details(t.reviews(), t.business(), t.users())
+
+
 # Review deduplication and integrity --------------------------------------------
 
 

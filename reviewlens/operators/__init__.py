@@ -12,6 +12,7 @@ from reviewlens.operators.filters import filter_contains, project_columns
 from reviewlens.operators.joins import (
     anti_join,
     broadcast_if_small,
+    lookup_join,
     measure,
     semi_join,
     shuffle_join,
@@ -25,6 +26,7 @@ __all__ = [
     "filter_contains",
     "having_count",
     "latest_per_key",
+    "lookup_join",
     "mean_by_key",
     "mean_from_parts",
     "measure",

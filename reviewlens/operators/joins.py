@@ -104,6 +104,29 @@ def anti_join(
     return fact.join(side, cols, "left_anti")
 
 
+def lookup_join(
+    fact: DataFrame,
+    side: DataFrame,
+    on: str,
+    *,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Every row of ``fact`` with the columns that ``side`` has for its text key, or nulls.
+
+    ``side`` has one row per key.  It is broadcast when measured small.  Beyond
+    that both inputs are shuffled by the reversed key: that partitioning
+    serves this join alone, so adaptive execution can split a hot key even if
+    an input was just aggregated by it.
+    """
+    rows, size = measure(side)
+    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
+        return fact.join(F.broadcast(side), on, "left")
+    turned = F.reverse(on)
+    keyed = side.withColumn("_reversed", turned).drop(on).hint("merge")
+    return fact.withColumn("_reversed", turned).join(keyed, "_reversed", "left").drop("_reversed")
+
+
 def shuffle_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from reviewlens.functions.text import strip_whitespace
 from reviewlens.operators.aggregates import latest_per_key
 from reviewlens.operators.joins import anti_join
 from reviewlens.plans.ratings import avg_rating
+from reviewlens.sources.sinks import write_keyed_table
 
 REVIEW_VALUES = ["user_id", "business_id", "stars", "rating", "stars_value"]
 
@@ -65,6 +66,11 @@ def upsert_reviews(table: DataFrame, reviews: DataFrame) -> DataFrame:
     return merge_review_rows(table.select(*cols).unionByName(incoming))
 
 
+def write_updated_reviews(table: DataFrame, reviews: DataFrame, target: str) -> str:
+    """Merge new review lines into a review table and write it, by review_id, to a new folder."""
+    return write_keyed_table(upsert_reviews(table, reviews), ["review_id"], target)
+
+
 def latest_avg_rating(reviews: DataFrame) -> DataFrame:
     """Mean stars per business over deduplicated reviews.
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.sources.business import business_columns, classify_business_lines
+from reviewlens.sources.ratings import rating_columns
 from reviewlens.sources.reviews import classify_review_lines, review_columns
 from reviewlens.sources.storage import staged_folder, write_atomically
 from reviewlens.sources.tables import SourceTables
+from reviewlens.sources.users import classify_user_lines, user_columns
 
 REASONS = ["blank", "header", "too_few_fields", "bad_stars"]
 
@@ -91,7 +93,10 @@ def load_report(spark, folder: str) -> DataFrame:
 
 
 def ingest(tables: SourceTables, target: str) -> dict[str, str]:
-    """Write ``business`` and ``review`` typed tables (with quarantine) and the load report.
+    """Write typed tables (with quarantine) and the load report of businesses and reviews.
+
+    The tables are ``business`` and ``review`` and, if the inputs have them,
+    ``rating`` (a saved ratings file) and ``user`` (raw user files).
 
     Under ``target`` each table is partitioned by ``outcome``: ``valid`` for
     typed rows and the reason name for quarantined ones, which keep their
@@ -104,12 +109,15 @@ def ingest(tables: SourceTables, target: str) -> dict[str, str]:
     with staged_folder(spark, target) as staging:
         _split_write(tables.business_classified(), business_columns(), f"{staging}/business")
         _split_write(tables.reviews_classified(), review_columns(), f"{staging}/review")
+        names = ["business", "review"]
+        if tables.rating_lines is not None:
+            _split_write(tables.ratings_classified(), rating_columns(), f"{staging}/rating")
+            names.append("rating")
+        if tables.user_lines is not None:
+            _split_write(classify_user_lines(tables.user_lines), user_columns(), f"{staging}/user")
+            names.append("user")
         write_atomically(load_report(spark, staging), f"{staging}/load_report", fmt="parquet")
-    return {
-        "business": f"{target}/business",
-        "review": f"{target}/review",
-        "load_report": f"{target}/load_report",
-    }
+    return {name: f"{target}/{name}" for name in [*names, "load_report"]}
 
 
 def read_ingested(spark, folder: str, table: str) -> DataFrame:

@@ -598,3 +598,83 @@ FROM categories_of AS c JOIN dated AS d USING (business_id)
 GROUP BY c.category, d.delivery_month
 """
 )
+
+VALIDATE_RATING_LINES_SQL = _q(
+    'SELECT file, "offset", line, reason FROM t_class WHERE reason IS NOT NULL'
+)
+
+# The lines of the raw user files, split and classified.
+_USER_LINES = f"""
+, u_split AS (
+  SELECT file, "offset", line,
+         string_split(regexp_replace(line, '\\^+$', ''), '^') AS f
+  FROM user_lines
+),
+u_class AS (
+  SELECT *, CASE
+      WHEN line IS NULL OR regexp_full_match(line, '{_WS}*') THEN 'blank'
+      WHEN line = 'user_id^name^url' THEN 'header'
+      WHEN len(f) < 2 THEN 'too_few_fields'
+    END AS reason
+  FROM u_split
+)
+"""
+
+VALIDATE_USER_LINES_SQL = _q(
+    _USER_LINES + 'SELECT file, "offset", line, reason FROM u_class WHERE reason IS NOT NULL'
+)
+
+LATEST_USER_PROFILES_SQL = _q(
+    _USER_LINES
+    + """
+SELECT f[1] AS user_id, f[2] AS name, f[3] AS url, file, "offset",
+       count(*) OVER (PARTITION BY f[1]) AS n_lines
+FROM u_class WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file DESC, "offset" DESC) = 1
+"""
+)
+
+REVIEWER_RATING_BIAS_SQL = _q(
+    """
+, with_mean AS (
+  SELECT user_id, stars_value, avg(stars_value) OVER (PARTITION BY business_id) AS business_mean
+  FROM reviews
+)
+SELECT user_id, count(*) AS n_reviews, round(avg(stars_value - business_mean), 9) AS bias
+FROM with_mean GROUP BY user_id HAVING count(*) >= 5
+"""
+)
+
+REVIEWS_WITH_DETAILS_SQL = _q(
+    """
+SELECT r.review_id, r.user_id, u.name, r.business_id, b.full_address, b.categories, r.rating
+FROM deduped_reviews AS r
+LEFT JOIN chosen_business AS b USING (business_id)
+LEFT JOIN user_profiles AS u ON u.user_id = r.user_id
+"""
+)
+
+BUSINESS_HISTORY_SQL = _q(
+    """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY file, "offset") AS pos
+  FROM business
+),
+numbered AS (
+  SELECT a.*, CAST(sum(CASE WHEN b.pos IS NOT NULL
+                             AND a.full_address IS NOT DISTINCT FROM b.full_address
+                             AND a.categories IS NOT DISTINCT FROM b.categories
+                            THEN 0 ELSE 1 END)
+                   OVER (PARTITION BY a.business_id ORDER BY a.pos) AS INTEGER) AS version
+  FROM ordered AS a LEFT JOIN ordered AS b ON b.business_id = a.business_id AND b.pos = a.pos - 1
+),
+versions AS (
+  SELECT business_id, version, any_value(full_address) AS full_address,
+         any_value(categories) AS categories, count(*) AS n_lines, min(file) AS from_file
+  FROM numbered GROUP BY business_id, version
+)
+SELECT business_id, version, full_address, categories, n_lines, from_file,
+       lead(from_file) OVER (PARTITION BY business_id ORDER BY version) AS until_file
+FROM versions
+"""
+)

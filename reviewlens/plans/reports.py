@@ -9,6 +9,7 @@ intermediate folders between steps.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,34 @@ def write_avg_rating(tables: SourceTables, target: str) -> str:
     return sinks.write_ratings_file(ratings.avg_rating(tables.reviews()), target)
 
 
+TEXT_REPORTS = {
+    "businesses_in_place": write_businesses_in_place,
+    "top_rated_businesses": write_top_rated_businesses,
+    "top_rated_details": write_top_rated_details,
+    "reviews_in_place": write_reviews_in_place,
+}
+
+
+def text_reports(spark: SparkSession, tables: SourceTables, target: str) -> DataFrame:
+    """Write the four place and rating reports as text and return every written line.
+
+    Each report has its own folder below ``target``, which must not exist.
+    Columns: ``report`` and ``line``.
+    """
+    target = target.rstrip("/")
+    with staged_folder(spark, target) as staging:
+        for name, write in TEXT_REPORTS.items():
+            write(tables, f"{staging}/{name}")
+    rows = [
+        # Only a line feed ends a line: addresses may hold other line separators.
+        spark.read.option("lineSep", "\n")
+        .text(f"{target}/{name}")
+        .select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        for name in TEXT_REPORTS
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 @dataclass
 class ReportSettings:
     """Named parameters of the standard report run."""

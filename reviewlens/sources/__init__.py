@@ -20,6 +20,7 @@ from reviewlens.sources.reviews import (
     validate_review_lines,
 )
 from reviewlens.sources.tables import SourceTables
+from reviewlens.sources.users import classify_user_lines, scan_users, validate_user_lines
 
 __all__ = [
     "BUSINESS_HEADER",
@@ -29,13 +30,16 @@ __all__ = [
     "classify_business_lines",
     "classify_rating_lines",
     "classify_review_lines",
+    "classify_user_lines",
     "lines_with_offsets",
     "read_line_table",
     "read_text_lines",
     "scan_business",
     "scan_ratings",
     "scan_reviews",
+    "scan_users",
     "validate_business_lines",
     "validate_rating_lines",
     "validate_review_lines",
+    "validate_user_lines",
 ]

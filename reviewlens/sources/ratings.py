@@ -35,15 +35,19 @@ def validate_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def rating_columns() -> list:
+    """The typed columns of a ratings line, taken from its ``fields``."""
+    fields = F.col("fields")
+    return [
+        field(fields, 1).alias("business_id"),
+        parse_float32(field(fields, 2)).alias("avg_rating"),
+    ]
+
+
 def scan_ratings(lines: DataFrame) -> DataFrame:
     """One row per valid line: file, offset, business_id and avg_rating (32-bit float)."""
     return (
         classify_rating_lines(lines)
         .filter(F.col("reason").isNull())
-        .select(
-            "file",
-            "offset",
-            field(F.col("fields"), 1).alias("business_id"),
-            parse_float32(field(F.col("fields"), 2)).alias("avg_rating"),
-        )
+        .select("file", "offset", *rating_columns())
     )

@@ -1,7 +1,7 @@
 """The input tables of a data folder.
 
-A data folder holds the raw line tables ``business_lines``, ``review_lines``
-and ``rating_lines`` and the parsed ``user_profiles`` table, one Parquet
+A data folder holds the raw line tables ``business_lines``, ``review_lines``,
+``rating_lines`` and ``user_lines`` and the parsed ``user_profiles`` table, one Parquet
 dataset each (``<folder>/<name>.parquet``).  ``SourceTables`` opens them
 lazily and hands out the typed views every report starts from.
 """
@@ -17,6 +17,7 @@ from reviewlens.sources.business import classify_business_lines, typed_business
 from reviewlens.sources.lines import read_line_table, read_text_lines
 from reviewlens.sources.ratings import classify_rating_lines
 from reviewlens.sources.reviews import classify_review_lines, typed_reviews
+from reviewlens.sources.storage import path_exists
 
 USER_SCHEMA = T.StructType(
     [
@@ -28,7 +29,7 @@ USER_SCHEMA = T.StructType(
 
 
 class SourceTables:
-    """The line tables and the user table, opened on first use.
+    """The line tables and the parsed user table, opened on first use.
 
     Pass DataFrames directly, or use ``from_folder`` / ``from_text``, which
     open a table only when a report asks for it.
@@ -40,6 +41,7 @@ class SourceTables:
         review_lines: DataFrame | None = None,
         rating_lines: DataFrame | None = None,
         user_profiles: DataFrame | None = None,
+        user_lines: DataFrame | None = None,
         *,
         loaders: dict[str, Callable[[], DataFrame]] | None = None,
         typed: dict[str, Callable[[], DataFrame]] | None = None,
@@ -49,6 +51,7 @@ class SourceTables:
             "review_lines": review_lines,
             "rating_lines": rating_lines,
             "user_profiles": user_profiles,
+            "user_lines": user_lines,
         }
         self._frames = {k: v for k, v in given.items() if v is not None}
         self._loaders = dict(loaders or {})
@@ -75,6 +78,10 @@ class SourceTables:
     def user_profiles(self) -> DataFrame | None:
         return self._get("user_profiles")
 
+    @property
+    def user_lines(self) -> DataFrame | None:
+        return self._get("user_lines")
+
     def _require(self, name: str) -> DataFrame:
         df = self._get(name)
         if df is None:
@@ -83,13 +90,22 @@ class SourceTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "SourceTables":
-        """Open ``<folder>/<table>.parquet`` for each table, on first use."""
+        """Open ``<folder>/<table>.parquet`` for each table, on first use.
+
+        The ratings file and the raw user files may be absent.
+        """
         folder = folder.rstrip("/")
+
+        def optional_lines(name: str) -> DataFrame | None:
+            path = f"{folder}/{name}.parquet"
+            return read_line_table(spark, path) if path_exists(spark, path) else None
+
         return cls(
             loaders={
                 "business_lines": lambda: read_line_table(spark, f"{folder}/business_lines.parquet"),
                 "review_lines": lambda: read_line_table(spark, f"{folder}/review_lines.parquet"),
-                "rating_lines": lambda: read_line_table(spark, f"{folder}/rating_lines.parquet"),
+                "rating_lines": lambda: optional_lines("rating_lines"),
+                "user_lines": lambda: optional_lines("user_lines"),
                 "user_profiles": lambda: spark.read.schema(USER_SCHEMA).parquet(
                     f"{folder}/user_profiles.parquet"
                 ),
@@ -105,6 +121,7 @@ class SourceTables:
         review: str,
         ratings: str | None = None,
         users: DataFrame | None = None,
+        user_files: str | None = None,
         root: str | None = None,
     ) -> "SourceTables":
         """Open delivered text files (folders or globs) as line tables, on first use."""
@@ -114,6 +131,8 @@ class SourceTables:
         }
         if ratings:
             loaders["rating_lines"] = lambda: read_text_lines(spark, ratings, root=root)
+        if user_files:
+            loaders["user_lines"] = lambda: read_text_lines(spark, user_files, root=root)
         return cls(user_profiles=users, loaders=loaders)
 
     @classmethod

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("business_lines", "review_lines", "rating_lines", "user_profiles")
+TABLES = ("business_lines", "review_lines", "rating_lines", "user_profiles", "user_lines")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
