@@ -118,7 +118,8 @@ def place_top_reviewers(
     are counted per (place, user) with partial aggregation, and are ranked
     per place with a limit applied before the shuffle.  Profile names are
     looked up for the winners only: the profile table is filtered to them
-    in its map tasks.  Order: reviews descending, then user_id.
+    in its map tasks.  The winners, at most k for each place, are broadcast
+    unmeasured.  Order: reviews descending, then user_id.
     """
     places = list(dict.fromkeys(places))
     pairs = broadcast_if_small(place_business_pairs(business, places))
@@ -129,7 +130,7 @@ def place_top_reviewers(
         .agg(F.count(F.lit(1)).alias("n_reviews"))
     )
     top = top_k_per_group(counts, "place", [F.desc("n_reviews"), F.asc("user_id")], k)
-    names = semi_join(users.select("user_id", "name"), top, "user_id")
+    names = users.select("user_id", "name").join(F.broadcast(top), "user_id", "left_semi")
     return top.join(F.broadcast(names), "user_id", "left").select(
         "place", "rank", "user_id", "name", "n_reviews"
     )

@@ -8,11 +8,12 @@ from the same scan and every line lands in exactly one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.sources.business import business_columns, classify_business_lines
-from reviewlens.sources.ratings import rating_columns
+from reviewlens.sources.lines import LINE_SCHEMA
+from reviewlens.sources.ratings import classify_rating_lines, rating_columns
 from reviewlens.sources.reviews import classify_review_lines, review_columns
 from reviewlens.sources.storage import staged_folder, write_atomically
 from reviewlens.sources.tables import SourceTables
@@ -20,6 +21,14 @@ from reviewlens.sources.users import classify_user_lines, user_columns
 
 REASONS = ["blank", "header", "too_few_fields", "bad_stars"]
 
+# How the lines of each ingested table are checked, and its typed columns.
+INGESTED = {
+    "business": (classify_business_lines, business_columns),
+    "review": (classify_review_lines, review_columns),
+    "rating": (classify_rating_lines, rating_columns),
+    "user": (classify_user_lines, user_columns),
+}
+
 
 def ingest_file_report(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
     """Per (source, file): lines, valid lines, lines per quarantine reason, and bytes.
@@ -48,38 +57,43 @@ def ingest_file_report(business_lines: DataFrame, review_lines: DataFrame) -> Da
     )
 
 
-def _split_write(classified: DataFrame, typed_cols: list, target: str) -> None:
-    """Write valid rows as typed columns and invalid rows as quarantine, in one job.
+def _outcomes(lines: DataFrame, table: str) -> DataFrame:
+    """Valid lines as typed columns and invalid ones as they are, with their ``outcome``.
 
     Every row keeps its file, offset and UTF-8 size (``line_bytes``, with the
     line end), so load counts can be taken from the written table later.
     """
-    base = classified.select("file", "offset", *typed_cols, "line", "reason")
-    typed_names = base.columns[2:-2]
+    classify, columns = INGESTED[table]
+    base = classify(lines).select("file", "offset", *columns(), "line", "reason")
     valid = F.col("reason").isNull()
-    out = base.select(
+    return base.select(
         "file",
         "offset",
-        *[F.when(valid, F.col(n)).alias(n) for n in typed_names],
+        *[F.when(valid, F.col(n)).alias(n) for n in base.columns[2:-2]],
         F.when(~valid, F.col("line")).alias("line"),
         (F.octet_length("line").cast("long") + F.lit(1)).alias("line_bytes"),
         F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome"),
     )
-    write_atomically(out, target, fmt="parquet", partition_by=["outcome"])
 
 
-def load_report(spark, folder: str) -> DataFrame:
+def _read_outcomes(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An ingested table with all outcomes; a table without lines has no files to tell its columns."""
+    schema = _outcomes(spark.createDataFrame([], LINE_SCHEMA), table).schema
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{table}")
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """The per-file load counts of ``ingest_file_report``, from an ingest output.
 
     Reads only file, line size and outcome of the written tables.
     """
-    folder = folder.rstrip("/")
-    rows = None
-    for source, table in (("business", "business"), ("review", "review")):
-        part = spark.read.parquet(f"{folder}/{table}").select(
-            F.lit(source).alias("source"), "file", "line_bytes", "outcome"
+    business, review = (
+        _read_outcomes(spark, folder, table).select(
+            F.lit(table).alias("source"), "file", "line_bytes", "outcome"
         )
-        rows = part if rows is None else rows.unionByName(part)
+        for table in ("business", "review")
+    )
+    rows = business.unionByName(review)
 
     def count_if(cond):
         return F.count_if(cond).cast("long")
@@ -106,30 +120,32 @@ def ingest(tables: SourceTables, target: str) -> dict[str, str]:
     """
     target = target.rstrip("/")
     spark = tables.business_lines.sparkSession
+    inputs = {
+        "business": tables.business_lines,
+        "review": tables.review_lines,
+        "rating": tables.rating_lines,
+        "user": tables.user_lines,
+    }
+    inputs = {table: lines for table, lines in inputs.items() if lines is not None}
     with staged_folder(spark, target) as staging:
-        _split_write(tables.business_classified(), business_columns(), f"{staging}/business")
-        _split_write(tables.reviews_classified(), review_columns(), f"{staging}/review")
-        names = ["business", "review"]
-        if tables.rating_lines is not None:
-            _split_write(tables.ratings_classified(), rating_columns(), f"{staging}/rating")
-            names.append("rating")
-        if tables.user_lines is not None:
-            _split_write(classify_user_lines(tables.user_lines), user_columns(), f"{staging}/user")
-            names.append("user")
-        write_atomically(load_report(spark, staging), f"{staging}/load_report", fmt="parquet")
-    return {name: f"{target}/{name}" for name in [*names, "load_report"]}
-
-
-def read_ingested(spark, folder: str, table: str) -> DataFrame:
+        for table, lines in inputs.items():
+            write_atomically(
+                _outcomes(lines, table), f"{staging}/{table}", partition_by=["outcome"]
+            )
+        write_atomically(load_report(spark, staging), f"{staging}/load_report")
+    return {name: f"{target}/{name}" for name in [*inputs, "load_report"]}
+
+
+def read_ingested(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Typed valid rows of an ingested table; the filter prunes to one partition."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}")
+    df = _read_outcomes(spark, folder, table)
     cols = [c for c in df.columns if c not in ("line", "line_bytes", "outcome")]
     return df.filter(F.col("outcome") == F.lit("valid")).select(*cols)
 
 
-def read_quarantine(spark, folder: str, table: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Quarantined lines of an ingested table: file, offset, line and reason."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}")
+    df = _read_outcomes(spark, folder, table)
     return df.filter(F.col("outcome") != F.lit("valid")).select(
         "file", "offset", "line", F.col("outcome").alias("reason")
     )

@@ -2,8 +2,8 @@
 
 Each writer produces one complete folder or nothing (see
 ``reviewlens.sources.storage``).  ``run_reports`` runs the place and rating
-reports in one session with named parameters: one lazy plan per report, no
-intermediate folders between steps.
+reports in one session with named parameters; it parses the raw lines once,
+into typed tables from which every report reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -14,12 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.plans import details, places, ratings
+from reviewlens.plans import details, places, quality, ratings
 from reviewlens.sources import sinks
-from reviewlens.sources.business import validate_business_lines
 from reviewlens.sources.lines import read_text_lines
 from reviewlens.sources.ratings import scan_ratings
-from reviewlens.sources.reviews import validate_review_lines
 from reviewlens.sources.storage import staged_folder, write_atomically
 from reviewlens.sources.tables import SourceTables
 
@@ -101,9 +99,11 @@ def run_reports(
     ``businesses_in_place``, ``top_rated_businesses``, ``top_rated_details``,
     ``reviews_in_place``, ``ratings`` (the saved ratings file) and
     ``top_from_saved_ratings`` (the k best lines of that file, read back as
-    text: the two-stage form of the ranking).  ``target`` appears once all of
-    it is written, so a stopped run can be repeated.  Returns one row per folder
-    with its line count, read back from what was written.
+    text: the two-stage form of the ranking).  ``typed`` beside them holds the
+    parsed lines, for further reports (``SourceTables.from_ingested``).
+    ``target`` appears once all of it is written, so a stopped run can be
+    repeated.  Returns one row per report with its line count, read back from
+    what was written.
     """
     target = target.rstrip("/")
     with staged_folder(spark, target) as staging:
@@ -129,14 +129,16 @@ def run_reports(
 def _write_reports(
     spark: SparkSession, tables: SourceTables, target: str, s: ReportSettings
 ) -> dict[str, str]:
-    """Write every folder of the report run; returns name -> folder."""
+    """Write every folder of the report run; returns name -> folder for the reports."""
+    typed = f"{target}/typed"
+    quality.ingest(SourceTables(tables.business_lines, tables.review_lines), typed)
+    tables = SourceTables.from_ingested(spark, typed)
     folders = {
-        "quarantine/business": write_atomically(
-            validate_business_lines(tables.business_lines), f"{target}/quarantine/business"
-        ),
-        "quarantine/review": write_atomically(
-            validate_review_lines(tables.review_lines), f"{target}/quarantine/review"
-        ),
+        f"quarantine/{table}": write_atomically(
+            quality.read_quarantine(spark, typed, table), f"{target}/quarantine/{table}"
+        )
+        for table in ("business", "review")
+    } | {
         "businesses_in_place": write_businesses_in_place(
             tables, f"{target}/businesses_in_place", s.listing_place
         ),

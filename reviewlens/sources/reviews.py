@@ -9,15 +9,29 @@ so a business_id with a trailing space is another id.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.numbers import is_decimal_number
-from reviewlens.functions.text import field, is_blank, split_delimited, strip_whitespace
+from reviewlens.functions.numbers import DECIMAL_NUMBER, is_decimal_number
+from reviewlens.functions.text import (
+    WHITESPACE,
+    field,
+    is_blank,
+    split_delimited,
+    strip_whitespace,
+)
 
 REVIEW_HEADER = "review_id^user_id^business_id^stars"
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "rating"]
 
+# A valid line as one pattern: three fields, then a number that white space
+# may surround, then the end or further fields.  The header's stars are no number.
+VALID_LINE = (
+    rf"^(?:[^\^]*+\^){{3}}{WHITESPACE}*+{DECIMAL_NUMBER.strip('^$')}{WHITESPACE}*+(?:\^|\z)"
+)
+
 
 def classify_review_lines(lines: DataFrame) -> DataFrame:
     """Line table plus ``fields`` and ``reason`` (null when valid).
@@ -65,13 +79,15 @@ def review_columns() -> list:
     ]
 
 
-def typed_reviews(classified: DataFrame) -> DataFrame:
-    """Valid rows of a classified review table as typed columns (see ``review_columns``)."""
-    return classified.filter(F.col("reason").isNull()).select(
-        "file", "offset", *review_columns()
-    )
-
-
 def scan_reviews(lines: DataFrame) -> DataFrame:
-    """One typed row per valid review line, repeated lines included."""
-    return typed_reviews(classify_review_lines(lines))
+    """One typed row per valid review line, repeated lines included.
+
+    Keeps the lines that ``classify_review_lines`` gives no reason, but decides
+    by one pattern, so that a line is split once and never beyond its stars.
+    """
+    fields = F.split("line", re.escape("^"), 5)
+    return (
+        lines.filter(F.col("line").rlike(VALID_LINE))
+        .select("file", "offset", fields.alias("fields"))
+        .select("file", "offset", *review_columns())
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from reviewlens.sources.business import classify_business_lines, typed_business
 from reviewlens.sources.lines import read_line_table, read_text_lines
 from reviewlens.sources.ratings import classify_rating_lines
-from reviewlens.sources.reviews import classify_review_lines, typed_reviews
+from reviewlens.sources.reviews import classify_review_lines, scan_reviews
 from reviewlens.sources.storage import path_exists
 
 USER_SCHEMA = T.StructType(
@@ -185,7 +185,7 @@ class SourceTables:
         """Valid review lines: file, offset, ids, stars text, rating and stars_value."""
         if "reviews" in self._typed:
             return self._typed["reviews"]()
-        return typed_reviews(self.reviews_classified())
+        return scan_reviews(self.review_lines)
 
     def users(self) -> DataFrame:
         if self.user_profiles is None:

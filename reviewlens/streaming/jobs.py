@@ -37,7 +37,7 @@ from reviewlens.plans.ratings import best_first
 from reviewlens.sources.business import scan_business
 from reviewlens.sources.lines import LINE_SCHEMA, lines_with_offsets, text_scan_columns
 from reviewlens.sources.storage import path_exists, write_atomically
-from reviewlens.sources.reviews import classify_review_lines, typed_reviews
+from reviewlens.sources.reviews import classify_review_lines, scan_reviews, validate_review_lines
 from reviewlens.streaming.tables import BatchTable
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -189,7 +189,7 @@ def start_reviews_in_place(
     """
     ids = broadcast_if_small(place_business_ids(scan_business(business_lines), place))
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    reviews = typed_reviews(classify_review_lines(lines))
+    reviews = scan_reviews(lines)
     rows = reviews.join(ids, "business_id", "left_semi").select("user_id", "stars")
     writer = rows.writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, trigger, target)
@@ -230,13 +230,11 @@ def start_avg_rating(
     quarantine = BatchTable(spark, f"{target.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_review_lines(batch)
         quarantine.append(
-            classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
-            batch_id,
+            validate_review_lines(batch).select(*QUARANTINE_SCHEMA.fieldNames()), batch_id
         )
         totals = (
-            typed_reviews(classified)
+            scan_reviews(batch)
             .groupBy("business_id")
             .agg(
                 F.sum("stars_value").alias("value_sum"),
@@ -308,7 +306,7 @@ def start_place_rating_summary(
     parts = BatchTable(spark, f"{target.rstrip('/')}/place_parts", PLACE_PARTS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reviews = typed_reviews(classify_review_lines(batch))
+        reviews = scan_reviews(batch)
         totals = (
             reviews.join(pairs, "business_id")
             .groupBy("place")
@@ -380,7 +378,7 @@ def start_latest_reviews(
     values = ["user_id", "business_id", "stars", "rating"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reviews = typed_reviews(classify_review_lines(batch))
+        reviews = scan_reviews(batch)
         latest = reviews.groupBy("review_id").agg(
             F.max(F.struct("file", "offset", *values)).alias("_latest"),
             F.count(F.lit(1)).alias("n_lines"),
@@ -423,7 +421,7 @@ def start_top_rated(
     versions = BatchTable(spark, target, RANKING_SCHEMA)
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     totals = (
-        typed_reviews(classify_review_lines(lines))
+        scan_reviews(lines)
         .groupBy("business_id")
         .agg(F.sum("stars_value").alias("value_sum"), F.count(F.lit(1)).alias("value_count"))
     )

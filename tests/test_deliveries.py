@@ -81,3 +81,12 @@ def test_file_names_come_back_as_they_are(spark, fresh_dir, name):
     with open(f"{root}/{name}", "w") as f:
         f.write("x\n")
     assert [r.file for r in read_text_lines(spark, root, root=root).collect()] == [name]
+
+
+def test_empty_tables_give_empty_reports(spark, fresh_dir):
+    from conftest import line_table
+
+    empty = line_table(spark, {})
+    written = run_reports(spark, SourceTables(empty, empty), f"{fresh_dir}/out")
+    assert {r.n_rows for r in written.collect()} == {0}
+    assert SourceTables.from_ingested(spark, f"{fresh_dir}/out/typed").reviews().count() == 0
