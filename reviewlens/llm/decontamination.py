@@ -2,16 +2,20 @@
 
 Both sides are turned into templates: a number becomes ``#``, a unit after a
 number ``~`` and a capitalised word inside a sentence ``@``; other words lose
-case and punctuation.  Windows of template words are then matched by a hash
-join.  Matches that lie on one diagonal (the same distance between the place
-in the document and in the question) belong to one occurrence, and its slots
-must agree: one value in the question stands for one value in the document.
-So a question with its parameters replaced throughout is found, and text that
-merely has the same shape is not.
+case and punctuation.  Windows of words are then matched by a hash join, both
+as templates and as plain words without slots, so that a question copied word
+for word is found whatever its capitals.  Matches that lie on one diagonal (the
+same distance between the place in the document and in the question) belong to
+one occurrence.  Where some of them match as templates only, the slots must
+agree: one value in the question stands for one value in the document.  So a
+question with its parameters replaced throughout is found, and text that merely
+has the same shape is not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,18 +51,28 @@ def _words(text: Column) -> Column:
         counted, rf"({NUMBER}[0-9{POINT}]+\x20+)((?i:{UNITS}))(?![\p{{L}}0-9])", f"$1{UNIT}$2"
     )
     marked = F.when(text.rlike("[0-9]"), counted).otherwise(named)
-    return F.array_remove(F.split(F.lower(marked), NO_WORD), "")
+    # Upper case writes ß as SS.
+    lower = F.replace(F.lower(marked), F.lit("ß"), F.lit("ss"))
+    return F.array_remove(F.split(lower, NO_WORD), "")
 
 
 def _is_slot(word: Column) -> Column:
     return word.between(NUMBER, POINT)
 
 
-def _windows(text: Column) -> Column:
-    """Hashes of all windows of template words; the place in the array is the first word's."""
-    hashes = F.transform(
-        _words(text), lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))
-    )
+def _plain(word: Column) -> Column:
+    """The word without the mark of a slot."""
+    return F.when(_is_slot(word), F.substr(word, F.lit(2))).otherwise(word)
+
+
+def _template(word: Column) -> Column:
+    """The word, or only the mark of a slot."""
+    return F.when(_is_slot(word), F.substring(word, 1, 1)).otherwise(word)
+
+
+def _windows(words: Column, form: Callable[[Column], Column]) -> Column:
+    """Hashes of all windows of words in one form; the place in the array is the first word's."""
+    hashes = F.transform(words, lambda w: F.xxhash64(form(w)))
     for length in (1, 2, 4):
         hashes = doubled(hashes, length)
     return let(
@@ -66,6 +80,23 @@ def _windows(text: Column) -> Column:
     )
 
 
+def _document_windows(docs: DataFrame) -> DataFrame:
+    """``doc_id, doc_at, hash``: each window as plain words and, if it has slots, as a template."""
+    both = let(
+        _words(F.col("text")),
+        lambda words: F.flatten(
+            F.zip_with(
+                _windows(words, _plain),
+                _windows(words, _template),
+                lambda plain, template: F.array(plain, F.when(plain != template, template)),
+            )
+        ),
+    )
+    return docs.select("doc_id", F.posexplode_outer(both).alias("at", "hash")).select(
+        "doc_id", F.shiftright("at", 1).alias("doc_at"), "hash"
+    )
+
+
 def _slots(words: Column, at: Column) -> Column:
     """Number of slots among the words of the window that starts at ``at``."""
     return F.size(
@@ -74,19 +105,33 @@ def _slots(words: Column, at: Column) -> Column:
 
 
 def _question_windows(items: DataFrame) -> DataFrame:
-    rows = items.select(
-        "item_id",
-        _words(F.col("text")).alias("words"),
-        F.posexplode_outer(_windows(F.col("text"))).alias("item_at", "hash"),
-        F.size(_windows(F.col("text"))).alias("n_item"),
-    ).withColumn("slots", _slots(F.col("words"), F.col("item_at")))
-    return rows.filter(F.col("slots") <= WINDOW - MIN_LITERAL).select(
-        "hash", "item_id", "item_at", "n_item", (F.col("slots") > 0).alias("has_slots")
+    """Each window as plain words and, if it has some slots but not too many, as a template."""
+    words = F.col("words")
+    rows = (
+        items.select("item_id", _words(F.col("text")).alias("words"))
+        .select(
+            "item_id",
+            "words",
+            F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)).alias("n_item"),
+            F.posexplode_outer(
+                F.arrays_zip(
+                    _windows(words, _plain).alias("plain"),
+                    _windows(words, _template).alias("template"),
+                )
+            ).alias("item_at", "w"),
+        )
+        .withColumn("slots", _slots(words, F.col("item_at")))
+    )
+    key = ["item_id", "item_at", "n_item"]
+    plain = rows.select(F.col("w.plain").alias("hash"), *key, F.lit(True).alias("literal"))
+    templates = rows.filter(F.col("slots").between(1, WINDOW - MIN_LITERAL)).select(
+        F.col("w.template").alias("hash"), *key, F.lit(False).alias("literal")
     )
+    return plain.filter("hash IS NOT NULL").unionByName(templates)
 
 
 def _consistent(occurrences: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Of occurrences that have slots, those whose slots agree, with whether any value differs."""
+    """Of occurrences with replaced values, those whose slots agree, with whether any value differs."""
     words = lambda df, id_col, name: df.select(id_col, _words(F.col("text")).alias(name))
     pairs = (
         occurrences.join(words(docs, "doc_id", "theirs"), "doc_id")
@@ -112,11 +157,11 @@ def _consistent(occurrences: DataFrame, docs: DataFrame, items: DataFrame) -> Da
     key = ["doc_id", "item_id", "diagonal"]
     return (
         pairs.groupBy(*key, "p.a")
-        .agg(F.min("p.b").alias("low"), F.max("p.b").alias("high"))
+        .agg(F.min(_plain(F.col("p.b"))).alias("low"), F.max(_plain(F.col("p.b"))).alias("high"))
         .groupBy(*key)
         .agg(
             F.bool_and(F.col("low") == F.col("high")).alias("agree"),
-            F.bool_or(F.col("low") != F.col("a")).alias("changed"),
+            F.bool_or(F.col("low") != _plain(F.col("a"))).alias("changed"),
         )
         .filter("agree")
         .select(*key, "changed")
@@ -151,25 +196,27 @@ def find(
         questions = F.broadcast(questions)
     key = ["doc_id", "item_id", "diagonal"]
     occurrences = (
-        docs.select("doc_id", F.posexplode_outer(_windows(F.col("text"))).alias("doc_at", "hash"))
+        _document_windows(docs)
         .join(questions, "hash")
         .withColumn("diagonal", F.col("doc_at") - F.col("item_at"))
+        .groupBy(*key, "item_at")
+        .agg(F.max("n_item").alias("n_item"), F.bool_or("literal").alias("literal"))
         .groupBy(*key)
         .agg(
-            F.count_distinct("item_at").alias("n_windows"),
+            F.count(F.lit(1)).alias("n_windows"),
             F.min("item_at").alias("first"),
             F.max("item_at").alias("last"),
             F.max("n_item").alias("n_item"),
-            F.bool_or("has_slots").alias("has_slots"),
+            F.bool_and("literal").alias("literal"),
         )
         .filter(F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), F.col("n_item")))
     )
     occurrences = written(occurrences)
-    slotted = occurrences.filter("has_slots")
-    found = occurrences.filter("NOT has_slots").withColumn("changed", F.lit(False))
-    if not slotted.isEmpty():
-        judged = _consistent(slotted, docs, items)
-        found = found.unionByName(slotted.join(judged, key))
+    replaced = occurrences.filter("NOT literal")
+    found = occurrences.filter("literal").withColumn("changed", F.lit(False))
+    if not replaced.isEmpty():
+        judged = _consistent(replaced, docs, items)
+        found = found.unionByName(replaced.join(judged, key))
     best = F.struct("n_windows", -F.col("diagonal"), "first", "n_item", "changed")
     return (
         found.groupBy("doc_id", "item_id")
