@@ -8,6 +8,9 @@ the tools' schemas and written as canonical JSON: keys sorted, no spaces.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +28,32 @@ KINDS = {
 }
 
 
+def _link(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same names, in which a null equals a null."""
+    renamed = right.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
+    return left.join(renamed, same, how).drop(*(f"_{key}" for key in keys))
+
+
 def _levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, id, level``: calls that use no result have level 0, others one more than those used.
+    """``conv_id, link, level``: calls that use no result have level 0, others one more than those used.
 
     Each turn of the loop settles one level; calls on a cycle never settle
     and get no row.  A use of an unknown call counts for nothing.
     """
-    key = ["conv_id", "id"]
+    key = ["conv_id", "link"]
     known = calls.select(*key).distinct()
     uses = (
         calls.select(*key, F.explode(F.regexp_extract_all("arguments", F.lit(USES), 1)).alias("used"))
-        .join(known.withColumnRenamed("id", "used"), ["conv_id", "used"])
         .distinct()
     )
-    uses = written(uses)
-    done = known.join(uses, key, "left_anti").withColumn("level", F.lit(0))
+    uses = written(_link(uses, known.withColumnRenamed("link", "used"), ["conv_id", "used"]))
+    done = _link(known, uses.select(*key), key, "left_anti").withColumn("level", F.lit(0))
     done, open_uses = written(done), uses
     while not open_uses.isEmpty():
-        of_used = done.select("conv_id", F.col("id").alias("used"), F.col("level").alias("below"))
+        of_used = done.select("conv_id", F.col("link").alias("used"), F.col("level").alias("below"))
         ready = (
-            open_uses.join(of_used, ["conv_id", "used"], "left")
+            _link(open_uses, of_used, ["conv_id", "used"], "left")
             .groupBy(*key)
             .agg(F.max("below").alias("below"), F.bool_and(F.col("below").isNotNull()).alias("all"))
             .filter("all")
@@ -54,7 +63,7 @@ def _levels(calls: DataFrame) -> DataFrame:
         if ready.isEmpty():
             break
         done = written(done.unionByName(ready))
-        open_uses = written(open_uses.join(ready, key, "left_anti"))
+        open_uses = written(_link(open_uses, ready.select(*key), key, "left_anti"))
     return done
 
 
@@ -91,31 +100,38 @@ def format_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     ``schemas`` has name, parameter, kind and required.  Sorting a
     conversation by ``turn, level, n, part`` gives an order in which every
     call follows the results that it uses and every result its call.  A call
-    without a result, a result without a call, a repeated result and a cycle
-    are named in ``problems``.  Null texts are written as null.
+    without a result, a result without a call, a repeated result, a cycle and a
+    call or result without an identifier are named in ``problems``.  Null texts
+    and roles are written as null, and messages whose ``conv_id`` is null form
+    one conversation.
     """
+    is_result = F.col("role").eqNullSafe("tool")
+    # A call without an identifier is linked to nothing, but has its own level.
+    own_link = F.concat_ws(",", F.lit("\0"), "turn", "n")
     calls = written(
-        messages.filter("role != 'tool'")
+        messages.filter(~is_result)
         .select("conv_id", "turn", F.posexplode("calls").alias("n", "c"))
         .select("conv_id", "turn", "n", "c.id", "c.name", "c.arguments")
+        .withColumn("link", F.coalesce("id", own_link))
     )
-    results = messages.filter("role = 'tool'").select(
-        "conv_id", F.col("call_id").alias("id"), F.col("turn").alias("logged"), "text"
+    key = ["conv_id", "link"]
+    results = messages.filter(is_result).select(
+        "conv_id", F.col("call_id").alias("link"), F.col("turn").alias("logged"), "text"
     )
     tools = schemas.groupBy("name").agg(
         F.array_sort(F.collect_set(F.struct("parameter", "kind", "required"))).alias("schema")
     )
     parsed = F.try_parse_json("arguments")
-    linked = results.groupBy("conv_id", "id").agg(F.count(F.lit(1)).alias("n_results"))
+    linked = results.groupBy(*key).agg(F.count(F.lit(1)).alias("n_results"))
     placed = written(
-        calls.join(_levels(calls), ["conv_id", "id"], "left")
+        _link(_link(calls, _levels(calls), key, "left"), linked, key, "left")
         .join(tools, "name", "left")
-        .join(linked, ["conv_id", "id"], "left")
         .withColumn(
             "problems",
             F.concat(
                 _problems(parsed, F.col("schema")),
                 F.when(F.col("level").isNull(), F.array(F.lit("cycle"))).otherwise(F.array()),
+                F.when(F.col("id").isNull(), F.array(F.lit("no id"))).otherwise(F.array()),
                 F.when(F.col("n_results").isNull(), F.array(F.lit("no result"))).otherwise(F.array()),
             ),
         )
@@ -131,13 +147,12 @@ def format_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         ).alias("json"),
         "problems",
     )
-    first_call = placed.groupBy("conv_id", "id").agg(
+    first_call = placed.groupBy(*key).agg(
         F.min(F.struct("turn", (level + 1).cast("long").alias("level"), "n")).alias("at")
     )
     repeated = F.col("n_results") > 1
     result_rows = (
-        results.join(first_call, ["conv_id", "id"], "left")
-        .join(linked, ["conv_id", "id"], "left")
+        _link(_link(results, first_call, key, "left"), linked, key, "left")
         .select(
             "conv_id",
             F.coalesce("at.turn", "logged").alias("turn"),
@@ -145,16 +160,17 @@ def format_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
             F.coalesce("at.n", F.lit(0)).alias("n"),
             F.lit(1).alias("part"),
             F.concat(
-                F.lit('{"content":'), quoted(F.col("text")), F.lit(',"id":'), quoted(F.col("id")),
+                F.lit('{"content":'), quoted(F.col("text")), F.lit(',"id":'), quoted(F.col("link")),
                 F.lit(',"type":"result"}'),
             ).alias("json"),
-            F.when(F.col("at").isNull(), F.array(F.lit("no call")))
+            F.when(F.col("link").isNull(), F.array(F.lit("no id")))
+            .when(F.col("at").isNull(), F.array(F.lit("no call")))
             .when(repeated, F.array(F.lit("repeated result")))
             .otherwise(F.array().cast("array<string>"))
             .alias("problems"),
         )
     )
-    message_rows = messages.filter("role != 'tool'").select(
+    message_rows = messages.filter(~is_result).select(
         "conv_id", "turn", F.lit(0).cast("long").alias("level"), F.lit(0).alias("n"),
         F.lit(0).alias("part"),
         F.concat(
