@@ -5,7 +5,8 @@ an access key, and a long hexadecimal run.  Others look like noise: a fourth
 kind, ``random``, holds long tokens whose characters follow each other more as
 in random strings than as in ordinary identifiers.  Two first-order Markov
 models say so by their log-likelihood ratio.  Both are counts of character
-pairs, fitted on labelled strings.
+pairs, fitted on labelled strings; a fixed set of ordinary identifiers, paths
+and rules counts as much as these, since a sample of prose holds hardly any.
 
 Everything runs as column expressions; only the two tables of pair counts,
 whose size the alphabet fixes, come to the driver.
@@ -15,11 +16,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.common import let, texts
+from reviewlens.llm.identifiers import ordinary
 
 # Characters that a credential may hold.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -60,6 +63,22 @@ class PairModel:
         ) / (F.length(token) - 1)
 
 
+def _with_ordinary(own: list[int]) -> list[float]:
+    """Counts of pairs in identifiers with those of the fixed set, which weigh as much for each first character."""
+    n = len(ALPHABET)
+    fixed = [0] * (n * n)
+    for token in ordinary():
+        places = [ALPHABET.index(c) for c in token]
+        for a, b in pairwise(places):
+            fixed[a * n + b] += 1
+    out = []
+    for a in range(0, n * n, n):
+        row, more = own[a : a + n], fixed[a : a + n]
+        scale = max(1.0, sum(row) / max(1, sum(more)))
+        out += [x + scale * y for x, y in zip(row, more, strict=True)]
+    return out
+
+
 def fit(samples: DataFrame, weight: float = 20.0) -> PairModel:
     """Fit the two models on rows ``value string, random boolean``.
 
@@ -91,6 +110,7 @@ def fit(samples: DataFrame, weight: float = 20.0) -> PairModel:
     counts = {True: [0] * (n * n), False: [0] * (n * n)}
     for row in pairs.groupBy("random", "a", "b").count().collect():  # at most 2 * n * n rows
         counts[row["random"]][row["a"] * n + row["b"]] += row["count"]
+    counts[False] = _with_ordinary(counts[False])
     seen = [1 + sum(counts[False][b::n]) for b in range(n)]
     fallback = {True: [1 / n] * n, False: [s / sum(seen) for s in seen]}
     chances = {}
