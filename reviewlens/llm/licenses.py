@@ -1,7 +1,9 @@
 """Licences of files: from their own notices, else from the nearest directory above.
 
-A notice is a line that speaks of a licence, or the whole text of a licence
-file.  It is compared with templates by the cosine of sparse TF-IDF vectors;
+An SPDX tag says the licence itself.  Else the first place counts where a
+licence is named in full, in whatever sentence, such as the title of its text.
+Else a notice is a line that speaks of a licence, or the whole text of a licence
+file, and is compared with templates by the cosine of sparse TF-IDF vectors;
 the templates are few, so their weights are constants of the expression and
 no text leaves its row.  A file without a notice takes the licence of the
 nearest directory above it that has a licence file, which joins on paths find.
@@ -45,8 +47,58 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("Proprietary", "Copyright. All rights reserved"),
 )
+# Names of licences and openings of their texts, as terms with single spaces.
+NAMES: tuple[tuple[str, str], ...] = (
+    ("MIT", "mit license|mit licensed|license mit|mit x11 license"),
+    ("MIT", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("ISC", "isc license|license isc"),
+    ("ISC", "permission to use copy modify and or distribute this software for any purpose"),
+    ("Apache-2.0", "apache license version 2.0|apache license 2.0|apache 2.0|apache license v2|license apache 2"),
+    *(
+        (f"{short}-{v}.0", phrase.format(name=name, short=short.lower(), v=v))
+        for short, name, versions in (
+            ("GPL", "gnu general public license", "23"),
+            ("LGPL", "gnu lesser general public license", "3"),
+            ("AGPL", "gnu affero general public license", "3"),
+        )
+        for v in versions
+        for phrase in (
+            "{name} version {v}|{name} version {v}.0|{name} v{v}|{name} v{v}.0|{name} {v}|{name} {v}.0",
+            "{short} {v}|{short} {v}.0|{short}v{v}|{short} v{v}|{short}v{v}.0|{short} version {v}",
+            "version {v} of the {name}",
+            "{name} as published by the free software foundation either version {v}",
+            "{name} as published by the free software foundation version {v}",
+        )
+    ),
+    ("LGPL-2.1", "gnu lesser general public license version 2.1|lgpl 2.1|lgplv2.1|lgpl v2.1"),
+    ("GPL", "gnu general public license|gnu gpl"),
+    ("LGPL", "gnu lesser general public license|gnu lgpl"),
+    ("AGPL", "gnu affero general public license|gnu agpl"),
+    ("BSD-3-Clause", "bsd 3 clause|3 clause bsd|new bsd license|modified bsd license"),
+    ("BSD-2-Clause", "bsd 2 clause|2 clause bsd|simplified bsd license"),
+    ("MPL-2.0", "mozilla public license version 2.0|mozilla public license 2.0|mpl 2.0"),
+    ("EPL-2.0", "eclipse public license version 2.0|eclipse public license v 2.0|eclipse public license 2.0"),
+    ("Unlicense", "this is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "cc0 1.0|cc0"),
+    *(
+        (f"CC-{part.upper().replace(' ', '-')}-{v}", f"cc {part} {v}|licenses {part} {v}|creative commons {name} {v}")
+        for part, name in (
+            ("by", "attribution"),
+            ("by sa", "attribution sharealike"),
+            ("by nc", "attribution noncommercial"),
+            ("by nd", "attribution noderivatives"),
+            ("by nc sa", "attribution noncommercial sharealike"),
+            ("by nc nd", "attribution noncommercial noderivatives"),
+        )
+        for v in ("2.0", "3.0", "4.0")
+    ),
+)
+SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+(?: (?:OR|AND|WITH) [A-Za-z0-9.+-]+)*)"
+# A name may run over so many lines.
+NAME_LINES = 4
+NAME_CUES = r"(?i)licen[sc]|permission (?:is hereby|to use)|\b[al]?gpl|\bcc0|\bcc[ -]by|\bbsd\b|public domain"
 CUES = r"(?i)licen[sc]e|copyright|all rights reserved|permission is hereby|redistribution and use|cc0"
-LICENCE_FILE = r"(?i)/(licen[sc]e|copying|notice)(\.[a-z]+)?$"
+LICENCE_FILE = r"(?i)(?:^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 MIN_COSINE = 0.6
 # Terms are words, and numbers with their points.
 TERM = r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*"
@@ -104,8 +156,36 @@ def _best(notice: Column, templates: Sequence[tuple[str, str]]) -> Column:
     )
 
 
+def _named(lines: Column) -> Column:
+    """The licence that the first lines with a full name give; null if none does.
+
+    Of several names there, the longest counts.
+    """
+    phrases = sorted(
+        ((phrase, licence) for licence, all_of in NAMES for phrase in all_of.split("|")),
+        key=lambda p: (-len(p[0]), p),
+    )
+
+    def of_terms(terms: Column) -> Column:
+        return F.coalesce(*(F.when(terms.contains(f" {p} "), F.lit(licence)) for p, licence in phrases))
+
+    def of_place(at: Column) -> Column:
+        words = F.regexp_replace(
+            F.lower(F.array_join(F.slice(lines, at + 1, NAME_LINES), " ")), "licence", "license"
+        )
+        terms = F.array_join(F.regexp_extract_all(words, F.lit(rf"[a-z]+[0-9][0-9.]*[0-9]|{TERM}"), 0), " ")
+        return let(F.concat(F.lit(" "), terms, F.lit(" ")), of_terms)
+
+    places = F.filter(
+        F.sequence(F.lit(0), F.size(lines) - 1), lambda at: F.get(lines, at).rlike(NAME_CUES)
+    )
+    return F.get(F.array_compact(F.transform(places, of_place)), F.lit(0))
+
+
 def detect(text: Column, whole: Column, templates: Sequence[tuple[str, str]] = TEMPLATES) -> Column:
-    """The best match among a text's notices as struct (cosine, licence); null if none is close.
+    """The licence that a text names, or the best match among its notices; null if none is close.
+
+    A struct (cosine, licence); the cosine of a name or an SPDX tag is 1.
 
     ``whole`` says that the text itself is a licence, and so one notice.
     """
@@ -114,7 +194,16 @@ def detect(text: Column, whole: Column, templates: Sequence[tuple[str, str]] = T
     best = F.array_max(
         F.transform(F.array_distinct(F.concat(lines, notices)), lambda n: _best(n, templates))
     )
-    return let(best, lambda b: F.when(b["cosine"] >= MIN_COSINE, b))
+    close = let(best, lambda b: F.when(b["cosine"] >= MIN_COSINE, b))
+    tag = F.regexp_extract(text, SPDX, 1)
+    name = F.when(text.rlike(NAME_CUES), let(F.split(text, r"\n"), _named))
+    said = F.coalesce(F.when(tag != "", tag), name)
+    return let(
+        said,
+        lambda licence: F.when(
+            licence.isNotNull(), F.struct(F.lit(1.0).alias("cosine"), licence.alias("licence"))
+        ).otherwise(close),
+    )
 
 
 def find(
@@ -128,8 +217,9 @@ def find(
 
     ``taken_from`` is ``notice`` or the directory that the licence comes from;
     all three are null for a file without either.  Of several licence files in
-    one directory the closest match counts, then the greater name.  A null
-    text has no notice, and a null path no directory.
+    one directory the closest match counts, then the greater name.  The
+    directory of a relative path without a slash is the empty one, above all
+    other relative ones.  A null text has no notice, and a null path no directory.
     """
     path = F.col(path_col)
     files = df.select(
@@ -157,7 +247,7 @@ def find(
             "directory",
             F.explode(
                 F.transform(
-                    F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/")
+                    F.sequence(F.lit(0), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/")
                 )
             ).alias("ancestor"),
         )
