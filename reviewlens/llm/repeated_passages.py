@@ -1,14 +1,14 @@
 """Removing byte strings of 200 or more that occur more than once in a corpus.
 
-This is prefix doubling as for a suffix array, on names in place of full
-ranks.  Every string of 200 bytes is represented by one position inside it,
+Equal strings are found by hashes of chosen stretches, without a suffix array
+or an order of all positions.  Every string of 200 bytes is represented by one position inside it,
 the smallest hash of 16 bytes among its first ones, so that only one position
-in about 64 is sorted at first.  Round one ranks these positions by the 73
-bytes that follow; unique ones are done.  Round two ranks them by all bytes
+in about 64 is looked at first.  Round one groups these positions by the 73
+bytes that follow; unique ones are done.  Round two groups them by all bytes
 of the strings that they stand for; equal ones are repeated throughout.  Only
 where both kinds meet, at the edges of repeated passages, does round three
-rank single strings of 200 bytes.  A rank is a 64-bit name of the bytes, equal
-for equal bytes, so no global order has to be kept.
+group single strings of 200 bytes.  Groups are made by 64-bit hashes of the
+bytes, all computed straight from the text.
 """
 
 from __future__ import annotations
