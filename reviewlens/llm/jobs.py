@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import (
     byte_pairs,
+    centroids,
     decontamination,
     near_duplicates,
+    neighbours,
     quality,
     repeated_passages,
     secret_scan,
@@ -111,3 +113,15 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark)
     token_files.write(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
     return token_files.checksums(token_files.read(spark, path))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of each vector, with the inertia and a digest of its centroid."""
+    clustered = centroids.cluster(_table(spark, folder, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clustered.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
