@@ -35,6 +35,12 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a table of this size may be broadcast by default."""
+    rows, size = measure(df)
+    return rows <= DEFAULT_MAX_BROADCAST_ROWS and size <= DEFAULT_MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(
     df: DataFrame,
     *,
@@ -111,16 +117,20 @@ def lookup_join(
     *,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    small: bool | None = None,
 ) -> DataFrame:
     """Every row of ``fact`` with the columns that ``side`` has for its text key, or nulls.
 
-    ``side`` has one row per key.  It is broadcast when measured small.  Beyond
+    ``side`` has one row per key.  It is broadcast when measured small; pass
+    ``small`` where a table of the same keys was measured before.  Beyond
     that both inputs are shuffled by the reversed key: that partitioning
     serves this join alone, so adaptive execution can split a hot key even if
     an input was just aggregated by it.
     """
-    rows, size = measure(side)
-    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
+    if small is None:
+        rows, size = measure(side)
+        small = rows <= max_broadcast_rows and size <= max_broadcast_bytes
+    if small:
         return fact.join(F.broadcast(side), on, "left")
     turned = F.reverse(on)
     keyed = side.withColumn("_reversed", turned).drop(on).hint("merge")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.aggregates import latest_per_key
+from reviewlens.operators.effects import two_way_effects
 from reviewlens.operators.joins import lookup_join
 from reviewlens.plans.details import dedupe_businesses
 from reviewlens.plans.integrity import dedupe_reviews
-from reviewlens.sources.storage import stored
 
 
 def latest_user_profiles(users: DataFrame) -> DataFrame:
@@ -55,52 +55,21 @@ def reviewer_rating_bias(reviews: DataFrame, m: int = 5) -> DataFrame:
 
 
 def adjusted_business_ratings(
-    reviews: DataFrame, w: float = 5.0, tolerance: float = 1e-4
+    reviews: DataFrame, w: float = 5.0, tolerance: float = 2e-4
 ) -> DataFrame:
     """Rating of each business with the harshness or generosity of its reviewers taken out.
 
     Every review is modelled as the overall mean plus a number of its reviewer
-    plus a number of its business; ``w`` pulls both numbers towards zero.  The
-    least-squares numbers are found by fitting reviewers and businesses in
-    turn until the distance left, estimated from how fast the changes shrink,
-    is below ``tolerance`` stars.  Current reviews with 1 to 5 stars count.
+    plus a number of its business; ``w`` pulls both numbers towards zero.  No
+    rating is more than ``tolerance`` stars off the least-squares solution.
+    Current reviews with 1 to 5 stars count.
     """
     ratings = dedupe_reviews(reviews).filter(F.col("rating").between(1, 5))
-    pairs = stored(
-        ratings.groupBy("user_id", "business_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("stars")
-        )
+    mean, businesses = two_way_effects(
+        ratings, "user_id", "business_id", "rating", w=w, tolerance=tolerance
     )
-    mean = pairs.agg(F.sum("stars") / F.sum("n")).first()[0] or 0.0
-
-    def fitted(key: str, other: str, effects: DataFrame | None) -> DataFrame:
-        """The best numbers for ``key`` while those of ``other`` stay as they are."""
-        rows = pairs.withColumn("effect", F.lit(0.0)) if effects is None else lookup_join(
-            pairs, effects.select(other, "effect"), other
-        )
-        left = F.sum(F.col("stars") - F.col("n") * (F.lit(mean) + F.col("effect")))
-        return stored(
-            rows.groupBy(key).agg(
-                (left / (F.sum("n") + F.lit(w))).alias("effect"), F.sum("n").alias("n_reviews")
-            )
-        )
-
-    businesses = fitted("business_id", "user_id", None)
-    last_change = None
-    while True:
-        users = fitted("user_id", "business_id", businesses)
-        refitted = fitted("business_id", "user_id", users)
-        before = businesses.select("business_id", F.col("effect").alias("before"))
-        change = (
-            refitted.join(before, "business_id")
-            .agg(F.max(F.abs(F.col("effect") - F.col("before"))))
-            .first()[0]
-        ) or 0.0
-        businesses = refitted
-        shrink = change / last_change if last_change else 1.0
-        if change < 1e-12 or (shrink < 1 and change * shrink / (1 - shrink) < tolerance):
-            break
-        last_change = change
     return businesses.select(
-        "business_id", (F.lit(mean) + F.col("effect")).alias("adjusted_rating"), "n_reviews"
+        "business_id",
+        (F.lit(mean) + F.col("effect")).alias("adjusted_rating"),
+        F.col("n").alias("n_reviews"),
     )

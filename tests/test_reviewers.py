@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from conftest import data_folder, line_table
 
 from reviewlens import jobs
 from reviewlens.__main__ import main
+from reviewlens.operators.effects import two_way_effects
 from reviewlens.operators.joins import lookup_join
 from reviewlens.plans import details, integrity, quality, reviewers
 from reviewlens.plans.reports import text_reports
@@ -75,6 +77,26 @@ def test_adjusted_ratings_equal_the_exact_solution(spark):
         assert r.adjusted_rating == pytest.approx(expected[r.business_id], rel=1e-3)
 
 
+def test_effects_on_dense_uneven_pairs_equal_the_exact_solution(spark):
+    """Here reviewers and businesses are so entangled that fitting them in turn stalls."""
+    rng = np.random.default_rng(4)
+    u = (300 * rng.random(300_000) ** 2).astype(int)
+    b = (300 * rng.random(300_000) ** 3 + u / 3).astype(int) % 300
+    value = np.clip(np.round(3 + rng.normal(size=300)[u] + rng.normal(size=300)[b]), 1, 5)
+    counts = np.zeros((300, 300))
+    np.add.at(counts, (u, b), 1)
+    above = value - value.mean()
+    matrix = np.block([[np.diag(counts.sum(1)), counts], [counts.T, np.diag(counts.sum(0))]])
+    right = np.concatenate([np.bincount(u, above, 300), np.bincount(b, above, 300)])
+    exact = np.linalg.solve(matrix + 5 * np.eye(600), right)[300:]
+    rows = spark.createDataFrame(pd.DataFrame({"u": u.astype(str), "b": b.astype(str), "value": value}))
+    mean, effects = two_way_effects(rows, "u", "b", "value", w=5.0, tolerance=1e-4)
+    assert mean == pytest.approx(value.mean())
+    got = {int(r.b): r.effect for r in effects.collect()}
+    assert set(got) == set(b)
+    assert max(abs(got[i] - exact[i]) for i in got) <= 1e-4
+
+
 def test_adjusted_ratings_of_no_reviews(spark):
     lines = line_table(spark, {"1.txt": ["r1^u^b^9"]})
     assert reviewers.adjusted_business_ratings(scan_reviews(lines)).collect() == []
