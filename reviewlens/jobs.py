@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import blocks, categories, details, integrity, places, quality, ratings, reports
+from reviewlens.plans import recommendations
 from reviewlens.plans import reviewers as reviewer_plans
 from reviewlens.sources import business as business_src
 from reviewlens.sources import ratings as ratings_src
@@ -383,6 +384,11 @@ def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.saved_vs_current_ratings(saved, t.reviews())
 
 
+def recommended_businesses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """k businesses for each reviewer that they have not reviewed, best first."""
+    return recommendations.recommended_businesses(_tables(spark, folder).reviews(), k)
+
+
 # Building blocks, each run on the whole tables ---------------------------------------
 
 
