@@ -16,7 +16,7 @@ Outputs are exactly-once in one of two ways:
   ranking) are written per batch with ``BatchTable``, which skips a batch
   that was already committed, and are resolved on read by an aggregation
   that does not depend on arrival order; merged tables are compacted into
-  snapshots every few batches so reads stay bounded.
+  ever longer runs of batches, so reads and rewrites stay bounded.
 
 Every ``start_*`` function returns the running ``StreamingQuery``; with the
 default trigger it processes what has arrived and stops.
@@ -217,14 +217,14 @@ def start_avg_rating(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = 20,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep per-business rating totals current; quarantine bad lines per batch.
 
     Each batch adds one (sum, count) row per business it touched to
     ``<target>/rating_parts`` and its invalid lines to ``<target>/quarantine``.
-    Every ``compact_every`` batches the parts are added up into a snapshot.
-    ``read_avg_rating`` adds the snapshot and the later parts.
+    Every ``compact_every`` batches the parts are added up into a run.
+    ``read_avg_rating`` adds up the runs and the later parts.
     """
     parts = BatchTable(spark, f"{target.rstrip('/')}/rating_parts", RATING_PARTS_SCHEMA)
     quarantine = BatchTable(spark, f"{target.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
@@ -242,8 +242,7 @@ def start_avg_rating(
             )
         )
         parts.append(totals, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            parts.compact(_merge_rating_parts, batch_id)
+        parts.compact(_merge_rating_parts, batch_id, compact_every)
 
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
@@ -261,7 +260,7 @@ def read_avg_rating(spark: SparkSession, target: str) -> DataFrame:
 
 def read_avg_rating_quarantine(spark: SparkSession, target: str) -> DataFrame:
     table = BatchTable(spark, f"{target.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
-    return table.read().drop("batch_id")
+    return table.read()
 
 
 # Place summary ---------------------------------------------------------------------
@@ -291,7 +290,7 @@ def start_place_rating_summary(
     places=DEFAULT_PLACES,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = 20,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep per-place review counts and stars totals current as review files arrive.
 
@@ -313,8 +312,7 @@ def start_place_rating_summary(
             .agg(F.sum("stars_value").alias("value_sum"), F.count(F.lit(1)).alias("value_count"))
         )
         parts.append(totals, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            parts.compact(_merge_place_parts, batch_id)
+        parts.compact(_merge_place_parts, batch_id, compact_every)
 
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
@@ -364,15 +362,16 @@ def start_latest_reviews(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = 20,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Merge arriving reviews into a table with one current row per review_id.
 
     Each batch stores, per review_id, its newest line in the batch and its
     line count.  The newest line overall is the greatest (file, offset)
     across batches, so a late-arriving older file never replaces a newer
-    line, whatever the arrival order.  Every ``compact_every`` batches the
-    merged table is written as a snapshot.
+    line, whatever the arrival order.  Every ``compact_every`` batches are
+    merged into a run, and as many runs into a longer one: review ids are
+    spread over all files, so a table in key buckets would be rewritten whole.
     """
     table = BatchTable(spark, target, LATEST_SCHEMA)
     values = ["user_id", "business_id", "stars", "rating"]
@@ -384,8 +383,7 @@ def start_latest_reviews(
             F.count(F.lit(1)).alias("n_lines"),
         )
         table.append(latest.select("review_id", "_latest.*", "n_lines"), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact(_merge_latest, batch_id)
+        table.compact(_merge_latest, batch_id, compact_every)
 
     lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)

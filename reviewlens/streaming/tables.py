@@ -6,29 +6,29 @@ place, and a batch that is already there is skipped, so a micro-batch that is
 replayed after a restart is written exactly once.
 
 Tables whose rows are merged on read (sums that add up, newest lines that
-win) can be compacted: ``compact`` writes the merged rows of every batch up
-to ``n`` as ``snapshots/upto=<n>``, again atomically and at most once.
-Readers take the newest snapshot plus the batches after it, so the work of a
-read stays bounded however long the stream runs.
+win) can be compacted.  ``compact`` merges the last ``every`` batches into one
+run, the last ``every`` such runs into a longer one, and so on, like carrying
+digits.  A row is thus rewritten once for each digit of the number of batches
+and stored as many times at most, and a reader takes fewer than ``every`` runs
+for each digit, however long the stream runs.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.sources.storage import list_children, path_exists, write_atomically
 
 
-def _ids(names: list[str], prefix: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+_RUN = re.compile(r"batches=(\d+)-(\d+)$")
 
 
 class BatchTable:
-    """A folder of committed micro-batch outputs, with optional snapshots."""
+    """A folder of committed micro-batch outputs, with optional merged runs of them."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -40,15 +40,12 @@ class BatchTable:
         return f"{self.path}/batches"
 
     @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
+    def runs_path(self) -> str:
+        return f"{self.path}/runs"
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.batches_path}/batch_id={batch_id}"
 
-    def snapshot_path(self, upto: int) -> str:
-        return f"{self.snapshots_path}/upto={upto}"
-
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write the batch unless it was committed before; True when written."""
         target = self.batch_path(batch_id)
@@ -58,53 +55,49 @@ class BatchTable:
         return True
 
     def committed_batches(self) -> list[int]:
-        return _ids(list_children(self.spark, self.batches_path), "batch_id")
-
-    def snapshots(self) -> list[int]:
-        return _ids(list_children(self.spark, self.snapshots_path), "upto")
-
-    def _with_batch(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        names = list_children(self.spark, self.batches_path)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+    def runs(self) -> list[tuple[int, int]]:
+        """First and last batch of each merged run."""
+        found = map(_RUN.match, list_children(self.spark, self.runs_path))
+        return sorted((int(m[1]), int(m[2])) for m in found if m)
+
+    def _read(self, first: int, last: int) -> DataFrame:
+        """Rows of the batches ``first`` to ``last``, from as few runs as cover them."""
+        longest = {start: end for start, end in self.runs() if end <= last}
+        paths, done = [], first - 1
+        for batch in self.committed_batches():
+            if done < batch <= last:
+                done = longest.get(batch, batch)
+                run = f"{self.runs_path}/batches={batch}-{done}"
+                paths.append(run if batch in longest else self.batch_path(batch))
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        """Rows of the newest snapshot and of every later batch, with ``batch_id``.
+        """All rows, those of merged runs in their merged form."""
+        return self._read(0, max(self.committed_batches(), default=-1))
 
-        Snapshot rows carry the id of the last batch they include.
-        """
-        full = self._with_batch()
-        snaps = self.snapshots()
-        upto = snaps[-1] if snaps else -1
-        later = [b for b in self.committed_batches() if b > upto]
-        parts = []
-        if snaps:
-            rows = self.spark.read.schema(self.schema).parquet(self.snapshot_path(upto))
-            parts.append(rows.withColumn("batch_id", F.lit(upto).cast("long")))
-        if later:
-            rows = (
-                self.spark.read.schema(full)
-                .option("basePath", self.batches_path)
-                .parquet(*[self.batch_path(b) for b in later])
-            )
-            parts.append(rows)
-        if not parts:
-            return self.spark.createDataFrame([], full)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def compact(self, merge: Callable[[DataFrame], DataFrame], upto: int) -> bool:
-        """Write the merged rows of all batches up to ``upto`` as a snapshot.
-
-        ``merge`` maps rows of this table's schema (plus ``batch_id``) to
-        merged rows of the same schema.  Skipped if that snapshot exists.
+    def compact(
+        self, merge: Callable[[DataFrame], DataFrame], batch_id: int, every: int
+    ) -> list[tuple[int, int]]:
+        """Merge the runs that batch ``batch_id`` completes; returns their first and last batch.
+
+        ``merge`` maps rows of this table's schema to merged rows of the same
+        schema.  A run that is there already is left as it is.
         """
-        target = self.snapshot_path(upto)
-        if path_exists(self.spark, target):
-            return False
-        rows = self.read().filter(F.col("batch_id") <= F.lit(upto))
-        write_atomically(merge(rows).select(*self.schema.fieldNames()), target, fmt="parquet")
-        return True
+        completed, length = [], every
+        while every > 1 and (batch_id + 1) % length == 0:
+            first = batch_id + 1 - length
+            target = f"{self.runs_path}/batches={first}-{batch_id}"
+            if not path_exists(self.spark, target):
+                rows = merge(self._read(first, batch_id)).select(*self.schema.fieldNames())
+                write_atomically(rows, target, fmt="parquet")
+                completed.append((first, batch_id))
+            length *= every
+        return completed
 
     def read_latest_batch(self) -> DataFrame:
         """Rows of the newest committed batch, for tables republished whole each batch."""

@@ -7,6 +7,7 @@ line-table files into a landing folder in two rounds with a restart between.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from conftest import line_table
 
@@ -98,17 +99,23 @@ def test_a_replayed_batch_is_written_once(spark, fresh_dir):
     assert table.read().count() == 1
 
 
-def test_compaction_keeps_the_merged_rows(spark, fresh_dir):
+def test_compaction_keeps_the_merged_rows_and_stores_each_once_per_digit(spark, fresh_dir):
     schema = streaming.jobs.RATING_PARTS_SCHEMA
+    merge = streaming.jobs._merge_rating_parts
     table = BatchTable(spark, f"{fresh_dir}/t", schema)
-    for i, rows in enumerate([[("b1", 4.0, 1)], [("b1", 5.0, 1), ("b2", 1.0, 1)], [("b2", 3.0, 2)]]):
-        table.append(spark.createDataFrame(rows, schema), i)
-        if i == 1:
-            assert table.compact(streaming.jobs._merge_rating_parts, 1) is True
-            assert table.compact(streaming.jobs._merge_rating_parts, 1) is False
-    assert table.snapshots() == [1]
-    merged = _rows(streaming.jobs._merge_rating_parts(table.read()))
-    assert merged == [("b1", 9.0, 2), ("b2", 4.0, 3)]
+    for i in range(11):
+        table.append(spark.createDataFrame([("all", float(i), 1), (f"b{i}", 1.0, 1)], schema), i)
+        if i == 7:  # stopped before the merge of this batch was finished, then replayed
+            table.compact(merge, i, 2)
+            assert table.compact(merge, i, 2) == []
+        else:
+            table.compact(merge, i, 2)
+        want = [("all", float(sum(range(i + 1))), i + 1)] + [(f"b{j}", 1.0, 1) for j in range(i + 1)]
+        assert _rows(merge(table.read())) == sorted(want)
+    by_length = Counter(last - first + 1 for first, last in table.runs())
+    assert by_length == {2: 5, 4: 2, 8: 1}
+    # Batches 0 to 7, 8 and 9, and 10: three parts hold the row that all batches have.
+    assert table.read().filter("business_id = 'all'").count() == 3
 
 
 def test_text_deliveries_feed_the_review_jobs(spark, fresh_dir):
