@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reviewlens.operators.aggregates import having_count, one_row_per_key
 from reviewlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from reviewlens.operators.setops import union_tagged
+from reviewlens.operators.versions import version_parts
 from reviewlens.plans.ratings import avg_rating, top_rated
 
 DETAIL_COLUMNS = ["full_address", "categories"]
@@ -27,38 +27,20 @@ def dedupe_businesses(business: DataFrame) -> DataFrame:
     )
 
 
-def business_history(business: DataFrame) -> DataFrame:
+def business_history(business: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """Every version of each business listing, and from which file until which it held.
 
     A version is a run of successive lines, by file and offset, with the same
-    address and categories.  Runs are first found within each file, so a
-    business with very many repeated lines is a few rows once its files are
-    brought together.
+    address and categories.  Lines are read in ``n_ranges`` ranges, as many as
+    their size calls for by default.
     """
-    values = F.struct(*DETAIL_COLUMNS)
-
-    def run_number(window):
-        # The first line has no line before it: its null differs from any values.
-        return F.sum(F.when(F.lag(values).over(window).eqNullSafe(values), 0).otherwise(1)).over(window)
-
-    in_file = (
-        business.withColumn("_run", run_number(Window.partitionBy("business_id", "file").orderBy("offset")))
-        .groupBy("business_id", "file", "_run", *DETAIL_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    versions = (
-        in_file.withColumn("version", run_number(Window.partitionBy("business_id").orderBy("file", "_run")))
-        .groupBy("business_id", "version", *DETAIL_COLUMNS)
-        .agg(F.sum("_n").alias("n_lines"), F.min("file").alias("from_file"))
-    )
-    following = Window.partitionBy("business_id").orderBy("version")
-    return versions.select(
-        "business_id",
-        F.col("version").cast("int").alias("version"),
-        *DETAIL_COLUMNS,
-        "n_lines",
-        "from_file",
-        F.lead("from_file").over(following).alias("until_file"),
+    parts = version_parts(business, "business_id", DETAIL_COLUMNS, n_ranges)
+    return (
+        parts.groupBy("business_id", "version", *DETAIL_COLUMNS, "until_file")
+        .agg(F.sum("n").alias("n_lines"), F.min("file").alias("from_file"))
+        .select(
+            "business_id", "version", *DETAIL_COLUMNS, "n_lines", "from_file", "until_file"
+        )
     )
 
 

@@ -50,6 +50,33 @@ def test_history_counts_a_return_to_old_values_as_a_version(spark):
     ]
 
 
+@pytest.mark.parametrize("n_ranges", [None, 7, 60])
+def test_history_of_a_hot_business_is_spread_and_equals_a_direct_reading(spark, n_ranges):
+    """One listing has most lines and changes often; ranges begin and end within its versions."""
+    rng = np.random.default_rng(8)
+    files = {}
+    for day in range(1, 21):
+        hot = [f"hot^{'xyz'[v]}^[A]" for v in np.repeat(rng.integers(0, 3, 30), rng.integers(1, 9, 30))]
+        files[f"2025-01-{day:02}.txt"] = hot + [f"b{i}^{rng.integers(0, 2)}" for i in range(9)]
+    lines = line_table(spark, files).repartition(5)
+    want, last = {}, {}
+    for name, rows in files.items():
+        for business, *values in (row.split("^") for row in rows):
+            versions = want.setdefault(business, [])
+            if last.get(business) != values:
+                if versions:
+                    versions[-1][3] = name
+                versions.append([values, 0, name, None])
+            versions[-1][1] += 1
+            last[business] = values
+    got = {}
+    for r in details.business_history(scan_business(lines), n_ranges).orderBy("business_id", "version").collect():
+        versions = got.setdefault(r.business_id, [])
+        versions.append([[v for v in r[2:4] if v is not None], *r[4:]])
+        assert r.version == len(versions)
+    assert got == want
+
+
 def test_bias_is_the_distance_from_the_means_of_the_businesses(spark):
     lines = line_table(spark, {"1.txt": ["r1^u^b^5", "r2^v^b^1", "r2^v^b^1", "r3^u^c^2"]})
     rows = reviewers.reviewer_rating_bias(scan_reviews(lines), m=2).collect()
