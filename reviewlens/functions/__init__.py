@@ -12,6 +12,7 @@ from reviewlens.functions.numbers import (
 from reviewlens.functions.text import (
     WHITESPACE,
     contains_text,
+    delivery_date,
     field,
     is_blank,
     split_delimited,
@@ -24,6 +25,7 @@ __all__ = [
     "WHITESPACE",
     "category_names",
     "contains_text",
+    "delivery_date",
     "field",
     "float32_text",
     "is_blank",

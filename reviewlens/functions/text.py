@@ -81,3 +81,9 @@ def field(fields: Column, position: int) -> Column:
 def contains_text(c: Column | str, text: str) -> Column:
     """Exact, case-sensitive substring test; code points compare as they are."""
     return _col(c).contains(text)
+
+
+def delivery_date(file: Column | str) -> Column:
+    """The first ``YYYY-MM-DD`` in the name of a delivered file, as text, or null."""
+    date = F.regexp_extract(_col(file), "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return F.when(date != F.lit(""), date)

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import blocks, categories, details, integrity, places, quality, ratings, reports
+from reviewlens.plans import blocks, categories, details, integrity, listing_then, places, quality, ratings, reports
 from reviewlens.plans import recommendations
 from reviewlens.plans import reviewers as reviewer_plans
 from reviewlens.sources import business as business_src
@@ -384,6 +384,18 @@ def saved_vs_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.saved_vs_current_ratings(saved, t.reviews())
 
 
+def reviews_with_listing_then(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current review with its business's listing as it was at first delivery."""
+    t = _tables(spark, folder)
+    return listing_then.reviews_with_listing_then(t.reviews(), t.business())
+
+
+def rating_shifts(spark: SparkSession, folder: str, m: int = 10) -> DataFrame:
+    """For each business the delivery date at which its ratings changed most."""
+    dated = integrity.reviews_by_first_delivery(_tables(spark, folder).reviews())
+    return ratings.rating_shifts(dated, m)
+
+
 def recommended_businesses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """k businesses for each reviewer that they have not reviewed, best first."""
     return recommendations.recommended_businesses(_tables(spark, folder).reviews(), k)

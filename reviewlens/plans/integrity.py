@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import strip_whitespace
+from reviewlens.functions.text import delivery_date, strip_whitespace
 from reviewlens.operators.aggregates import latest_per_key
 from reviewlens.operators.joins import anti_join
 from reviewlens.plans.ratings import avg_rating
@@ -29,6 +29,21 @@ def dedupe_reviews(reviews: DataFrame, *, keep_value: bool = False) -> DataFrame
     return latest.select(*cols, *(["stars_value"] if keep_value else []))
 
 
+def reviews_by_first_delivery(reviews: DataFrame) -> DataFrame:
+    """Every current review with ``delivered``, the date of the file that brought it first.
+
+    A re-delivery or correction thus changes a review's values but not its date.
+    """
+    values = ["user_id", "business_id", "rating"]
+    ends = reviews.groupBy("review_id").agg(
+        F.max(F.struct("file", "offset", *values)).alias("_latest"), F.min("file").alias("_first_file")
+    )
+    return ends.select(
+        "review_id", *[F.col(f"_latest.{v}").alias(v) for v in values],
+        delivery_date("_first_file").alias("delivered"),
+    )
+
+
 # Columns of a review table: one current row per review_id.
 REVIEW_TABLE_VALUES = ["user_id", "business_id", "stars", "rating"]
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewlens.functions.numbers import mean_float32
 from reviewlens.operators.aggregates import mean_by_key
-from reviewlens.operators.ranking import rank_all, top_k
+from reviewlens.operators.ranking import rank_all, top_k, top_k_per_group
 
 
 def best_first() -> list:
@@ -199,3 +200,39 @@ def saved_vs_current_ratings(saved: DataFrame, reviews: DataFrame) -> DataFrame:
         (F.col("current_rating") - F.col("saved_rating")).cast("float").alias("difference"),
         status.alias("status"),
     )
+
+
+def rating_shifts(dated: DataFrame, m: int = 10) -> DataFrame:
+    """Per business, the date from which its ratings differ most from those before.
+
+    ``dated`` has a row per review with ``business_id``, ``rating`` and
+    ``delivered`` (see ``reviews_by_first_delivery``).  Reviews with 1 to 5
+    stars and a date count.  A date splits them into those before it and those
+    from it on, at least ``m`` each; ``gain`` is how much of the ratings'
+    squared deviation two means explain over one.  Ratings are added up by date
+    first, so a business has at most one row per date when its dates are lined up.
+    """
+    by_date = (
+        dated.filter(F.col("rating").between(1, 5) & F.col("delivered").isNotNull())
+        .groupBy("business_id", "delivered")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("stars"))
+    )
+    dates = Window.partitionBy("business_id").orderBy("delivered")
+    before = dates.rowsBetween(Window.unboundedPreceding, -1)
+    since = dates.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    splits = by_date.select(
+        "business_id",
+        F.col("delivered").alias("shifted_on"),
+        F.sum("n").over(before).alias("n_before"),
+        F.sum("n").over(since).alias("n_after"),
+        F.sum("stars").over(before).alias("_before"),
+        F.sum("stars").over(since).alias("_after"),
+    ).filter((F.col("n_before") >= m) & (F.col("n_after") >= m) & (F.col("n_before") > 0))
+    n_before, n_after = F.col("n_before"), F.col("n_after")
+    change = F.col("mean_after") - F.col("mean_before")
+    shifts = splits.select(
+        "business_id", "shifted_on", "n_before", "n_after",
+        (F.col("_before") / n_before).alias("mean_before"),
+        (F.col("_after") / n_after).alias("mean_after"),
+    ).withColumn("gain", F.round(n_before * n_after / (n_before + n_after) * change * change, 6))
+    return top_k_per_group(shifts, "business_id", [F.desc("gain"), F.col("shifted_on")], 1).drop("rank")

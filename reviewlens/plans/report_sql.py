@@ -654,8 +654,7 @@ LEFT JOIN user_profiles AS u ON u.user_id = r.user_id
 """
 )
 
-BUSINESS_HISTORY_SQL = _q(
-    """
+_NUMBERED_LISTINGS = """
 , ordered AS (
   SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY file, "offset") AS pos
   FROM business
@@ -667,8 +666,13 @@ numbered AS (
                             THEN 0 ELSE 1 END)
                    OVER (PARTITION BY a.business_id ORDER BY a.pos) AS INTEGER) AS version
   FROM ordered AS a LEFT JOIN ordered AS b ON b.business_id = a.business_id AND b.pos = a.pos - 1
-),
-versions AS (
+)
+"""
+
+BUSINESS_HISTORY_SQL = _q(
+    _NUMBERED_LISTINGS
+    + """
+, versions AS (
   SELECT business_id, version, any_value(full_address) AS full_address,
          any_value(categories) AS categories, count(*) AS n_lines, min(file) AS from_file
   FROM numbered GROUP BY business_id, version
@@ -678,3 +682,53 @@ SELECT business_id, version, full_address, categories, n_lines, from_file,
 FROM versions
 """
 )
+
+_DATE = "nullif(regexp_extract({}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), '')"
+
+_DATED_REVIEWS = f"""
+, dated AS (
+  SELECT review_id, arg_max(user_id, (file, "offset")) AS user_id,
+         arg_max(business_id, (file, "offset")) AS business_id,
+         arg_max(rating, (file, "offset")) AS rating,
+         {_DATE.format("min(file)")} AS delivered
+  FROM reviews GROUP BY review_id
+)
+"""
+
+REVIEWS_WITH_LISTING_THEN_SQL = _q(
+    _NUMBERED_LISTINGS
+    + _DATED_REVIEWS
+    + f"""
+, candidates AS (
+  SELECT d.*, n.version, n.full_address, n.categories,
+         row_number() OVER (PARTITION BY d.review_id ORDER BY n.pos DESC) AS newest
+  FROM dated AS d
+  LEFT JOIN numbered AS n
+    ON n.business_id = d.business_id AND {_DATE.format("n.file")} <= d.delivered
+)
+SELECT review_id, user_id, business_id, rating, delivered, version, full_address, categories
+FROM candidates WHERE newest = 1
+"""
+)
+
+RATING_SHIFTS_SQL = _q(
+    _DATED_REVIEWS
+    + """
+, counted AS (SELECT * FROM dated WHERE rating BETWEEN 1 AND 5),
+splits AS (
+  SELECT s.business_id, s.delivered AS shifted_on,
+         count(*) FILTER (r.delivered < s.delivered) AS n_before,
+         count(*) FILTER (r.delivered >= s.delivered) AS n_after,
+         avg(r.rating::DOUBLE) FILTER (r.delivered < s.delivered) AS mean_before,
+         avg(r.rating::DOUBLE) FILTER (r.delivered >= s.delivered) AS mean_after
+  FROM (SELECT DISTINCT business_id, delivered FROM counted) AS s JOIN counted AS r USING (business_id)
+  GROUP BY ALL
+),
+gains AS (
+  SELECT *, round(n_before * n_after / (n_before + n_after) * (mean_after - mean_before) ^ 2, 6) AS gain
+  FROM splits WHERE n_before >= 10 AND n_after >= 10
+)
+SELECT * FROM gains
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY gain DESC, shifted_on) = 1
+"""
+)
