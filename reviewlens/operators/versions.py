@@ -16,14 +16,19 @@ from reviewlens.sources.storage import stored
 
 
 def version_parts(
-    df: DataFrame, key: str, values: list[str], n_ranges: int | None = None
+    df: DataFrame,
+    key: str,
+    values: list[str],
+    n_ranges: int | None = None,
+    keep_offsets: bool = False,
 ) -> DataFrame:
     """The ``version`` of each key that its rows belong to, counted from 1, by file.
 
     Rows are ordered by ``file`` and ``offset``.  A version ends where one of
     ``values`` changes, null being equal to null.  There is a row for each
     version and file that has rows of it, in more parts where a range ends:
-    ``n`` rows up to ``offset``.  ``until_file`` is where the key's next
+    ``n`` rows up to ``offset``, and with ``keep_offsets`` the ``offsets`` of them
+    all.  ``until_file`` is where the key's next
     version begins, null for its last one.
     """
     record = F.struct(key, *values)
@@ -40,7 +45,12 @@ def version_parts(
         .withColumn("cut", F.col("new") | (F.lag("file").over(in_range) != F.col("file")))
         .withColumn("part", F.sum(F.col("cut").cast("int")).over(in_range))
         .groupBy("range", "part", key, "file", *values)
-        .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("offset"), F.max("new").alias("new"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max("offset").alias("offset"),
+            F.max("new").alias("new"),
+            *([F.collect_list("offset").alias("offsets")] if keep_offsets else []),
+        )
     )
 
     # The first part of a range goes on with a version if the range before ends with the same record.
@@ -79,6 +89,7 @@ def version_parts(
             "file",
             "offset",
             "n",
+            *(["offsets"] if keep_offsets else []),
             F.coalesce("next_file", "later_file").alias("until_file"),
         )
     )

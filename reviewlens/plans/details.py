@@ -34,14 +34,25 @@ def business_history(business: DataFrame, n_ranges: int | None = None) -> DataFr
     address and categories.  Lines are read in ``n_ranges`` ranges, as many as
     their size calls for by default.
     """
-    parts = version_parts(business, "business_id", DETAIL_COLUMNS, n_ranges)
-    return (
-        parts.groupBy("business_id", "version", *DETAIL_COLUMNS, "until_file")
-        .agg(F.sum("n").alias("n_lines"), F.min("file").alias("from_file"))
-        .select(
-            "business_id", "version", *DETAIL_COLUMNS, "n_lines", "from_file", "until_file"
-        )
+    return whole_versions(version_parts(business, "business_id", DETAIL_COLUMNS, n_ranges))
+
+
+def whole_versions(parts: DataFrame) -> DataFrame:
+    """The history of the listings whose ``version_parts`` these are."""
+    versions = parts.groupBy("business_id", "version", *DETAIL_COLUMNS, "until_file").agg(
+        F.sum("n").alias("n_lines"), F.min("file").alias("from_file")
     )
+    return versions.select(
+        "business_id", "version", *DETAIL_COLUMNS, "n_lines", "from_file", "until_file"
+    )
+
+
+def merged_version_parts(parts: DataFrame, business: DataFrame) -> DataFrame:
+    """``version_parts`` with offsets, of listings and of new lines that belong anywhere among theirs."""
+    columns = ["business_id", "file", "offset", *DETAIL_COLUMNS]
+    known = parts.drop("offset").withColumn("offset", F.explode("offsets")).select(*columns)
+    lines = known.unionByName(business.select(*columns))
+    return version_parts(lines, "business_id", DETAIL_COLUMNS, keep_offsets=True)
 
 
 def top_rated_details(

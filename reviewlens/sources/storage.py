@@ -122,7 +122,7 @@ def write_atomically(
         writer.save(staging)
         commit_folder(spark, staging, target)
     except BaseException:
-        _remove_own_folder(spark, staging)
+        remove_made_folder(spark, staging)
         raise
     return target
 
@@ -141,12 +141,12 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
         yield staging
         commit_folder(spark, staging, target.rstrip("/"))
     except BaseException:
-        _remove_own_folder(spark, staging)
+        remove_made_folder(spark, staging)
         raise
 
 
-def _remove_own_folder(spark: SparkSession, staging: str) -> None:
-    """Delete a staging folder this process created; never called on other paths."""
-    fs, hpath = _fs(spark, staging)
+def remove_made_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process made; never called on other paths."""
+    fs, hpath = _fs(spark, folder)
     if fs.exists(hpath):
         fs.delete(hpath, True)

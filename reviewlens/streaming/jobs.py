@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.ranking import top_k
+from reviewlens.plans.details import merged_version_parts, whole_versions
 from reviewlens.plans.integrity import REVIEW_TABLE_VALUES, merge_review_rows
 from reviewlens.plans.places import DEFAULT_PLACES, place_business_pairs, place_business_ids
 from reviewlens.plans.ratings import best_first
@@ -38,7 +39,7 @@ from reviewlens.sources.business import scan_business
 from reviewlens.sources.lines import LINE_SCHEMA, lines_with_offsets, text_scan_columns
 from reviewlens.sources.storage import path_exists, write_atomically
 from reviewlens.sources.reviews import classify_review_lines, scan_reviews, validate_review_lines
-from reviewlens.streaming.tables import BatchTable
+from reviewlens.streaming.tables import BatchTable, BucketTable
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -77,10 +78,10 @@ PLACE_REVIEW_SCHEMA = T.StructType(
 CATCH_UP = {"availableNow": True}
 
 
-def review_line_stream(
+def line_stream(
     spark: SparkSession, landing: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The delivered review line files as a stream of (file, offset, line) rows."""
+    """The delivered line files as a stream of (file, offset, line) rows."""
     reader = spark.readStream.schema(LINE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -157,7 +158,7 @@ def start_review_quarantine(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append every unparsable review line, with its reason, to ``target``."""
-    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     bad = classify_review_lines(lines).filter(F.col("reason").isNotNull())
     writer = bad.select("file", "offset", "line", "reason").writeStream.format("parquet")
     return _start(writer.outputMode("append"), checkpoint, trigger, target)
@@ -188,7 +189,7 @@ def start_reviews_in_place(
     in its map tasks.
     """
     ids = broadcast_if_small(place_business_ids(scan_business(business_lines), place))
-    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     reviews = scan_reviews(lines)
     rows = reviews.join(ids, "business_id", "left_semi").select("user_id", "stars")
     writer = rows.writeStream.format("parquet").outputMode("append")
@@ -244,7 +245,7 @@ def start_avg_rating(
         parts.append(totals, batch_id)
         parts.compact(_merge_rating_parts, batch_id, compact_every)
 
-    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
@@ -314,7 +315,7 @@ def start_place_rating_summary(
         parts.append(totals, batch_id)
         parts.compact(_merge_place_parts, batch_id, compact_every)
 
-    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
@@ -385,7 +386,7 @@ def start_latest_reviews(
         table.append(latest.select("review_id", "_latest.*", "n_lines"), batch_id)
         table.compact(_merge_latest, batch_id, compact_every)
 
-    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
@@ -397,6 +398,46 @@ def read_latest_reviews(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+# Listing history -------------------------------------------------------------------
+
+HISTORY_SCHEMA = (
+    "business_id string, version int, full_address string, categories string, file string, "
+    "offset bigint, n bigint, offsets array<bigint>, until_file string"
+)
+
+
+def start_business_history(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    n_buckets: int = 256,
+) -> StreamingQuery:
+    """Keep the history of every business listing current as business files arrive in any order.
+
+    The table has each version's values once per file, with the places of its
+    lines.  A late file can thus split a version, or begin one before others,
+    without any older file being read again.  A batch rewrites the buckets of
+    the businesses in it; ``n_buckets`` stays the same for the life of a table.
+    """
+    table = BucketTable(spark, target, HISTORY_SCHEMA, "business_id", n_buckets)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        table.update(scan_business(batch), batch_id, merged_version_parts)
+
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def read_business_history(spark: SparkSession, target: str, n_buckets: int = 256) -> DataFrame:
+    """The history of every listing, with the rows of ``plans.details.business_history``."""
+    table = BucketTable(spark, target, HISTORY_SCHEMA, "business_id", n_buckets)
+    return whole_versions(table.read())
+
+
 # Top-k ranking ------------------------------------------------------------------------
 
 
@@ -417,7 +458,7 @@ def start_top_rated(
     best as a new version under ``target``.
     """
     versions = BatchTable(spark, target, RANKING_SCHEMA)
-    lines = review_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     totals = (
         scan_reviews(lines)
         .groupBy("business_id")

@@ -1,4 +1,4 @@
-"""Batch-keyed tables for ``foreachBatch`` outputs.
+"""Tables for ``foreachBatch`` outputs: by batch, and by key.
 
 A ``BatchTable`` keeps one folder per micro-batch under ``batches/``
 (``batch_id=<n>``).  A batch is written to a staging folder and renamed into
@@ -11,6 +11,9 @@ run, the last ``every`` such runs into a longer one, and so on, like carrying
 digits.  A row is thus rewritten once for each digit of the number of batches
 and stored as many times at most, and a reader takes fewer than ``every`` runs
 for each digit, however long the stream runs.
+
+A ``BucketTable`` has one current set of rows per key, in buckets of keys.  A
+batch reads and rewrites only the buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -19,9 +22,16 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.sources.storage import list_children, path_exists, write_atomically
+from reviewlens.sources.storage import (
+    list_children,
+    path_exists,
+    remove_made_folder,
+    staged_folder,
+    write_atomically,
+)
 
 
 _RUN = re.compile(r"batches=(\d+)-(\d+)$")
@@ -105,3 +115,73 @@ class BatchTable:
         if not batches:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.batch_path(batches[-1]))
+
+
+class BucketTable:
+    """A table in buckets of a key, of which a batch rewrites only those that it touches.
+
+    A batch is a folder with its new buckets and a list of where every bucket
+    of the table lies since then.  It is renamed into place as a whole, and a
+    replayed batch is skipped.  Buckets that a batch replaces are removed one
+    batch later if this object wrote them; those of earlier runs stay.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | str, key: str, n_buckets: int = 256
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.n_buckets = n_buckets
+        self._made: set[str] = set()
+        self._replaced: set[str] = set()
+
+    def _places(self) -> dict[int, str]:
+        """Folder of each bucket that has rows."""
+        names = list_children(self.spark, self.path)
+        batches = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+        if not batches:
+            return {}
+        rows = self.spark.read.parquet(f"{self.path}/batch_id={max(batches)}/places").collect()
+        if any(r["n_buckets"] != self.n_buckets for r in rows):
+            raise ValueError(f"{self.path} was written with {rows[0]['n_buckets']} buckets")
+        return {r["bucket"]: f"{self.path}/{r['place']}" for r in rows}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        return self._rows(sorted(self._places().values()))
+
+    def update(
+        self, new: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> bool:
+        """Put ``merge(rows, new)`` in the place of the rows in the buckets of ``new``'s keys.
+
+        False if the batch was committed before or has no rows.
+        """
+        target = f"{self.path}/batch_id={batch_id}"
+        if path_exists(self.spark, target):
+            return False
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).cast("int").alias("bucket")
+        touched = sorted(r["bucket"] for r in new.select(bucket).distinct().collect())
+        if not touched:
+            return False
+        places = self._places()
+        old = {places[b] for b in touched if b in places}
+        merged = merge(self._rows(sorted(old)), new).select("*", bucket)
+        with staged_folder(self.spark, target) as staging:
+            # Rebalancing splits the bucket of a hot key over several files.
+            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{staging}/rows")
+            written = {b: f"{target}/rows/bucket={b}" for b in touched}
+            now = [(b, p[len(self.path) + 1 :], self.n_buckets) for b, p in (places | written).items()]
+            listed = self.spark.createDataFrame(now, "bucket int, place string, n_buckets int")
+            listed.coalesce(1).write.parquet(f"{staging}/places")
+        for folder in self._replaced:
+            remove_made_folder(self.spark, folder)
+        self._replaced = old & self._made
+        self._made |= set(written.values())
+        return True

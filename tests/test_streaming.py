@@ -7,15 +7,18 @@ line-table files into a landing folder in two rounds with a restart between.
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 from conftest import line_table
+from pyspark.sql import functions as F
 
 from reviewlens import streaming
-from reviewlens.plans import integrity, places, ratings
+from reviewlens.plans import details, integrity, places, ratings
 from reviewlens.sources import validate_review_lines
+from reviewlens.sources.business import scan_business
 from reviewlens.sources.tables import SourceTables
-from reviewlens.streaming.tables import BatchTable
+from reviewlens.streaming.tables import BatchTable, BucketTable
 
 BUSINESS = ["b1^1 Elm St Stanford, CA^[Books]", "b2^2 Oak St Palo Alto, CA^[Food]", "b2^2 Oak St Palo Alto, CA^[Food]"]
 
@@ -91,6 +94,46 @@ def test_jobs_survive_a_restart_between_deliveries(spark, fresh_dir):
     )
 
 
+def test_listing_history_takes_files_in_any_order(spark, fresh_dir):
+    """Late files split versions, also a file of which a part comes later; stops lose nothing."""
+    rng = random.Random(7)
+    files = {
+        f"business/2025-01-{day:02}.txt": [f"b{rng.randrange(6)}^{rng.choice('xy')}^[A]" for _ in range(9)]
+        for day in range(1, 9)
+    }
+    lines = line_table(spark, files)
+    landing, out = f"{fresh_dir}/landing", f"{fresh_dir}/out"
+    slices = [(name, half) for name in files for half in (0, 1)]
+    rng.shuffle(slices)
+    for i, (name, half) in enumerate(slices):
+        part = lines.filter((F.col("file") == name) & (F.floor("offset") % 2 == half))
+        part.coalesce(1).write.parquet(f"{landing}/slice={i}")
+        if i in (4, 11, len(slices) - 1):
+            for _ in range(2):  # the second time with nothing new
+                streaming.start_business_history(
+                    spark, landing, out, f"{fresh_dir}/checkpoint", max_files_per_trigger=2, n_buckets=3
+                ).awaitTermination()
+            landed = spark.read.schema("file string, offset long, line string").parquet(landing)
+            got = _rows(streaming.read_business_history(spark, out, 3).fillna(""))
+            assert got == _rows(details.business_history(scan_business(landed)).fillna(""))
+
+
+def test_a_batch_rewrites_the_buckets_of_its_keys_alone(spark, fresh_dir):
+    table = BucketTable(spark, f"{fresh_dir}/t", "k string, n int", "k", 50)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, n int")
+    add = lambda old, new: old.unionByName(new).groupBy("k").agg(F.sum("n").cast("int").alias("n"))
+    assert table.update(rows(*[(f"k{i}", 1) for i in range(100)]), 0, add)
+    for batch in (1, 2, 3):
+        assert table.update(rows(("k7", 1), ("new", 1)), batch, add)
+        assert not table.update(rows(("k7", 1)), batch, add)
+        assert len(os.listdir(f"{fresh_dir}/t/batch_id={batch}/rows")) <= 4  # two buckets, _SUCCESS and its sum
+    assert not table.update(rows(), 4, add)
+    counts = dict(table.read().collect())
+    assert (counts["k7"], counts["new"], counts["k8"], len(counts)) == (4, 3, 1, 101)
+    # Replaced buckets go one batch later.
+    assert not [n for n in os.listdir(f"{fresh_dir}/t/batch_id=1/rows") if n.startswith("bucket")]
+
+
 def test_a_replayed_batch_is_written_once(spark, fresh_dir):
     table = BatchTable(spark, f"{fresh_dir}/t", streaming.jobs.RATING_PARTS_SCHEMA)
     batch = spark.createDataFrame([("b1", 4.0, 1)], streaming.jobs.RATING_PARTS_SCHEMA)
