@@ -13,7 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import blocks, categories, details, integrity, listing_then, places, quality, ratings, reports
+from reviewlens.plans import (
+    blocks,
+    categories,
+    collusion,
+    details,
+    integrity,
+    listing_then,
+    places,
+    quality,
+    ratings,
+    reports,
+    same_listing,
+)
 from reviewlens.plans import recommendations
 from reviewlens.plans import reviewers as reviewer_plans
 from reviewlens.sources import business as business_src
@@ -396,6 +408,16 @@ def rating_shifts(spark: SparkSession, folder: str, m: int = 10) -> DataFrame:
     return ratings.rating_shifts(dated, m)
 
 
+def businesses_listed_twice(spark: SparkSession, folder: str, d: int = 2) -> DataFrame:
+    """Businesses listed under several ids with nearly the same address, and one id for each group."""
+    return same_listing.businesses_listed_twice(_tables(spark, folder).business(), d)
+
+
+def reviewers_acting_together(spark: SparkSession, folder: str, p: int = 8, q: int = 5) -> DataFrame:
+    """Groups of reviewers who give the same stars to the same businesses."""
+    return collusion.reviewers_acting_together(_tables(spark, folder).reviews(), p, q)
+
+
 def recommended_businesses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """k businesses for each reviewer that they have not reviewed, best first."""
     return recommendations.recommended_businesses(_tables(spark, folder).reviews(), k)
