@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import lookup_join
+from reviewlens.operators.joins import is_small, lookup_join
 from reviewlens.sources.storage import stored
 
 
@@ -16,17 +16,25 @@ def connected(edges: DataFrame) -> DataFrame:
     the root of that root, so roots travel ever farther.  Only one row per edge
     and node is kept, and the least root is found before the shuffle in part.
     """
-    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    edges = stored(edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.a", "e.b"))
-    roots = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")))
+    edges = edges.select("a", "b")
+    edges = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    least = F.least(F.min("a"), F.min("b")).alias("root")
+    roots = stored(edges.groupBy("a").agg(least).withColumnRenamed("a", "node"))
+    small = is_small(roots)
     while True:
-        near = lookup_join(edges, roots.withColumnRenamed("node", "b"), "b")
+        near = lookup_join(edges, roots.withColumnRenamed("node", "b"), "b", small=small)
         near = near.groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         lower = stored(
-            roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
+            roots.join(near, "node").select(
+                "node", F.col("root").alias("old"), F.least("root", "near").alias("root")
+            )
         )
         farther = lower.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        moved = stored(lookup_join(lower, farther, "root").select("node", "old", F.col("next").alias("root")))
+        moved = stored(
+            lookup_join(lower, farther, "root", small=small).select(
+                "node", "old", F.col("next").alias("root")
+            )
+        )
         roots = moved.select("node", "root")
         if moved.filter("old != root").isEmpty():
             return roots
