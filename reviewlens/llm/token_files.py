@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import id_coder
 from reviewlens.llm.common import texts
 from reviewlens.llm.slices import SliceIds, class_table, groups_of, parts_of
+from reviewlens.operators.joins import broadcast_if_small
 
 # A frame is closed at the end of the document with which it reaches so many ids.
 FRAME = 2_000_000
@@ -138,7 +139,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                     )
 
     frames = spark.read.parquet(path).withColumn("first_id", F.get("doc_ids", F.lit(0)))
-    frames = frames.withColumn("place", F.struct("first_id", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")))
+    file, row = F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")
+    frames = frames.withColumn("place", F.struct("first_id", file, row))
     # Frames are few: one for some megabytes of text.  Their sizes alone are put in order.
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda acc, n: acc + n)
     before = F.sum("n").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
@@ -147,7 +149,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     )
     kind = frames.schema["first_id"].dataType.simpleString()
     return (
-        frames.join(starts, "place")
+        frames.join(broadcast_if_small(starts), "place")
         .select("base", "doc_ids", "sizes", "data")
         .mapInArrow(run, f"doc_id {kind}, start bigint, ids array<int>")
     )
