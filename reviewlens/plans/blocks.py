@@ -28,13 +28,13 @@ from reviewlens.sources import sinks
 def sink_key_value_round_trip(spark: SparkSession, reviews: DataFrame, target: str) -> DataFrame:
     """Write ``user_id<TAB>stars`` lines for every valid review and read them back."""
     sinks.write_key_value(reviews, "user_id", "stars", target)
-    return spark.read.text(target)
+    return spark.read.option("lineSep", "\n").text(target)
 
 
 def sink_keys_round_trip(spark: SparkSession, business: DataFrame, target: str) -> DataFrame:
     """Write one business_id per valid business line and read the lines back."""
     sinks.write_keys(business, "business_id", target)
-    return spark.read.text(target)
+    return spark.read.option("lineSep", "\n").text(target)
 
 
 def filter_address_contains(business: DataFrame, text: str = "Stanford") -> DataFrame:

@@ -114,7 +114,7 @@ def run_reports(
         if name.startswith("quarantine/"):
             df = spark.read.parquet(folder)
         else:
-            df = spark.read.text(folder)
+            df = spark.read.option("lineSep", "\n").text(folder)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("report"), F.lit(folder).alias("folder"), "n_rows"
