@@ -5,13 +5,15 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 from conftest import data_folder, line_table
+from pyspark.sql import functions as F
 
-from reviewlens import jobs
 from reviewlens.operators.components import connected
 from reviewlens.plans import collusion, same_listing
+from reviewlens.plans.details import dedupe_businesses
 from reviewlens.sources.business import scan_business
 from reviewlens.sources.reviews import scan_reviews
 
@@ -89,22 +91,36 @@ def test_listings_are_grouped_along_chains(spark):
 
 
 def test_sample_listings_equal_all_comparisons(spark):
-    rows = jobs.dedupe_businesses(spark, data_folder("sf0.001")).collect()
+    """A part of the sample listings is there again with another id and one to four letters more."""
+    lines = spark.read.parquet(f"{data_folder('sf0.001')}/business_lines.parquet")
+    letters = F.substring(F.lit("abcd"), 1, 1 + F.abs(F.hash("line")) % 4)
+    address = F.regexp_replace(
+        F.expr("substring(line, 2)"), F.lit(r"^([^^]*)\^"), F.concat(F.lit("$1^"), letters)
+    )
+    again = F.concat(F.lit("~"), address)
+    copies = lines.filter(F.hash("line") % 3 == 0).withColumn("line", again)
+    business = scan_business(lines.unionByName(copies))
     known = {}
-    for r in rows:
+    for r in dedupe_businesses(business).collect():
         address = re.sub(r"[\W_]+", " ", (r.full_address or "").lower()).strip()
         digits = re.sub(r"\D", "", address)
         if digits:
-            names = frozenset(filter(None, (r.categories or "[]")[1:-1].split(", ")))
+            names = frozenset(filter(None, re.split(", ?", (r.categories or "[]").strip("[]"))))
             known[r.business_id] = (digits, names, address)
+    by_key = {}
+    for business_id, (digits, names, address) in known.items():
+        by_key.setdefault((digits, names), []).append((business_id, address))
     pairs = [
-        (a, b) for a, b in itertools.combinations(known, 2)
-        if known[a][:2] == known[b][:2] and _edits(known[a][2], known[b][2]) <= 2
+        (a[0], b[0]) for rows in by_key.values() for a, b in itertools.combinations(rows, 2)
+        if abs(len(a[1]) - len(b[1])) <= 2 and _edits(a[1], b[1]) <= 2
     ]
+    assert len(pairs) > 20
     roots = _roots(known, pairs)
-    several = {n: r for n, r in roots.items() if list(roots.values()).count(r) > 1}
-    found = jobs.businesses_listed_twice(spark, data_folder("sf0.001")).collect()
-    assert {r.business_id: r.listing_id for r in found} == several
+    sizes = Counter(roots.values())
+    found = same_listing.businesses_listed_twice(business).collect()
+    assert {r.business_id: (r.listing_id, r.n_ids) for r in found} == {
+        n: (r, sizes[r]) for n, r in roots.items() if sizes[r] > 1
+    }
 
 
 def _core(edges, p, q):
