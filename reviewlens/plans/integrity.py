@@ -17,16 +17,16 @@ from reviewlens.operators.joins import anti_join
 from reviewlens.plans.ratings import avg_rating
 from reviewlens.sources.sinks import write_keyed_table
 
-REVIEW_VALUES = ["user_id", "business_id", "stars", "rating", "stars_value"]
+REVIEW_VALUES = ["user_id", "business_id", "stars", "rating"]
 
 
-def dedupe_reviews(reviews: DataFrame, *, keep_value: bool = False) -> DataFrame:
+def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review_id: its newest valid line and how many valid lines it has."""
     latest = latest_per_key(
         reviews, "review_id", ["file", "offset"], REVIEW_VALUES, count_name="n_lines"
     )
     cols = ["review_id", "user_id", "business_id", "stars", "rating", "file", "offset", "n_lines"]
-    return latest.select(*cols, *(["stars_value"] if keep_value else []))
+    return latest.select(*cols)
 
 
 def reviews_by_first_delivery(reviews: DataFrame) -> DataFrame:
@@ -92,7 +92,10 @@ def latest_avg_rating(reviews: DataFrame) -> DataFrame:
     A re-delivered review counts once and a correction replaces the old
     stars.  Equals ``avg_rating`` when no review_id repeats.
     """
-    return avg_rating(dedupe_reviews(reviews, keep_value=True))
+    current = latest_per_key(
+        reviews, "review_id", ["file", "offset"], ["business_id", "stars_value"]
+    )
+    return avg_rating(current)
 
 
 def repeated_review_ids(reviews: DataFrame) -> DataFrame:

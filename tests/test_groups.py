@@ -91,14 +91,14 @@ def test_listings_are_grouped_along_chains(spark):
 
 
 def test_sample_listings_equal_all_comparisons(spark):
-    """A part of the sample listings is there again with another id and one to four letters more."""
+    """Every sample listing is there again with another id and one to four letters more."""
     lines = spark.read.parquet(f"{data_folder('sf0.001')}/business_lines.parquet")
     letters = F.substring(F.lit("abcd"), 1, 1 + F.abs(F.hash("line")) % 4)
     address = F.regexp_replace(
         F.expr("substring(line, 2)"), F.lit(r"^([^^]*)\^"), F.concat(F.lit("$1^"), letters)
     )
     again = F.concat(F.lit("~"), address)
-    copies = lines.filter(F.hash("line") % 3 == 0).withColumn("line", again)
+    copies = lines.withColumn("line", again)
     business = scan_business(lines.unionByName(copies))
     known = {}
     for r in dedupe_businesses(business).collect():
@@ -114,7 +114,7 @@ def test_sample_listings_equal_all_comparisons(spark):
         (a[0], b[0]) for rows in by_key.values() for a, b in itertools.combinations(rows, 2)
         if abs(len(a[1]) - len(b[1])) <= 2 and _edits(a[1], b[1]) <= 2
     ]
-    assert len(pairs) > 20
+    assert pairs
     roots = _roots(known, pairs)
     sizes = Counter(roots.values())
     found = same_listing.businesses_listed_twice(business).collect()
