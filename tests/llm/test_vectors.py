@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from conftest import data_folder
 from pyspark.sql import functions as F
 
-from reviewlens.llm import centroids, hard_negatives, neighbours
+from reviewlens.llm import centroids, hard_negatives, jobs, neighbours
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, id string, node int, vector string"
 SIZE = 12
@@ -151,3 +152,16 @@ def test_cells_come_by_falling_bound():
     first, second = np.random.default_rng(3).normal(size=(2, 7))
     sums = [total for total, _, _ in hard_negatives.best_first(first, second[:5])]
     assert sums == sorted((a + b for a in first for b in second[:5]), reverse=True)
+
+
+def test_reports_over_a_folder_have_the_rows_of_their_operators(spark):
+    folder = data_folder("odd")
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    want = {
+        (r.vec_id, r.cluster, r.distance, hashlib.sha256(",".join(map(str, r.centroid)).encode()).hexdigest())
+        for r in centroids.cluster(table).collect()
+    }
+    got = jobs.vector_clusters(spark, folder).select("vec_id", "cluster", "distance", "centroid_sha256")
+    assert set(map(tuple, got.collect())) == want != set()
+    nearest = jobs.nearest_vectors(spark, folder).groupBy("query_id").count().collect()
+    assert nearest and {(r.query_id % 20, r["count"]) for r in nearest} == {(0, 20)}
