@@ -69,11 +69,13 @@ def version_parts(
         F.sum(F.col("new").cast("int")).alias("n_new"), F.min(begins).alias("next_file")
     )
     ranges = Window.partitionBy(key).orderBy("range")
+    earlier = F.sum("n_new").over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+    later = ranges.rowsBetween(1, Window.unboundedFollowing)
     around = by_range.select(
         key,
         "range",
-        F.coalesce(F.sum("n_new").over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
-        F.first("next_file", ignorenulls=True).over(ranges.rowsBetween(1, Window.unboundedFollowing)).alias("later_file"),
+        F.coalesce(earlier, F.lit(0)).alias("earlier"),
+        F.first("next_file", ignorenulls=True).over(later).alias("later_file"),
     )
     own = Window.partitionBy(key, "range").orderBy("part")
     following = own.rowsBetween(1, Window.unboundedFollowing)

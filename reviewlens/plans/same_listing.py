@@ -21,31 +21,41 @@ def similar_texts(texts: DataFrame, d: int) -> DataFrame:
     where it was.  So each text is joined by its pieces with the longer ones (or
     equally long ones) that have such a piece, and only then compared in full.
     """
-    n = d + 1
-    length = F.char_length("text")
-    start = lambda i, size: F.floor(i * size / F.lit(n)).cast("int")
-    piece = lambda text, size, i, at: F.substr(text, at + 1, start(i + 1, size) - start(i, size))
     places = F.sequence(F.lit(0), F.lit(d))
-    pieces = F.transform(
-        places, lambda i: F.struct(i.alias("i"), piece(F.col("text"), length, i, start(i, length)).alias("piece"))
-    )
-    cut = texts.select("among", F.col("id").alias("a"), F.col("text").alias("text_a"), length.alias("size"), F.explode(pieces).alias("p"))
-    # For a text of each possible length: its pieces as they may lie in this one.
-    sizes = F.filter(F.transform(places, lambda less: length - less), lambda size: size >= 0)
     shifts = F.sequence(F.lit(-d), F.lit(d))
-    whole = F.flatten(F.flatten(F.transform(sizes, lambda size: F.transform(places, lambda i: F.transform(
-        F.filter(shifts, lambda s: start(i, size) + s >= 0),
-        lambda s: F.struct(size.alias("size"), i.alias("i"), piece(F.col("text"), size, i, start(i, size) + s).alias("piece")),
-    )))))
-    found = texts.select("among", F.col("id").alias("b"), F.col("text").alias("text_b"), F.explode(F.array_distinct(whole)).alias("q"))
-    key = lambda size, p: F.xxhash64("among", size, f"{p}.i", f"{p}.piece").alias("key")
-    candidates = shuffle_join(
-        cut.select("a", "text_a", "among", key("size", "p")),
-        found.select("b", "text_b", F.col("among").alias("among_b"), key("q.size", "q")),
-        "key",
+    length = F.char_length("text")
+
+    def start(i, size):
+        return F.floor(i * size / F.lit(d + 1)).cast("int")
+
+    def piece(i, size, shift):
+        """What this text has where piece ``i`` of a text of ``size`` lies, moved by ``shift``."""
+        at = start(i, size) + shift
+        text = F.substr(F.col("text"), at + 1, start(i + 1, size) - start(i, size))
+        return F.struct(size.alias("size"), i.alias("i"), text.alias("piece"))
+
+    def moved(i, size):
+        inside = F.filter(shifts, lambda shift: start(i, size) + shift >= 0)
+        return F.transform(inside, lambda shift: piece(i, size, shift))
+
+    own = F.transform(places, lambda i: piece(i, length, F.lit(0)))
+    sizes = F.filter(F.transform(places, lambda less: length - less), lambda size: size >= 0)
+    others = F.transform(
+        sizes, lambda size: F.flatten(F.transform(places, lambda i: moved(i, size)))
+    )
+
+    def keyed(pieces, side: str) -> DataFrame:
+        rows = texts.select("id", "text", "among", F.explode(F.array_distinct(pieces)).alias("piece"))
+        names = [F.col(c).alias(f"{c}_{side}") for c in ("id", "text", "among")]
+        return rows.select(F.xxhash64("among", "piece").alias("key"), *names)
+
+    candidates = shuffle_join(keyed(own, "a"), keyed(F.flatten(others), "b"), "key")
+    return (
+        candidates.filter("id_a != id_b AND among_a = among_b")
+        .filter(F.levenshtein("text_a", "text_b", d) >= 0)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .distinct()
     )
-    near = F.levenshtein("text_a", "text_b", d) >= 0
-    return candidates.filter((F.col("a") != F.col("b")) & (F.col("among") == F.col("among_b")) & near).select("a", "b").distinct()
 
 
 def businesses_listed_twice(business: DataFrame, d: int = 2) -> DataFrame:
@@ -59,17 +69,18 @@ def businesses_listed_twice(business: DataFrame, d: int = 2) -> DataFrame:
     """
     address = F.trim(F.regexp_replace(F.lower("full_address"), r"[^\p{L}\p{Nd}]+", " "))
     digits = F.regexp_replace("full_address", r"\P{Nd}+", "")
-    categories = F.coalesce(F.array_sort(F.array_distinct(category_names("categories"))), F.array().cast("array<string>"))
+    names = F.coalesce(F.array_sort(category_names("categories")), F.array().cast("array<string>"))
+    about = F.to_json(F.struct(digits.alias("digits"), names.alias("names")))
     rows = stored(
         dedupe_businesses(business)
-        .select("business_id", "full_address", address.alias("text"), F.struct(digits.alias("digits"), categories.alias("names")).alias("about"))
-        .filter("about.digits != ''")
-        .withColumn("among", F.to_json("about"))
+        .filter(digits != "")
+        .select("business_id", "full_address", address.alias("text"), about.alias("among"))
     )
     # Equal addresses are linked to the least id with them, which alone is compared.
-    first = rows.groupBy("among", "text").agg(F.min("business_id").alias("id"))
-    first = stored(first)
-    equal = rows.join(first, ["among", "text"]).select(F.col("business_id").alias("a"), F.col("id").alias("b"))
+    first = stored(rows.groupBy("among", "text").agg(F.min("business_id").alias("id")))
+    equal = rows.join(first, ["among", "text"]).select(
+        F.col("business_id").alias("a"), F.col("id").alias("b")
+    )
     groups = stored(connected(equal.unionByName(similar_texts(first, d))))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n_ids")).filter("n_ids > 1")
     return (
