@@ -52,7 +52,8 @@ def reviews_with_listing_then(reviews: DataFrame, business: DataFrame) -> DataFr
     dated = reviews_by_first_delivery(reviews)
     # Dates have one length, so the text tells them and the ids apart.
     key = lambda date: F.concat(date, F.col("business_id")).alias("then")
-    listings = listings_by_date(business, dated.filter("delivered IS NOT NULL").withColumnRenamed("delivered", "date"))
+    dates = dated.filter("delivered IS NOT NULL").withColumnRenamed("delivered", "date")
+    listings = listings_by_date(business, dates)
     joined = lookup_join(
         dated.withColumn("then", key(F.col("delivered"))),
         listings.select(key(F.col("date")), "listing"),
