@@ -38,33 +38,53 @@ def _link(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
 def _levels(calls: DataFrame) -> DataFrame:
     """``conv_id, link, level``: calls that use no result have level 0, others one more than those used.
 
-    Each turn of the loop settles one level; calls on a cycle never settle
-    and get no row.  A use of an unknown call counts for nothing.
+    Each turn of the loop settles the calls that use settled ones alone.  A use
+    of a call that has a single open use itself is passed on to the call below,
+    so that chains halve in every turn instead of losing one call.  Calls on a
+    cycle, or above one, never settle and have a null level.  A use of an
+    unknown call counts for nothing.
     """
     key = ["conv_id", "link"]
-    known = calls.select(*key).distinct()
-    uses = (
-        calls.select(*key, F.explode(F.regexp_extract_all("arguments", F.lit(USES), 1)).alias("used"))
-        .distinct()
+    # level = max(floor, distance + level of the used call, for each of ``uses``)
+    known = calls.groupBy(*key).agg(F.min("arguments").alias("arguments"))
+    found = F.array_distinct(F.regexp_extract_all("arguments", F.lit(USES), 1))
+    uses = known.select(*key, F.explode(found).alias("used"))
+    uses = _link(uses, known.select("conv_id", F.col("link").alias("used")), ["conv_id", "used"])
+    use = F.struct(F.col("used").alias("used"), F.lit(1).cast("long").alias("distance"))
+    used_by = uses.groupBy(*key).agg(F.collect_list(use).alias("uses"))
+    nodes = written(
+        _link(known.select(*key), used_by, key, "left").select(
+            *key, F.lit(0).cast("long").alias("floor"), F.coalesce("uses", F.array()).alias("uses")
+        )
     )
-    uses = written(_link(uses, known.withColumnRenamed("link", "used"), ["conv_id", "used"]))
-    done = _link(known, uses.select(*key), key, "left_anti").withColumn("level", F.lit(0))
-    done, open_uses = written(done), uses
-    while not open_uses.isEmpty():
-        of_used = done.select("conv_id", F.col("link").alias("used"), F.col("level").alias("below"))
-        ready = (
-            _link(open_uses, of_used, ["conv_id", "used"], "left")
+    n_open, before = nodes.filter("size(uses) > 0").count(), None
+    while n_open and n_open != before:
+        simple = nodes.filter("size(uses) <= 1").select(
+            "conv_id",
+            F.col("link").alias("used"),
+            F.col("floor").alias("below"),
+            F.get("uses", F.lit(0)).alias("next"),
+        )
+        # On a cycle distances would grow without end.
+        distance = lambda further: F.when(
+            further.isNotNull(), F.least(F.col("distance") + further, F.lit(2**40))
+        )
+        passed_on = F.struct(F.col("next.used").alias("used"), distance(F.col("next.distance")).alias("distance"))
+        still = F.when(F.col("below").isNull(), F.struct("used", "distance")).when(
+            F.col("next").isNotNull(), passed_on
+        )
+        settled = nodes.filter("size(uses) = 0")
+        moved = (
+            _link(nodes.select(*key, "floor", F.inline("uses")), simple, ["conv_id", "used"], "left")
             .groupBy(*key)
-            .agg(F.max("below").alias("below"), F.bool_and(F.col("below").isNotNull()).alias("all"))
-            .filter("all")
-            .select(*key, (F.col("below") + 1).alias("level"))
+            .agg(
+                F.greatest(F.max("floor"), F.max(distance(F.col("below")))).alias("floor"),
+                F.collect_set(still).alias("uses"),  # no more than the call's arguments name
+            )
         )
-        ready = written(ready)
-        if ready.isEmpty():
-            break
-        done = written(done.unionByName(ready))
-        open_uses = written(_link(open_uses, ready.select(*key), key, "left_anti"))
-    return done
+        nodes = written(settled.unionByName(moved))
+        before, n_open = n_open, nodes.filter("size(uses) > 0").count()
+    return nodes.select(*key, F.when(F.size("uses") == 0, F.col("floor")).alias("level"))
 
 
 def _problems(arguments: Column, schema: Column) -> Column:
@@ -106,13 +126,19 @@ def format_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     one conversation.
     """
     is_result = F.col("role").eqNullSafe("tool")
-    # A call without an identifier is linked to nothing, but has its own level.
-    own_link = F.concat_ws(",", F.lit("\0"), "turn", "n")
     calls = written(
         messages.filter(~is_result)
         .select("conv_id", "turn", F.posexplode("calls").alias("n", "c"))
         .select("conv_id", "turn", "n", "c.id", "c.name", "c.arguments")
-        .withColumn("link", F.coalesce("id", own_link))
+    )
+    place = F.struct("turn", "n")
+    first = calls.groupBy("conv_id", "id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n_calls"))
+    # Nothing is linked to a call without an identifier, or with that of an earlier one.
+    own_link = F.concat_ws(",", F.lit("\0"), "turn", "n")
+    calls = written(
+        _link(calls, first.filter("id IS NOT NULL"), ["conv_id", "id"], "left").withColumn(
+            "link", F.when(place.eqNullSafe(F.col("first")), F.col("id")).otherwise(own_link)
+        )
     )
     key = ["conv_id", "link"]
     results = messages.filter(is_result).select(
@@ -132,6 +158,7 @@ def format_messages(messages: DataFrame, schemas: DataFrame) -> DataFrame:
                 _problems(parsed, F.col("schema")),
                 F.when(F.col("level").isNull(), F.array(F.lit("cycle"))).otherwise(F.array()),
                 F.when(F.col("id").isNull(), F.array(F.lit("no id"))).otherwise(F.array()),
+                F.when(F.col("n_calls") > 1, F.array(F.lit("repeated id"))).otherwise(F.array()),
                 F.when(F.col("n_results").isNull(), F.array(F.lit("no result"))).otherwise(F.array()),
             ),
         )
