@@ -310,4 +310,5 @@ def remove(
 ) -> DataFrame:
     """The documents in which no benchmark question is found, with their columns unchanged."""
     found = find(df, benchmark, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return df.join(written(found), id_col, "left_anti")
+    columns = [F.col(f"`{c}`") for c in df.columns]  # a join puts its key first
+    return df.join(written(found), id_col, "left_anti").select(*columns)
