@@ -91,6 +91,8 @@ CUE = (
     r"mit|isc|apache|gnu|[al]?gpl(?:v[0-9.]+)?|bsd|mozilla|mpl|eclipse|epl|cc|cc0|commons|hereby|"
     r"unencumbered|endorse"
 )
+# What a sentence with a notice says besides; "mit" alone is also a German word.
+SAYS = r"(?i)licen[sc]|gpl|hereby|public domain|endorse|\bcc\b|\bcc0|commons"
 # Words taken before and after a cue: from a bare name to a whole sentence.
 REACH = (
     (0, 1), (0, 2), (0, 3), (0, 4), (0, 5), (0, 13), (1, 1), (1, 2), (1, 4), (2, 1), (2, 18), (3, 3),
@@ -158,7 +160,7 @@ def _notices(text: Column, whole: Column) -> Column:
     sentences = F.transform(
         F.split(text, SENTENCE_END), lambda s, i: F.struct(i.alias("place"), s.alias("text"))
     )
-    cued = F.filter(sentences, lambda s: s["text"].rlike(rf"(?i)\b(?:{CUE})\b"))
+    cued = F.filter(sentences, lambda s: s["text"].rlike(SAYS) & s["text"].rlike(rf"(?i)\b(?:{CUE})\b"))
     found = F.flatten(
         F.transform(
             cued,
@@ -244,7 +246,7 @@ def find(
     text = F.coalesce(F.col(text_col), F.lit(""))
     is_licence = F.coalesce(path.rlike(LICENCE_FILE), F.lit(False))
     tag = F.regexp_extract(text, SPDX, 1)
-    cued = (tag == "") & (is_licence | text.rlike(rf"(?i)\b(?:{CUE})\b"))
+    cued = (tag == "") & (is_licence | text.rlike(SAYS))
     # Equal texts have equal notices; a text without a cue has none, and its id only spreads the rows.
     key = F.when(cued, F.concat(F.sha2(text, 256), is_licence.cast("string"))).otherwise(
         F.coalesce(F.col(id_col).cast("string"), F.lit(""))
