@@ -12,7 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.sources.storage import ensure_checkpoint_dir
+from reviewlens.sources.storage import ensure_checkpoint_dir, stored
+
+# A table written once to the shared checkpoint folder and read back.
+written = stored
 
 # Words are runs of anything but a space, tab, line feed, vertical tab, form
 # feed or carriage return.
@@ -61,20 +64,6 @@ def new_folder(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Cuts the lineage: a lost executor costs no earlier stage, and several
-    readers share one computation.  The table lies in a new folder below
-    ``spark.checkpoint.dir`` and is left to that folder's retention, since
-    lazy results still read it after the operator returns.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a long or string key of which ``left`` may hold very many rows and ``right`` one each.
 
