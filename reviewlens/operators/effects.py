@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import is_small, lookup_join
+from reviewlens.operators.joins import lookup_join, measure
 from reviewlens.sources.storage import stored
 
+# Both sides are sent to every task anew in each step, so only small ones are.
+MAX_STEP_BROADCAST_BYTES = 1 << 20
+
 
 def two_way_effects(
     df: DataFrame, row: str, column: str, value: str, *, w: float, tolerance: float = 1e-4
@@ -23,7 +26,8 @@ def two_way_effects(
     pairs of keys that occur to the row keys and back.  The system matrix A has
     no positive entry off its diagonal and positive row sums, so no b is farther
     off than the greatest residual divided by its row's sum.  The steps stop by
-    that bound.
+    that bound.  They work on numbers in the place of the keys, which are far
+    smaller to shuffle than text.
     """
     pairs = stored(
         df.groupBy(row, column).agg(
@@ -32,8 +36,17 @@ def two_way_effects(
     )
     mean = pairs.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
     above = F.sum(F.col("total") - F.col("n") * mean)
-    rows = stored(pairs.groupBy(row).agg((F.sum("n") + w).alias("weight"), above.alias("above")))
-    small = {row: is_small(rows)}
+    rows = stored(
+        pairs.groupBy(row)
+        .agg((F.sum("n") + w).alias("weight"), above.alias("above"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    names = stored(pairs.select(column).distinct().withColumn("column", F.monotonically_increasing_id()))
+    small = {"row": measure(rows)[1] <= MAX_STEP_BROADCAST_BYTES}
+    pairs = lookup_join(pairs, rows.select(row, F.col("row").alias("_row")), row, small=small["row"])
+    pairs = lookup_join(pairs, names.withColumnRenamed("column", "_column"), column)
+    pairs = stored(pairs.select(F.col("_row").alias("row"), F.col("_column").alias("column"), "n", "total"))
+    rows = rows.select("row", "weight", "above")
 
     def spread(side: DataFrame, key: str) -> DataFrame:
         """``pairs`` with the columns that ``side`` has for ``key``."""
@@ -41,8 +54,8 @@ def two_way_effects(
 
     # b = 0 leaves the whole right-hand side as residual.
     state = stored(
-        spread(rows, row)
-        .groupBy(column)
+        spread(rows, "row")
+        .groupBy("column")
         .agg(
             F.sum("n").alias("n"),
             (F.sum("n") + w).alias("weight"),
@@ -52,7 +65,7 @@ def two_way_effects(
         .withColumn("effect", F.lit(0.0))
         .withColumn("step", F.lit(0.0))
     )
-    small[column] = is_small(state)
+    small["column"] = measure(state)[1] <= MAX_STEP_BROADCAST_BYTES
     scaled = F.col("residual") / F.col("weight")
     last_power = None
     while True:
@@ -60,21 +73,21 @@ def two_way_effects(
             F.max(F.abs("residual") / F.col("row_sum")), F.sum(F.col("residual") * scaled)
         ).first()
         if not error or error <= tolerance:
-            return mean, state.select(column, "effect", "n")
+            return mean, lookup_join(state, names, "column").select(column, "effect", "n")
         turn = power / last_power if last_power else 0.0
         last_power = power
         steps = state.withColumn("step", scaled + turn * F.col("step"))
-        sent = spread(steps.select(column, "step"), column).groupBy(row)
+        sent = spread(steps.select("column", "step"), "column").groupBy("row")
         sent = stored(lookup_join(
-            sent.agg(F.sum(F.col("n") * F.col("step")).alias("sum")), rows, row, small=small[row]
-        ).select(row, (F.col("sum") / F.col("weight")).alias("sent")))
-        back = spread(sent, row).groupBy(column).agg(F.sum(F.col("n") * F.col("sent")).alias("back"))
+            sent.agg(F.sum(F.col("n") * F.col("step")).alias("sum")), rows, "row", small=small["row"]
+        ).select("row", (F.col("sum") / F.col("weight")).alias("sent")))
+        back = spread(sent, "row").groupBy("column").agg(F.sum(F.col("n") * F.col("sent")).alias("back"))
         moved = stored(
-            steps.join(back, column).withColumn("moved", F.col("weight") * F.col("step") - F.col("back"))
+            steps.join(back, "column").withColumn("moved", F.col("weight") * F.col("step") - F.col("back"))
         )
         length = power / moved.agg(F.sum(F.col("step") * F.col("moved"))).first()[0]
         state = moved.select(
-            column, "n", "weight", "row_sum", "step",
+            "column", "n", "weight", "row_sum", "step",
             (F.col("residual") - length * F.col("moved")).alias("residual"),
             (F.col("effect") + length * F.col("step")).alias("effect"),
         )

@@ -139,6 +139,15 @@ def test_lookup_join_gives_the_same_rows_without_a_broadcast(spark):
     assert rows[0] == rows[1] == [(1, "x"), (2, "x"), (3, None), (4, None)]
 
 
+def test_lookup_join_by_numbers_gives_the_same_rows_without_a_broadcast(spark):
+    fact = spark.createDataFrame([(1, 1), (12, 2), (21, 3), (None, 4)], "k long, v int")
+    side = spark.createDataFrame([(12, "x"), (-2, "y")], "k long, w string")
+    for small in (True, False):
+        joined = lookup_join(fact, side, "k", small=small)
+        assert dict(joined.dtypes)["k"] == "bigint"
+        assert sorted(joined.select("v", "w").collect()) == [(1, None), (2, "x"), (3, None), (4, None)]
+
+
 def test_text_reports_from_text_files(spark, fresh_dir):
     for name, lines in {
         "business": ["b1^1 Oak St Palo Alto, CA^[Cafes]", "b2^2 Elm  St Stanford, CA"],
