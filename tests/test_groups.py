@@ -149,3 +149,11 @@ def test_planted_groups_are_found_and_equal_direct_peeling(spark):
         assert {(r.user_id, (r.business_id, r.rating), r.group_id) for r in rows} == {(u, v, roots[u]) for u, v in core}
         assert {"paid0-0", "paid1-0"} <= {r.user_id for r in rows}
     assert collusion.reviewers_acting_together(reviews, 100, 100).collect() == []
+
+
+def test_repeated_verdicts_of_a_reviewer_count_once(spark):
+    once = [(f"u{u}", f"b{b}", 5.0) for u in range(3) for b in range(2)]
+    again = [("u0", "b9", 5.0)] * 3 + [("u9", "b0", 5.0)] * 2
+    edges = spark.createDataFrame(once + again, "user_id string, business_id string, rating float")
+    core = collusion.dense_core(edges, 2, 3).select("user_id", "business_id", "rating")
+    assert sorted(tuple(r) for r in core.collect()) == once
