@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.operators.aggregates import sum_count_by_key
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.details import merged_version_parts, whole_versions
@@ -77,6 +78,9 @@ PLACE_REVIEW_SCHEMA = T.StructType(
 
 CATCH_UP = {"availableNow": True}
 
+# A table that every batch joins is broadcast anew each time, so only a small one is.
+MAX_BATCH_BROADCAST_BYTES = 1 << 20
+
 
 def line_stream(
     spark: SparkSession, landing: str, *, max_files_per_trigger: int | None = None
@@ -295,24 +299,22 @@ def start_place_rating_summary(
 ) -> StreamingQuery:
     """Keep per-place review counts and stars totals current as review files arrive.
 
-    The business file is read whole when the query starts: its (place,
-    business) pairs are measured and broadcast when small, so each batch
-    matches reviews to places in its map tasks and adds one (sum, count)
-    row per place to ``<target>/place_parts``.  ``read_place_rating_summary``
-    adds the parts up and joins the per-place business counts.
+    Each batch adds up its reviews by business, matches the businesses to
+    places and adds one (sum, count) row per place to ``<target>/place_parts``.
+    The (place, business) pairs are measured when the query starts and
+    broadcast when small.  ``read_place_rating_summary`` adds the parts up and
+    joins the per-place business counts.
     """
     places = list(dict.fromkeys(places))
-    pairs = broadcast_if_small(place_business_pairs(scan_business(business_lines), places))
+    pairs = broadcast_if_small(
+        place_business_pairs(scan_business(business_lines), places),
+        max_bytes=MAX_BATCH_BROADCAST_BYTES,
+    )
     parts = BatchTable(spark, f"{target.rstrip('/')}/place_parts", PLACE_PARTS_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reviews = scan_reviews(batch)
-        totals = (
-            reviews.join(pairs, "business_id")
-            .groupBy("place")
-            .agg(F.sum("stars_value").alias("value_sum"), F.count(F.lit(1)).alias("value_count"))
-        )
-        parts.append(totals, batch_id)
+        by_business = sum_count_by_key(scan_reviews(batch), "business_id", "stars_value")
+        parts.append(_merge_place_parts(by_business.join(pairs, "business_id")), batch_id)
         parts.compact(_merge_place_parts, batch_id, compact_every)
 
     lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)

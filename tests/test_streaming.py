@@ -17,6 +17,7 @@ from reviewlens import streaming
 from reviewlens.plans import details, integrity, places, ratings
 from reviewlens.sources import validate_review_lines
 from reviewlens.sources.business import scan_business
+from reviewlens.sources.reviews import scan_reviews
 from reviewlens.sources.tables import SourceTables
 from reviewlens.streaming.tables import BatchTable, BucketTable
 
@@ -94,6 +95,26 @@ def test_jobs_survive_a_restart_between_deliveries(spark, fresh_dir):
     )
 
 
+def test_place_summary_sends_only_small_tables_to_every_task(spark, fresh_dir, monkeypatch):
+    business = line_table(spark, {"business/1.txt": ["b1^1 Oak St Stanford, CA^[A]", "b2^2 Elm St Reno, NV^[A]"]})
+    _land(spark, f"{fresh_dir}/landing", list(DELIVERIES))
+    limits = []
+
+    def noted(df, *, max_bytes):
+        limits.append(max_bytes)
+        return df
+
+    monkeypatch.setattr(streaming.jobs, "broadcast_if_small", noted)
+    streaming.start_place_rating_summary(
+        spark, business, f"{fresh_dir}/landing", f"{fresh_dir}/out", f"{fresh_dir}/checkpoint"
+    ).awaitTermination()
+    assert limits == [1 << 20]
+    reviews = scan_reviews(_all_lines(spark))
+    assert _rows(streaming.read_place_rating_summary(spark, business, f"{fresh_dir}/out")) == _rows(
+        places.place_rating_summary(scan_business(business), reviews)
+    )
+
+
 def test_listing_history_takes_files_in_any_order(spark, fresh_dir):
     """Late files split versions, also a file of which a part comes later; stops lose nothing."""
     rng = random.Random(7)
