@@ -83,7 +83,8 @@ def version_parts(
     return (
         parts.withColumn("number", F.sum(F.col("new").cast("int")).over(own))
         .withColumn("next_file", F.first(begins, ignorenulls=True).over(following))
-        .join(around, [key, "range"])
+        # Merged, as a row for each key is too much to send to every task.
+        .join(around.hint("merge"), [key, "range"])
         .select(
             key,
             (F.col("earlier") + F.col("number")).cast("int").alias("version"),

@@ -104,3 +104,9 @@ def test_a_hot_key_is_split_across_tasks_in_a_shuffle_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_listing_versions_are_joined_without_sending_them_to_every_task(spark):
+    history = jobs.business_history(spark, data_folder("sf0.01"))
+    history.collect()
+    assert "SortMergeJoin" in plan(history)
