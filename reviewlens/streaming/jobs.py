@@ -452,29 +452,29 @@ def start_top_rated(
     k: int = 10,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Republish the k best-rated businesses after every batch.
 
-    Per-business sums and counts live in the streaming state store (one row
-    per business); every batch ranks the current totals and publishes the k
-    best as a new version under ``target``.
+    Each batch adds one (sum, count) row per business it touched to
+    ``<target>/rating_parts``, ranks the totals of all parts and publishes the
+    k best as a new version under ``target``.  Spark's state store is not
+    used: each of its tasks sends some 40 KB to the driver in every batch.
     """
+    target = target.rstrip("/")
     versions = BatchTable(spark, target, RANKING_SCHEMA)
-    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    totals = (
-        scan_reviews(lines)
-        .groupBy("business_id")
-        .agg(F.sum("stars_value").alias("value_sum"), F.count(F.lit(1)).alias("value_count"))
-    )
+    parts = BatchTable(spark, f"{target}/rating_parts", RATING_PARTS_SCHEMA)
+    if versions.committed_batches() and not parts.committed_batches():
+        raise ValueError(f"{target} has rankings without their totals; start anew with another target and checkpoint")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ratings = batch.select(
-            "business_id", (F.col("value_sum") / F.col("value_count")).cast("float").alias("avg_rating")
-        )
+        parts.append(sum_count_by_key(scan_reviews(batch), "business_id", "stars_value"), batch_id)
+        parts.compact(_merge_rating_parts, batch_id, compact_every)
+        ratings = read_avg_rating(spark, target).select("business_id", "avg_rating")
         versions.append(top_k(ratings, best_first(), k).select("rank", "business_id"), batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return _start(lines.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
 def read_top_rated(spark: SparkSession, target: str) -> DataFrame:

@@ -115,6 +115,17 @@ def test_place_summary_sends_only_small_tables_to_every_task(spark, fresh_dir, m
     )
 
 
+def test_ranking_keeps_its_totals_in_a_table(spark, fresh_dir):
+    _land(spark, f"{fresh_dir}/landing", list(DELIVERIES))
+    query = streaming.start_top_rated(
+        spark, f"{fresh_dir}/landing", f"{fresh_dir}/top", f"{fresh_dir}/checkpoint", max_files_per_trigger=1, compact_every=2
+    )
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    want = ratings.top_rated_businesses(scan_reviews(_all_lines(spark)))
+    assert _rows(streaming.read_top_rated(spark, f"{fresh_dir}/top")) == _rows(want)
+
+
 def test_listing_history_takes_files_in_any_order(spark, fresh_dir):
     """Late files split versions, also a file of which a part comes later; stops lose nothing."""
     rng = random.Random(7)
