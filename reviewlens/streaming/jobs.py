@@ -353,8 +353,12 @@ _LATEST_VALUES = REVIEW_TABLE_VALUES
 
 
 def _merge_latest(rows: DataFrame) -> DataFrame:
-    """Per review_id, the newest line (greatest file, offset) and the total line count."""
-    return merge_review_rows(rows).select(*LATEST_SCHEMA.fieldNames())
+    """Per review_id, the newest line (greatest file, offset) and the total line count.
+
+    Few ids repeat, so the rows are shuffled before they are grouped at all, in
+    the order of their lines, which compresses better than that of the ids.
+    """
+    return merge_review_rows(rows.repartition("review_id")).select(*LATEST_SCHEMA.fieldNames())
 
 
 def start_latest_reviews(
@@ -377,15 +381,11 @@ def start_latest_reviews(
     spread over all files, so a table in key buckets would be rewritten whole.
     """
     table = BatchTable(spark, target, LATEST_SCHEMA)
-    values = ["user_id", "business_id", "stars", "rating"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reviews = scan_reviews(batch)
-        latest = reviews.groupBy("review_id").agg(
-            F.max(F.struct("file", "offset", *values)).alias("_latest"),
-            F.count(F.lit(1)).alias("n_lines"),
-        )
-        table.append(latest.select("review_id", "_latest.*", "n_lines"), batch_id)
+        reviews = scan_reviews(batch).withColumn("n_lines", F.lit(1).cast("long"))
+        latest = _merge_latest(reviews.select(*LATEST_SCHEMA.fieldNames()))
+        table.append(latest.sortWithinPartitions("file", "offset"), batch_id)
         table.compact(_merge_latest, batch_id, compact_every)
 
     lines = line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)

@@ -61,7 +61,7 @@ class BatchTable:
         target = self.batch_path(batch_id)
         if path_exists(self.spark, target):
             return False
-        write_atomically(df.select(*self.schema.fieldNames()), target, fmt="parquet")
+        write_atomically(df.select(*self.schema.fieldNames()), target, fmt="parquet", compression="zstd")
         return True
 
     def committed_batches(self) -> list[int]:
@@ -104,7 +104,7 @@ class BatchTable:
             target = f"{self.runs_path}/batches={first}-{batch_id}"
             if not path_exists(self.spark, target):
                 rows = merge(self._read(first, batch_id)).select(*self.schema.fieldNames())
-                write_atomically(rows, target, fmt="parquet")
+                write_atomically(rows, target, fmt="parquet", compression="zstd")
                 completed.append((first, batch_id))
             length *= every
         return completed

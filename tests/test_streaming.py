@@ -6,10 +6,12 @@ line-table files into a landing folder in two rounds with a restart between.
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 from conftest import line_table
 from pyspark.sql import functions as F
 
@@ -228,3 +230,19 @@ def test_text_deliveries_feed_the_review_jobs(spark, fresh_dir):
     assert _rows(streaming.read_latest_reviews(spark, f"{fresh_dir}/latest")) == _rows(
         integrity.dedupe_reviews(whole.reviews())
     )
+
+
+def test_latest_reviews_are_stored_compactly_in_line_order(spark, fresh_dir):
+    landing = f"{fresh_dir}/landing"
+    # Made-up reviews, whose ids are in another order than their lines.
+    lines = [f"r{(i * 37) % 101}^u{i}^b{i % 7}^4" for i in range(101)]
+    line_table(spark, {"a.txt": lines[:50], "b.txt": lines[50:]}).coalesce(1).write.parquet(f"{landing}/delivery=1")
+    streaming.start_latest_reviews(spark, landing, f"{fresh_dir}/out", f"{fresh_dir}/cp").awaitTermination()
+    files = glob.glob(f"{fresh_dir}/out/batches/*/*.parquet")
+    assert files
+    for path in files:
+        file = pq.ParquetFile(path)
+        places = [(r["file"], r["offset"]) for r in file.read().to_pylist()]
+        assert places == sorted(places)
+        assert not places or file.metadata.row_group(0).column(0).compression == "ZSTD"
+    assert streaming.read_latest_reviews(spark, f"{fresh_dir}/out").count() == 101
