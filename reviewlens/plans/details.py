@@ -56,7 +56,12 @@ def merged_version_parts(parts: DataFrame, business: DataFrame) -> DataFrame:
 
 
 def top_rated_details(
-    business: DataFrame, reviews: DataFrame, k: int = 10, min_business_rows: int = 1
+    business: DataFrame,
+    reviews: DataFrame,
+    k: int = 10,
+    min_business_rows: int = 1,
+    *,
+    top: DataFrame | None = None,
 ) -> DataFrame:
     """Address, categories and rating of the k best-rated businesses.
 
@@ -65,8 +70,10 @@ def top_rated_details(
     are broadcast (their count is the parameter k), so only the matching
     business lines reach the aggregation.  ``min_business_rows=2`` gives the
     stricter rule of keeping only businesses listed at least twice.
+    ``top`` is the result of ``top_rated``, if it is known already.
     """
-    top = top_rated(reviews, k).select("business_id", "avg_rating")
+    top = top_rated(reviews, k) if top is None else top
+    top = top.select("business_id", "avg_rating")
     if k <= DEFAULT_MAX_BROADCAST_ROWS:
         top = F.broadcast(top)
     matched = business.join(top, "business_id")

@@ -37,9 +37,15 @@ def top_rated(reviews: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_rated_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The ids of the k best-rated businesses, best first, with their rank."""
-    return top_rated(reviews, k).select("rank", "business_id")
+def top_rated_businesses(
+    reviews: DataFrame, k: int = 10, *, top: DataFrame | None = None
+) -> DataFrame:
+    """The ids of the k best-rated businesses, best first, with their rank.
+
+    ``top`` is the result of ``top_rated``, if it is known already.
+    """
+    top = top_rated(reviews, k) if top is None else top
+    return top.select("rank", "business_id")
 
 
 def rank_businesses(reviews: DataFrame) -> DataFrame:

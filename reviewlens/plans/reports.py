@@ -18,7 +18,7 @@ from reviewlens.plans import details, places, quality, ratings
 from reviewlens.sources import sinks
 from reviewlens.sources.lines import read_text_lines
 from reviewlens.sources.ratings import scan_ratings
-from reviewlens.sources.storage import staged_folder, write_atomically
+from reviewlens.sources.storage import staged_folder, stored, write_atomically
 from reviewlens.sources.tables import SourceTables
 
 
@@ -27,17 +27,32 @@ def write_businesses_in_place(tables: SourceTables, target: str, place: str = "P
     return sinks.write_keys(places.businesses_in_place(tables.business(), place), "business_id", target)
 
 
-def write_top_rated_businesses(tables: SourceTables, target: str, k: int = 10) -> str:
-    """The k best-rated business ids, one per line, best first."""
-    top = ratings.top_rated_businesses(tables.reviews(), k)
-    return sinks.write_keys(top, "business_id", target, ordered_by=["rank"], single_file=True)
+def write_top_rated_businesses(
+    tables: SourceTables, target: str, k: int = 10, *, top: DataFrame | None = None
+) -> str:
+    """The k best-rated business ids, one per line, best first.
+
+    ``top`` is the result of ``ratings.top_rated``, if it is known already.
+    """
+    rows = ratings.top_rated_businesses(tables.reviews(), k, top=top)
+    return sinks.write_keys(rows, "business_id", target, ordered_by=["rank"], single_file=True)
 
 
 def write_top_rated_details(
-    tables: SourceTables, target: str, k: int = 10, min_business_rows: int = 1
+    tables: SourceTables,
+    target: str,
+    k: int = 10,
+    min_business_rows: int = 1,
+    *,
+    top: DataFrame | None = None,
 ) -> str:
-    """``business_id<TAB>full_address categories rating`` for the k best-rated businesses."""
-    rows = details.top_rated_details(tables.business(), tables.reviews(), k, min_business_rows)
+    """``business_id<TAB>full_address categories rating`` for the k best-rated businesses.
+
+    ``top`` is the result of ``ratings.top_rated``, if it is known already.
+    """
+    rows = details.top_rated_details(
+        tables.business(), tables.reviews(), k, min_business_rows, top=top
+    )
     return sinks.write_details(rows, target, single_file=True)
 
 
@@ -64,12 +79,19 @@ def text_reports(spark: SparkSession, tables: SourceTables, target: str) -> Data
     """Write the four place and rating reports as text and return every written line.
 
     Each report has its own folder below ``target``, which must not exist.
+    The lines are parsed once, into tables with the columns that the reports use,
+    and both reports of the best-rated businesses start from one ranking.
     Columns: ``report`` and ``line``.
     """
     target = target.rstrip("/")
     with staged_folder(spark, target) as staging:
+        business = stored(tables.business().select("business_id", *details.DETAIL_COLUMNS))
+        reviews = stored(tables.reviews().select("user_id", "business_id", "stars", "stars_value"))
+        parsed = SourceTables(typed={"business": lambda: business, "reviews": lambda: reviews})
+        ranking = {"top": stored(ratings.top_rated(reviews))}
+        shared = {"top_rated_businesses": ranking, "top_rated_details": ranking}
         for name, write in TEXT_REPORTS.items():
-            write(tables, f"{staging}/{name}")
+            write(parsed, f"{staging}/{name}", **shared.get(name, {}))
     rows = [
         # Only a line feed ends a line: addresses may hold other line separators.
         spark.read.option("lineSep", "\n")

@@ -11,7 +11,7 @@ from reviewlens import jobs
 from reviewlens.__main__ import main
 from reviewlens.operators.effects import two_way_effects
 from reviewlens.operators.joins import lookup_join
-from reviewlens.plans import details, integrity, quality, reviewers
+from reviewlens.plans import details, integrity, quality, ratings, reviewers
 from reviewlens.plans.reports import text_reports
 from reviewlens.sources.business import scan_business
 from reviewlens.sources.reviews import scan_reviews
@@ -173,6 +173,43 @@ def test_text_reports_from_text_files(spark, fresh_dir):
         main([*arguments, "--out", f"{fresh_dir}/top"])
 
 
+def test_text_reports_parse_each_line_once_and_rank_once(spark, fresh_dir, monkeypatch):
+    # Made-up lines: a repeated one, one without categories, empty ids and one without fields.
+    files = {
+        "business": ["b1^1 Oak St Stanford^[Cafes]", "b1^1 Oak St Stanford^[Cafes]", "^Palo Alto", "x"],
+        "review": ["r1^u1^b1^4", "r1^u1^b1^4", "^^^5", "r2^u2^b2^ 3", "", "r3^u1^b1^bad"],
+    }
+    read = {name: spark.sparkContext.accumulator(0) for name in files}
+
+    def counted(name):
+        def count(row, seen=read[name]):
+            seen.add(1)
+            return row
+
+        lines = line_table(spark, {name: files[name]})
+        return spark.createDataFrame(lines.rdd.map(count), lines.schema)
+
+    rankings = []
+    average = ratings.avg_rating
+    monkeypatch.setattr(ratings, "avg_rating", lambda df: rankings.append(1) or average(df))
+    tables = SourceTables(counted("business"), counted("review"))
+    rows = sorted(tuple(r) for r in text_reports(spark, tables, f"{fresh_dir}/out").collect())
+    assert rows == [
+        ("businesses_in_place", ""),
+        ("reviews_in_place", "u1\t4"),
+        ("reviews_in_place", "u1\t4"),
+        ("top_rated_businesses", ""),
+        ("top_rated_businesses", "b1"),
+        ("top_rated_businesses", "b2"),
+        ("top_rated_details", "\tPalo Alto  5.0"),
+        ("top_rated_details", "b1\t1 Oak St Stanford [Cafes] 4.0"),
+    ]
+    best_first = spark.read.text(f"{fresh_dir}/out/top_rated_businesses").collect()
+    assert [r.value for r in best_first] == ["", "b1", "b2"]
+    assert {name: seen.value for name, seen in read.items()} == {k: len(v) for k, v in files.items()}
+    assert len(rankings) == 1
+
+
 def test_ingest_writes_ratings_and_users_with_their_quarantine(spark, fresh_dir):
     tables = SourceTables.from_folder(spark, data_folder("odd"))
     quality.ingest(tables, f"{fresh_dir}/typed")
