reviews_with_listing_then: compute the current reviews and the listings once

Symptom: reviews_with_listing_then shuffled five times as much as it read.
Evidence: on 0.08 GB it wrote 413 MB to shuffles and read 566. The size of the listings is measured before they are joined, which computed all reviews and listings a second time.
Fix: the current reviews and the listings found for them are stored and read back where they are needed again. Listings of more than 64 MB are joined by a shuffle instead of being sent to every executor, where the limit was 256 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 574 s, shuffle 6.32 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3053 -> 2326 s, shuffle 40.21 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 14.78 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 764 -> 587 s, shuffle 6.32 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.30 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,6 +11,10 @@ from reviewlens.operators.joins import lookup_join
 from reviewlens.operators.versions import version_parts
 from reviewlens.plans.details import DETAIL_COLUMNS
 from reviewlens.plans.integrity import reviews_by_first_delivery
+from reviewlens.sources.storage import stored
+
+# Every executor holds a broadcast table whole, so a larger one is joined by a shuffle.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def listings_by_date(business: DataFrame, dates: DataFrame) -> DataFrame:
@@ -48,18 +52,21 @@ def reviews_with_listing_then(reviews: DataFrame, business: DataFrame) -> DataFr
     ``delivered`` is the date in the name of the file that brought the review
     first.  Later listings never count; without an earlier one ``version``,
     ``full_address`` and ``categories`` are null.
+
+    The reviews and the listings found are stored, as each is read more than once.
     """
-    dated = reviews_by_first_delivery(reviews)
+    dated = stored(reviews_by_first_delivery(reviews))
     # Dates have one length, so the text tells them and the ids apart.
     key = lambda date: F.concat(date, F.col("business_id")).alias("then")
     dates = dated.filter("delivered IS NOT NULL").withColumnRenamed("delivered", "date")
-    listings = listings_by_date(business, dates)
+    columns = ["version", *DETAIL_COLUMNS]
+    listings = listings_by_date(business, dates).select(
+        key(F.col("date")), *[F.col(f"listing.{c}").alias(c) for c in columns]
+    )
     joined = lookup_join(
         dated.withColumn("then", key(F.col("delivered"))),
-        listings.select(key(F.col("date")), "listing"),
+        stored(listings),
         "then",
+        max_broadcast_bytes=MAX_BROADCAST_BYTES,
     )
-    return joined.select(
-        "review_id", "user_id", "business_id", "rating", "delivered",
-        *[F.col(f"listing.{c}").alias(c) for c in ("version", *DETAIL_COLUMNS)],
-    )
+    return joined.select("review_id", "user_id", "business_id", "rating", "delivered", *columns)

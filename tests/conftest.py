@@ -54,3 +54,15 @@ def line_table(spark, files: dict[str, list[str]]):
             rows.append((name, offset, line))
             offset += len(line.encode("utf-8")) + 1
     return spark.createDataFrame(rows, "file string, offset bigint, line string")
+
+
+def counted_lines(spark, files: dict[str, list[str]]):
+    """A line table as ``line_table`` gives it, and a counter of the rows that jobs read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    lines = line_table(spark, files)
+    return spark.createDataFrame(lines.rdd.map(count), lines.schema), read

@@ -5,13 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import data_folder, line_table
+from conftest import counted_lines, data_folder, line_table
 
 from reviewlens import jobs
 from reviewlens.__main__ import main
 from reviewlens.operators.effects import two_way_effects
 from reviewlens.operators.joins import lookup_join
-from reviewlens.plans import details, integrity, quality, ratings, reviewers
+from reviewlens.plans import details, integrity, listing_then, quality, ratings, reviewers
 from reviewlens.plans.reports import text_reports
 from reviewlens.sources.business import scan_business
 from reviewlens.sources.reviews import scan_reviews
@@ -175,24 +175,14 @@ def test_text_reports_from_text_files(spark, fresh_dir):
 
 def test_text_reports_parse_each_line_once_and_rank_once(spark, fresh_dir, monkeypatch):
     # Made-up lines: a repeated one, one without categories, empty ids and one without fields.
-    files = {
-        "business": ["b1^1 Oak St Stanford^[Cafes]", "b1^1 Oak St Stanford^[Cafes]", "^Palo Alto", "x"],
-        "review": ["r1^u1^b1^4", "r1^u1^b1^4", "^^^5", "r2^u2^b2^ 3", "", "r3^u1^b1^bad"],
-    }
-    read = {name: spark.sparkContext.accumulator(0) for name in files}
-
-    def counted(name):
-        def count(row, seen=read[name]):
-            seen.add(1)
-            return row
-
-        lines = line_table(spark, {name: files[name]})
-        return spark.createDataFrame(lines.rdd.map(count), lines.schema)
-
+    businesses = ["b1^1 Oak St Stanford^[Cafes]", "b1^1 Oak St Stanford^[Cafes]", "^Palo Alto", "x"]
+    reviews = ["r1^u1^b1^4", "r1^u1^b1^4", "^^^5", "r2^u2^b2^ 3", "", "r3^u1^b1^bad"]
+    business_lines, businesses_read = counted_lines(spark, {"business": businesses})
+    review_lines, reviews_read = counted_lines(spark, {"review": reviews})
     rankings = []
     average = ratings.avg_rating
     monkeypatch.setattr(ratings, "avg_rating", lambda df: rankings.append(1) or average(df))
-    tables = SourceTables(counted("business"), counted("review"))
+    tables = SourceTables(business_lines, review_lines)
     rows = sorted(tuple(r) for r in text_reports(spark, tables, f"{fresh_dir}/out").collect())
     assert rows == [
         ("businesses_in_place", ""),
@@ -206,10 +196,34 @@ def test_text_reports_parse_each_line_once_and_rank_once(spark, fresh_dir, monke
     ]
     best_first = spark.read.text(f"{fresh_dir}/out/top_rated_businesses").collect()
     assert [r.value for r in best_first] == ["", "b1", "b2"]
-    assert {name: seen.value for name, seen in read.items()} == {k: len(v) for k, v in files.items()}
+    assert (businesses_read.value, reviews_read.value) == (len(businesses), len(reviews))
     assert len(rankings) == 1
 
 
+def test_reviews_get_the_listing_of_their_first_delivery_in_one_pass(spark):
+    # Made-up lines: a correction to another business, an empty id, and a file without a date.
+    reviews = {
+        "2025-01-01.txt": ["r1^u1^b1^4", "r2^u1^b2^3"],
+        "2025-02-01.txt": ["r1^u1^b1^4", "r2^u1^b1^5", "^u2^b1^1", "r3^u2^^2"],
+        "undated.txt": ["r4^u3^b1^2"],
+    }
+    businesses = {
+        "2025-01-01.txt": ["b1^Old St^[Cafes]"],
+        "2025-02-01.txt": ["b1^New St", "b2^Late St^[Bars]", "^No id St"],
+    }
+    lines, read = counted_lines(spark, reviews)
+    business = scan_business(line_table(spark, businesses))
+    found = listing_then.reviews_with_listing_then(scan_reviews(lines), business)
+    assert sorted((tuple(r) for r in found.collect()), key=lambda r: r[0]) == [
+        ("", "u2", "b1", 1.0, "2025-02-01", 2, "New St", None),
+        ("r1", "u1", "b1", 4.0, "2025-01-01", 1, "Old St", "[Cafes]"),
+        ("r2", "u1", "b1", 5.0, "2025-01-01", 1, "Old St", "[Cafes]"),
+        ("r3", "u2", "", 2.0, "2025-02-01", 1, "No id St", None),
+        ("r4", "u3", "b1", 2.0, None, None, None, None),
+    ]
+    assert read.value == sum(map(len, reviews.values()))
+
+
 def test_ingest_writes_ratings_and_users_with_their_quarantine(spark, fresh_dir):
     tables = SourceTables.from_folder(spark, data_folder("odd"))
     quality.ingest(tables, f"{fresh_dir}/typed")
